@@ -13,7 +13,14 @@ from hydrospark.functions.time import (
     site_stamp,
     weather_stamp,
 )
-from hydrospark.functions.curves import curve_eval, curve_inverse
+from hydrospark.functions.curves import (
+    curve_eval,
+    curve_inverse,
+    interp,
+    level_at,
+    storage_at,
+    with_curve_lookup,
+)
 
 __all__ = [
     "EPOCH",
@@ -23,8 +30,12 @@ __all__ = [
     "gauge_stamp",
     "hour_index",
     "in_flood_season",
+    "interp",
     "is_plain_decimal",
+    "level_at",
     "parse_number",
     "site_stamp",
+    "storage_at",
     "weather_stamp",
+    "with_curve_lookup",
 ]

@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def cleaned_text(c: Column | str) -> Column:
     """Trimmed text with every comma removed."""
-    return F.regexp_replace(F.trim(_col(c)), ",", "")
+    return F.replace(F.trim(_col(c)), F.lit(","), F.lit(""))
 
 
 def is_plain_decimal(c: Column | str) -> Column:

@@ -39,39 +39,33 @@ def _stamp(year: Column, month: Column, day: Column, hour: Column, max_hour: int
     )
 
 
+def _digits(text: Column, matched: Column, pos: int, length: int) -> Column:
+    """Fixed-position digits of a validated stamp (the pattern fixes every offset)."""
+    return F.when(matched, F.substring(text, pos, length).cast("int"))
+
+
 def site_stamp(obsrdt: Column | str, q_from: Column | str) -> Column:
     """Site stamp ``MM-dd HH시`` whose year comes from the request start ``q_from``."""
     text = F.trim(_col(obsrdt))
     matched = text.rlike(SITE_STAMP)
-    year = F.regexp_extract(_col(q_from), YEAR4, 1)
-
-    def part(i):
-        return F.when(matched, F.regexp_extract(text, SITE_STAMP, i).cast("int"))
-
-    year_i = F.when(year != "", year.cast("int"))
-    return _stamp(year_i, part(1), part(2), part(3), 24)
+    year = F.when(_col(q_from).rlike(YEAR4), F.substring(_col(q_from), 1, 4).cast("int"))
+    return _stamp(year, _digits(text, matched, 1, 2), _digits(text, matched, 4, 2), _digits(text, matched, 7, 2), 24)
 
 
 def gauge_stamp(obsrdt: Column | str) -> Column:
     """Gauge stamp ``yyyy-MM-dd HH:mm`` with hours 00-24 and minutes 00."""
     text = F.trim(_col(obsrdt))
     matched = text.rlike(GAUGE_STAMP)
-
-    def part(i):
-        return F.when(matched, F.regexp_extract(text, GAUGE_STAMP, i).cast("int"))
-
-    return _stamp(part(1), part(2), part(3), part(4), 24)
+    return _stamp(_digits(text, matched, 1, 4), _digits(text, matched, 6, 2), _digits(text, matched, 9, 2),
+                  _digits(text, matched, 12, 2), 24)
 
 
 def weather_stamp(tm: Column | str) -> Column:
     """Weather stamp ``yyyy-MM-dd HH:mm`` with hours 00-23."""
     text = F.trim(_col(tm))
     matched = text.rlike(GAUGE_STAMP)
-
-    def part(i):
-        return F.when(matched, F.regexp_extract(text, GAUGE_STAMP, i).cast("int"))
-
-    return _stamp(part(1), part(2), part(3), part(4), 23)
+    return _stamp(_digits(text, matched, 1, 4), _digits(text, matched, 6, 2), _digits(text, matched, 9, 2),
+                  _digits(text, matched, 12, 2), 23)
 
 
 def hour_index(ts: Column | str) -> Column:

@@ -387,8 +387,11 @@ def basin_of(code: Column) -> Column:
     return expr
 
 
-def site_dimension(codes: DataFrame, specs: DataFrame) -> DataFrame:
-    """One row per site: name, kind, basin, judgeability and typed specifications."""
+def site_dimension(codes: DataFrame, specs: DataFrame, spec_flag: bool = False) -> DataFrame:
+    """One row per site: name, kind, basin, judgeability and typed specifications.
+
+    ``spec_flag`` adds ``has_spec``: whether a specification row matched.
+    """
     typed = specs.select(
         name_key(F.col("damnm")).alias("key"),
         F.struct(
@@ -408,4 +411,5 @@ def site_dimension(codes: DataFrame, specs: DataFrame) -> DataFrame:
         basin_of(F.col("damcode")).alias("basin"),
         kind.isin("dam", "regulating").alias("judgeable"),
         *[F.col(f"spec.{name}").alias(name) for name in SPEC_COLUMNS.values()],
+        *([F.col("spec").isNotNull().alias("has_spec")] if spec_flag else []),
     )
