@@ -80,7 +80,15 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
         b = np.searchsorted(edges[j], col, side="left") + 1
         b[np.isnan(col)] = 0
         B[:, j] = b
-    nb = [len(e) + 2 for e in edges]
+    nb = np.array([len(e) + 2 for e in edges])
+    offs = np.concatenate([[0], np.cumsum(nb)[:-1]])
+    total_bins = int(nb.sum())
+    # Flat bin index per (row, feature): one bincount per node covers every feature.
+    flat = B + offs[None, :]
+    seg_start = np.repeat(offs, nb)
+    last_of_feature = np.zeros(total_bins, dtype=bool)
+    last_of_feature[offs + nb - 1] = True
+    feat_of_bin = np.repeat(np.arange(m), nb)
     nodes = 2 ** (depth + 1) - 1
     feat = np.full((rounds, nodes), -1, dtype=np.int64)
     thr = np.zeros((rounds, nodes))
@@ -102,30 +110,32 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
                     continue
                 gs, cnt = g[idx], idx.size
                 gsum = gs.sum()
-                Bi = B[idx]
-                best = (0.0, -1, -1)
-                for j in range(m):
-                    hist_g = np.bincount(Bi[:, j], weights=gs, minlength=nb[j])
-                    hist_n = np.bincount(Bi[:, j], minlength=nb[j])
-                    cg = np.cumsum(hist_g)[:-1]
-                    cn = np.cumsum(hist_n)[:-1]
-                    ok = (cn >= min_leaf) & (cnt - cn >= min_leaf)
-                    if not ok.any():
-                        continue
-                    gain = cg ** 2 / (cn + l2) + (gsum - cg) ** 2 / (cnt - cn + l2) - gsum ** 2 / (cnt + l2)
-                    gain = np.where(ok, gain, -np.inf)
-                    k = int(np.argmax(gain))
-                    if gain[k] > best[0] + 1e-12:
-                        best = (float(gain[k]), j, k)
-                _, j, k = best
-                if j < 0:
+                fi = flat[idx].ravel()
+                hist_g = np.bincount(fi, weights=np.repeat(gs, m), minlength=total_bins)
+                hist_n = np.bincount(fi, minlength=total_bins).astype(float)
+                cg_all = np.cumsum(hist_g)
+                cn_all = np.cumsum(hist_n)
+                # cumulative sums restarted at each feature's first bin
+                before_g = np.concatenate([[0.0], cg_all])[seg_start]
+                before_n = np.concatenate([[0.0], cn_all])[seg_start]
+                cg = cg_all - before_g
+                cn = cn_all - before_n
+                ok = (cn >= min_leaf) & (cnt - cn >= min_leaf) & ~last_of_feature
+                if not ok.any():
                     continue
+                gain = cg ** 2 / (cn + l2) + (gsum - cg) ** 2 / (cnt - cn + l2) - gsum ** 2 / (cnt + l2)
+                gain = np.where(ok, gain, -np.inf)
+                best = int(np.argmax(gain))
+                if not gain[best] > 1e-12:
+                    continue
+                j = int(feat_of_bin[best])
+                k = best - int(offs[j])
                 # bins 0..k go left; bin k holds values <= edges[k-1] (bin 0 is missing)
                 threshold = edges[j][k - 1] if k >= 1 else -np.inf
                 feat[t, nd] = j
                 thr[t, nd] = threshold
                 left[t, nd], right[t, nd] = next_id, next_id + 1
-                go_left = Bi[:, j] <= k
+                go_left = B[idx, j] <= k
                 node_of[idx[go_left]] = next_id
                 node_of[idx[~go_left]] = next_id + 1
                 new_frontier += [next_id, next_id + 1]
@@ -133,10 +143,9 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
             frontier = new_frontier
             if not frontier:
                 break
-        leaves = np.unique(node_of)
         sums = np.bincount(node_of, weights=g, minlength=nodes)
         counts = np.bincount(node_of, minlength=nodes)
-        for leaf in leaves:
-            value[t, leaf] = -rate * sums[leaf] / (counts[leaf] + l2)
+        leaf_value = -rate * sums / (counts + l2)
+        value[t] = np.where(counts > 0, leaf_value, 0.0)
         pred += value[t, node_of]
     return Booster(base, feat, thr, left, right, value, depth)

@@ -12,7 +12,7 @@ day arithmetic, never through epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # First hour of the hour index.
@@ -44,6 +44,41 @@ def _digits(text: Column, matched: Column, pos: int, length: int) -> Column:
     return F.when(matched, F.substring(text, pos, length).cast("int"))
 
 
+def stamp_parts(df: DataFrame, style: str, stamp_col: str = "obsrdt", year_col: str = "q_from") -> DataFrame:
+    """Adds ``_y, _m, _d, _h`` (NULL when the stamp text does not match its pattern).
+
+    ``style`` is ``site`` (``MM-dd HH시`` plus the year of ``year_col``),
+    ``gauge`` (``yyyy-MM-dd HH:mm``, hours 00-24) or ``weather`` (hours 00-23).
+    The parts are plain columns, so later expressions share them instead of
+    re-parsing the text inside each conditional branch.
+    """
+    text = F.trim(F.col(stamp_col))
+    if style == "site":
+        ok = text.rlike(SITE_STAMP)
+        q = F.col(year_col)
+        year = F.when(q.rlike(YEAR4), F.substring(q, 1, 4).cast("int"))
+        parts = [F.when(ok, year), _digits(text, ok, 1, 2), _digits(text, ok, 4, 2), _digits(text, ok, 7, 2)]
+    else:
+        ok = text.rlike(GAUGE_STAMP)
+        parts = [_digits(text, ok, 1, 4), _digits(text, ok, 6, 2), _digits(text, ok, 9, 2),
+                 _digits(text, ok, 12, 2)]
+    return df.select("*", *[c.alias(n) for c, n in zip(parts, ["_y", "_m", "_d", "_h"])])
+
+
+def with_hour_stamp(df: DataFrame, style: str, stamp_col: str = "obsrdt", year_col: str = "q_from") -> DataFrame:
+    """Keeps rows whose stamp is a real hour and adds ``ts``, ``hidx``, ``fix_hour24`` and ``year``."""
+    max_hour = 23 if style == "weather" else 24
+    parts = stamp_parts(df, style, stamp_col, year_col)
+    mid = F.try_make_timestamp_ntz(F.col("_y"), F.col("_m"), F.col("_d"), F.lit(0), F.lit(0), F.lit(0))
+    staged = parts.withColumn("_mid", mid)
+    kept = staged.where(F.col("_mid").isNotNull() & F.col("_h").between(0, max_hour))
+    out = (kept.withColumn("ts", F.timestamp_add("HOUR", F.col("_h"), F.col("_mid")))
+           .withColumn("hidx", (F.datediff(F.to_date("_mid"), F.lit(EPOCH).cast("date")) * 24 + F.col("_h"))
+                       .cast("int"))
+           .withColumn("fix_hour24", F.col("_h") == 24))
+    return out.withColumn("year", F.year("ts")).drop("_y", "_m", "_d", "_h", "_mid")
+
+
 def site_stamp(obsrdt: Column | str, q_from: Column | str) -> Column:
     """Site stamp ``MM-dd HH시`` whose year comes from the request start ``q_from``."""
     text = F.trim(_col(obsrdt))

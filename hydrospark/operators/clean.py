@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.functions import gauge_stamp, parse_number, site_stamp, weather_stamp
+from hydrospark.functions import parse_number
+from hydrospark.functions.time import with_hour_stamp
 from hydrospark.functions.numbers import comma_in
 
 # Raw site measure columns and their typed names.
@@ -65,27 +66,13 @@ def normalize_measures(df: DataFrame, measures: dict[str, str] | None = None) ->
 def repair_timestamps(df: DataFrame, style: str = "site", stamp_col: str = "obsrdt") -> DataFrame:
     """Real hours from source stamps; drops rows whose stamp is not a real hour.
 
-    ``style`` is ``site`` (``MM-dd HH시`` plus the year of ``q_from``) or
-    ``gauge`` (``yyyy-MM-dd HH:mm``, hours 00-24).  Adds ``ts``, ``hidx``,
-    ``fix_hour24`` and ``year``.
+    ``style`` is ``site`` (``MM-dd HH시`` plus the year of ``q_from``),
+    ``gauge`` (``yyyy-MM-dd HH:mm``, hours 00-24) or ``weather`` (hours
+    00-23).  Adds ``ts``, ``hidx``, ``fix_hour24`` and ``year``.
     """
-    if style == "site":
-        st = site_stamp(stamp_col, "q_from")
-    elif style == "gauge":
-        st = gauge_stamp(stamp_col)
-    elif style == "weather":
-        st = weather_stamp(stamp_col)
-    else:
+    if style not in ("site", "gauge", "weather"):
         raise ValueError(f"unknown stamp style {style!r}")
-    return (
-        df.withColumn("_st", st)
-        .where(F.col("_st").isNotNull())
-        .withColumn("ts", F.col("_st.ts"))
-        .withColumn("hidx", F.col("_st.hidx"))
-        .withColumn("fix_hour24", F.col("_st.fix_hour24"))
-        .withColumn("year", F.year("ts"))
-        .drop("_st")
-    )
+    return with_hour_stamp(df, style, stamp_col)
 
 
 def _winner(order: list[str], carry: list[str]) -> Column:
