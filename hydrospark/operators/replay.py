@@ -161,7 +161,7 @@ def observed_outcomes(replay: DataFrame) -> DataFrame:
 
 def replay_state(replay: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Assessment state per issue hour of judgeable replayed sites, from the replay's own series."""
-    th = R.with_curve_arrays(thresholds.where(F.col("kind").isin("dam", "regulating")))
+    th = thresholds.where(F.col("kind").isin("dam", "regulating"))
     rows = replay.where(F.col("step") < ISSUE_STEPS).join(th, "damcode")
     p = [F.col(f"P{h}") for h in (3, 6, 9, 12)]
     valid = F.col("L").isNotNull() & F.col("S").isNotNull() & F.col("O").isNotNull() & F.col("I").isNotNull()
@@ -170,7 +170,7 @@ def replay_state(replay: DataFrame, thresholds: DataFrame) -> DataFrame:
     return rows.select(
         "scenario", "damcode", "step", "ts", F.col("L").alias("L0"), F.col("S").alias("S0"), F.col("O").alias("O0"),
         F.col("I").alias("I0"), R.inflow_path(F.col("I"), p).alias("path"), valid.alias("valid"),
-        "plan", "limit_level", "normal", "low", "omax", "cs", "cl", "kind")
+        "plan", "limit_level", "normal", "low", "omax", "kind")
 
 
 def _peak_kernel(batches):
@@ -190,9 +190,10 @@ def _peak_kernel(batches):
                             "eng_peak": eng, "fc_peak": fc})
 
 
-def backtest_rows(state: DataFrame, outcomes: DataFrame) -> DataFrame:
+def backtest_rows(state: DataFrame, outcomes: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Assessed issue hours joined to what happened next."""
-    a = R.assess(state)
+    curves = R.with_curve_arrays(thresholds).select("damcode", "cs", "cl")
+    a = R.assess(state, curves).join(curves, "damcode")
     return a.join(outcomes, ["scenario", "damcode", "step"], "left")
 
 

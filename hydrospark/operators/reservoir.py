@@ -160,12 +160,13 @@ def _interp_np(xs, ys, x):
     return ys[right - 1] + (x - x0) / run * (ys[right] - ys[right - 1])
 
 
-def _assess_site(g):
+def _assess_site(g, cs, cl):
     """Vectorised assessment of one site's rows in a batch (numpy over rows x 12 steps)."""
     import numpy as np
+    import pandas as pd
 
-    cs = np.asarray(g["cs"].iloc[0], dtype=float)
-    cl = np.asarray(g["cl"].iloc[0], dtype=float)
+    cs = np.asarray(cs, dtype=float)
+    cl = np.asarray(cl, dtype=float)
     n = len(g)
     valid = g["valid"].to_numpy(dtype=bool)
     L0 = g["L0"].to_numpy(dtype=float)
@@ -175,15 +176,14 @@ def _assess_site(g):
     guide = g["guide_level"].to_numpy(dtype=float)
     omax = g["omax"].to_numpy(dtype=float)
     path = np.full((n, HORIZON), np.nan)
-    for i, p in enumerate(g["path"]):
-        if p is not None:
-            path[i] = np.asarray(p, dtype=float)
+    rows = [i for i, p in enumerate(g["path"]) if p is not None]
+    if rows:
+        path[rows] = np.stack([np.asarray(g["path"].iloc[i], dtype=float) for i in rows])
     k = np.arange(1, HORIZON + 1, dtype=float)
     off = L0 - _interp_np(cs, cl, S0)
     cum = np.cumsum(path, axis=1) * C
     storage = S0[:, None] + cum - C * k[None, :] * O0[:, None]
     levels = _interp_np(cs, cl, storage) + off[:, None]
-    max_level = levels.max(axis=1)
 
     def first(now, hits):
         idx = np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, -1)
@@ -191,53 +191,76 @@ def _assess_site(g):
 
     to_plan = first(L0 >= plan, levels >= plan[:, None])
     to_guide = first(L0 > guide, levels > guide[:, None])
-    status = np.where(to_plan >= 0, "danger", np.where(to_guide >= 0, "warn", "ok")).astype(object)
+    status = np.where(to_plan >= 0, "danger", np.where(to_guide >= 0, "warn", "ok"))
     cap = np.maximum(_interp_np(cl, cs, plan - off), S0)
     q_peak = np.maximum(0.0, ((S0[:, None] + cum - cap[:, None]) / (k[None, :] * C)).max(axis=1))
-    danger = status == "danger"
-    q = np.where(danger, q_peak, np.minimum(q_peak, O0))
+    q = np.where(status == "danger", q_peak, np.minimum(q_peak, O0))
     out = np.maximum(q, O0)
     enough = q <= O0
-    advice = np.where(~enough, "increase", np.where(status == "ok", "sufficient", "hold")).astype(object)
+    advice = np.where(~enough, "increase", np.where(status == "ok", "sufficient", "hold"))
     cum24 = cum[:, -1] + (24 - HORIZON) * C * path[:, -1]
     q_dr = np.maximum(0.0, (S0 + cum24 - _interp_np(cl, cs, guide - off)) / (24 * C))
-    shown = q_dr > out
-    out_df = {
+    shown = valid & (q_dr > out)
+    has_omax = ~np.isnan(omax)
+
+    def nullable_int(v, keep):
+        return pd.Series(np.where(keep, v, 0), dtype="Int32").where(keep, pd.NA)
+
+    def nullable_bool(v, keep):
+        return pd.Series(v, dtype="boolean").where(keep, pd.NA)
+
+    def nullable_str(v, keep):
+        return pd.Series(np.where(keep, v, None), dtype=object)
+
+    lv = levels.tolist()
+    return {
         "off": np.where(valid, off, np.nan),
-        "levels": [list(levels[i]) if valid[i] else None for i in range(n)],
-        "max_level": np.where(valid, max_level, np.nan),
-        "to_plan": [int(x) if v and x >= 0 else None for x, v in zip(to_plan, valid)],
-        "to_guide": [int(x) if v and x >= 0 else None for x, v in zip(to_guide, valid)],
-        "status": [s if v else None for s, v in zip(status, valid)],
+        "levels": [lv[i] if valid[i] else None for i in range(n)],
+        "max_level": np.where(valid, levels.max(axis=1), np.nan),
+        "to_plan": nullable_int(to_plan, valid & (to_plan >= 0)),
+        "to_guide": nullable_int(to_guide, valid & (to_guide >= 0)),
+        "status": nullable_str(status, valid),
         "q": np.where(valid, q, np.nan),
         "out": np.where(valid, out, np.nan),
         "volume_m3": np.where(valid, out * HORIZON * 3600.0, np.nan),
-        "enough": [bool(e) if v else None for e, v in zip(enough, valid)],
-        "over_capacity": [bool(x > m) if v and not np.isnan(m) else None for x, m, v in zip(q, omax, valid)],
-        "advice": [a if v else None for a, v in zip(advice, valid)],
-        "q_drain": np.where(valid & shown, q_dr, np.nan),
-        "drain_over_capacity": [bool(x > m) if v and s and not np.isnan(m) else None
-                                for x, m, v, s in zip(q_dr, omax, valid, shown)],
+        "enough": nullable_bool(enough, valid),
+        "over_capacity": nullable_bool(q > omax, valid & has_omax),
+        "advice": nullable_str(advice, valid),
+        "q_drain": np.where(shown, q_dr, np.nan),
+        "drain_over_capacity": nullable_bool(q_dr > omax, shown & has_omax),
     }
-    return out_df
 
 
-def assess(state: DataFrame) -> DataFrame:
+# Largest number of sites whose curves are shipped to the assessment tasks.
+MAX_SHIPPED_CURVES = 100_000
+
+
+def assess(state: DataFrame, curves: DataFrame) -> DataFrame:
     """Per site-hour projection, risk status and release advice.
 
     ``state`` holds damcode, ts, L0, S0, O0, I0, path (12 inflows), a
     ``valid`` flag (all of them present) and the site's plan, limit_level,
-    normal, low, omax and curve arrays ``cs``/``cl``.
+    normal, low and omax; ``curves`` holds (damcode, cs, cl), the curve's
+    storages and levels.
 
     Per row the work is 12 water-balance steps, each through a curve of at
     most 41 points.  Spark's array lambdas run interpreted, so this numeric
     kernel runs as vectorised numpy inside ``mapInPandas`` (rows x steps at
     once, per site within each Arrow batch); Spark still partitions the rows,
     builds the state with windows and joins, and ranks the results.  The
-    guide level is a native expression computed before the kernel.
+    curves (one short row per site, at most ``MAX_SHIPPED_CURVES`` of them,
+    checked) travel to the tasks once as a broadcast variable instead of on
+    every row.  The guide level is a native expression computed before the
+    kernel.
     """
     import pandas as pd
 
+    spark = state.sparkSession
+    sites = curves.select("damcode", "cs", "cl").dropDuplicates(["damcode"])
+    n_sites = sites.count()
+    if n_sites > MAX_SHIPPED_CURVES:
+        raise ValueError(f"{n_sites} site curves exceed the shipping limit {MAX_SHIPPED_CURVES}")
+    curves = spark.sparkContext.broadcast({r["damcode"]: (list(r["cs"]), list(r["cl"])) for r in sites.collect()})
     g = guide_level(F.col("ts"), F.col("limit_level"), F.col("normal"), F.col("plan"), F.col("low"))
     df = state.withColumn("_g", g).withColumn("guide_level", F.col("_g.level")) \
         .withColumn("guide_name", F.col("_g.name")).drop("_g")
@@ -247,13 +270,15 @@ def assess(state: DataFrame) -> DataFrame:
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", " + ASSESS_SCHEMA
 
     def kernel(batches):
+        table = curves.value
         for pdf in batches:
             if pdf.empty:
                 continue
             parts = []
-            for _, grp in pdf.groupby("damcode", sort=False):
-                res = _assess_site(grp)
-                part = grp.copy()
+            for code, grp in pdf.groupby("damcode", sort=False):
+                cs, cl = table[code]
+                res = _assess_site(grp, cs, cl)
+                part = grp.reset_index(drop=True)
                 for c in extra:
                     part[c] = res[c]
                 parts.append(part)

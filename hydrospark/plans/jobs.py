@@ -95,7 +95,6 @@ def trend_study(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def forecast_study(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Features, split, per-site models, skill, ablation and anomalies; returns skill per horizon."""
     out = out or L.run_folder(spark, "forecast_study")
-    t = RawTables(spark, root)
     mart = _save(forecasting.feature_mart_frame(spark, root, upstream=True).withColumn("year", F.year("ts")),
                  f"{out}/features_hourly")
     split = _save(M.temporal_split(mart), f"{out}/split", None)
@@ -125,7 +124,6 @@ def forecast_study(spark: SparkSession, root: str, out: str | None = None) -> Da
         "horizon", F.coalesce("sites", F.lit(0).cast("bigint")).alias("sites"), "median_skill",
         "median_skill_high", F.coalesce("sites_pos", F.lit(0).cast("bigint")).alias("sites_pos"),
         F.coalesce("sites_high_pos", F.lit(0).cast("bigint")).alias("sites_high_pos"))
-    del t
     return _save(out_df, f"{out}/skill_summary", None)
 
 
@@ -135,7 +133,7 @@ def replay_backtest(spark: SparkSession, root: str, out: str | None = None) -> D
     r = replay.replay_tables(spark, root)
     _save(B.scenario_catalog(r.picks, r.replay, r.flags, r.st.sites), f"{out}/scenario_catalog", None)
     rep = _save(r.replay, f"{out}/replay", None)
-    rows = B.backtest_rows(B.replay_state(rep, r.st.thresholds), B.observed_outcomes(rep))
+    rows = B.backtest_rows(B.replay_state(rep, r.st.thresholds), B.observed_outcomes(rep), r.st.thresholds)
     rows = _save(rows, f"{out}/assessed", None)
     card = B.backtest_scorecard(B.alert_confusion(rows), B.level_error_attribution(rows),
                                 B.warning_lead_time(rows, rep, r.st.thresholds))

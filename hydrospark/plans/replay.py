@@ -85,7 +85,7 @@ def _backtest(spark: SparkSession, root: str):
     r = replay_tables(spark, root)
     outcomes = B.observed_outcomes(r.replay)
     state = B.replay_state(r.replay, r.st.thresholds)
-    rows = materialize(B.backtest_rows(state, outcomes))
+    rows = materialize(B.backtest_rows(state, outcomes, r.st.thresholds))
     return r, rows
 
 

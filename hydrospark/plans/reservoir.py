@@ -75,16 +75,21 @@ def assessment_state(st: SiteTables) -> DataFrame:
     p = R.stand_in_forecasts(F.col("s3"), F.col("s3_d3"))
     valid = (F.col("level_m").isNotNull() & F.col("storage").isNotNull() & F.col("O0").isNotNull()
              & F.col("s3").isNotNull() & F.col("s3_d3").isNotNull())
-    state = feats.join(R.with_curve_arrays(th), "damcode").select(
+    state = feats.join(th, "damcode").select(
         "damcode", "ts", F.col("level_m").alias("L0"), F.col("storage").alias("S0"), "O0",
         F.col("s3").alias("I0"), R.inflow_path(F.col("s3"), p).alias("path"), valid.alias("valid"),
-        "plan", "limit_level", "normal", "low", "omax", "cs", "cl", "name", "kind")
+        "plan", "limit_level", "normal", "low", "omax", "name", "kind")
     return state
 
 
+def curve_arrays(st: SiteTables) -> DataFrame:
+    """(damcode, cs, cl) of every assessable site."""
+    return R.with_curve_arrays(st.thresholds).select("damcode", "cs", "cl")
+
+
 def assessed(spark: SparkSession, root: str) -> DataFrame:
     st = site_tables(spark, root)
-    return R.assess(assessment_state(st))
+    return R.assess(assessment_state(st), curve_arrays(st))
 
 
 def inflow_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -124,5 +129,5 @@ def alert_board(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: status counts, troubled sites per basin and the danger notice."""
     st = site_tables(spark, root)
-    a = R.assess(assessment_state(st)).join(st.sites.select("damcode", "basin"), "damcode")
+    a = R.assess(assessment_state(st), curve_arrays(st)).join(st.sites.select("damcode", "basin"), "damcode")
     return R.alert_digest(a)

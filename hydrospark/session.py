@@ -7,6 +7,8 @@ setting; a caller without one (a test, a notebook) sets it on the session.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,13 +25,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` when a checkpoint folder is set.
+    """Writes ``df`` as a Parquet table under the checkpoint folder and reads it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a cached or
-    locally checkpointed copy.  Without a folder the plan is returned as is and
-    Spark recomputes it where it is used.
+    A written table survives the loss of executors (unlike a cached or locally
+    checkpointed copy) and cuts the lineage of long compositions.  Parquet is
+    columnar and compressed, so the copy is cheaper to write and to read than a
+    serialized RDD checkpoint.  Without a checkpoint folder the plan is
+    returned as is and Spark recomputes it where it is used.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
+    folder = checkpoint_dir(spark)
+    if folder is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

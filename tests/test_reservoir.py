@@ -23,7 +23,8 @@ def state(spark, rows):
 def test_worked_reservoir_examples(spark):
     rows = [("july", dt.datetime(2023, 7, 15, 12), 600), ("jan", dt.datetime(2023, 1, 15, 12), 200),
             ("calm", dt.datetime(2023, 1, 15, 12), 50)]
-    out = {r["damcode"]: r for r in R.assess(state(spark, rows)).collect()}
+    st = state(spark, rows)
+    out = {r["damcode"]: r for r in R.assess(st.drop("cs", "cl"), st.select("damcode", "cs", "cl")).collect()}
     j, w, c = out["july"], out["jan"], out["calm"]
     assert j["max_level"] == pytest.approx(112.16) and (j["to_plan"], j["to_guide"], j["status"]) == (6, 0, "danger")
     assert j["guide_level"] == 109.0 and j["q"] == pytest.approx(368.52, abs=0.01)
