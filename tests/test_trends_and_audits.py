@@ -9,6 +9,7 @@ from sqlcheck import assert_matches_sql
 CHECKED = [
     ("trends", "annual_stats"), ("trends", "flood_index"), ("trends", "baseline_backtest"),
     ("collection", "missing_partitions"), ("collection", "call_log_stats"), ("collection", "patch_boundary_rows"),
+    ("collection", "ingest_progress"),
 ]
 
 
