@@ -36,6 +36,23 @@ def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year",))
      .partitionBy(*by).parquet(path))
 
 
+def read_slice(spark: SparkSession, path: str, site: str, start: str, end: str) -> DataFrame:
+    """One site's rows of a year-partitioned hourly table with start <= ts < end, in time order.
+
+    The year predicate derived from the bounds prunes partitions before any
+    file is opened; the site predicate is pushed into the Parquet scan.
+    """
+    import datetime as dt
+
+    lo, hi = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    last_year = (hi - dt.timedelta(microseconds=1)).year
+    df = spark.read.parquet(path)
+    return (df.where(F.col("year").between(lo.year, last_year))
+            .where((F.col("damcode") == site) & (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+                   & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+            .orderBy("ts"))
+
+
 def partition_files(spark: SparkSession, path: str, by: str = "year") -> DataFrame:
     """Read back a partitioned table: rows and data files per partition value."""
     df = spark.read.parquet(path)
