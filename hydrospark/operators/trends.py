@@ -50,15 +50,24 @@ def flood_index(annual: DataFrame, first_year_max: int = 2008, min_years: int =
         .select("year", "sites", "median_index", "median_rain", "mean_heavy", "top")
 
 
+FLEET_SERIES = ("index", "rain", "heavy")
+
+
 def annual_series(annual: DataFrame, index: DataFrame) -> DataFrame:
-    """Long (series, x, y): the three fleet series and each flood-index site's annual peak."""
+    """Long (series, x, y): the three fleet series and each flood-index site's annual peak.
+
+    The fleet series are always present: a placeholder row with NULL values
+    keeps a series without qualifying years in the results (n 0).
+    """
+    spark = index.sparkSession
+    names = spark.createDataFrame([(n, None, None) for n in FLEET_SERIES], "series string, x int, y double")
     fleet = index.select(
         "year", F.explode(F.array(
             F.struct(F.lit("index").alias("series"), F.col("median_index").alias("y")),
             F.struct(F.lit("rain").alias("series"), F.col("median_rain").alias("y")),
             F.struct(F.lit("heavy").alias("series"), F.col("mean_heavy").alias("y")),
-        )).alias("s")).select("s.series", F.col("year").alias("x"), F.col("s.y").cast("double").alias("y"))
-    return fleet.unionByName(annual_site_series(annual))
+        )).alias("s")).select("s.series", F.col("year").cast("int").alias("x"), F.col("s.y").cast("double").alias("y"))
+    return fleet.unionByName(names).unionByName(annual_site_series(annual))
 
 
 def annual_site_series(annual: DataFrame, first_year_max: int = 2008, min_years: int = 17) -> DataFrame:
@@ -66,7 +75,7 @@ def annual_site_series(annual: DataFrame, first_year_max: int = 2008, min_years:
     keep = valid.groupBy("damcode").agg(F.min("year").alias("f"), F.count("*").alias("n")) \
         .where((F.col("f") <= first_year_max) & (F.col("n") >= min_years)).select("damcode")
     return annual.join(keep, "damcode", "left_semi").select(
-        F.concat(F.lit("site:"), F.col("damcode")).alias("series"), F.col("year").alias("x"),
+        F.concat(F.lit("site:"), F.col("damcode")).alias("series"), F.col("year").cast("int").alias("x"),
         F.col("max_inflow").cast("double").alias("y"))
 
 
