@@ -294,6 +294,9 @@ def clean_gauges(rain_hourly: DataFrame, level_hourly: DataFrame,
         "fix_hour24", parse_number("v1").alias("m1"), parse_number("v2").alias("m2"),
         (comma_in("v1") | comma_in("v2")).alias("fix_comma"),
     )
+    # One exchange by gauge serves the deduplication and any per-gauge window
+    # downstream; a site with many gauges is spread over them.
+    typed = typed.repartition("damcode", "stn")
     out = dedupe_readings(typed, keys=["kind", "damcode", "stn", "ts"], prefer=["m1", "m2"],
                           carry=["hidx"], flags=["fix_hour24", "fix_comma"])
     rain = F.col("kind") == "rain"
