@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions import boosting
 from hydrospark.operators.features import BASE_FEATURES, UPSTREAM_FEATURES
+from hydrospark.session import ship_package
 
 SPLIT_HORIZONS = (3, 6, 12)
 CROSSFIT_HORIZONS = (3, 6, 9, 12)
@@ -66,6 +67,7 @@ def _fit_group(features: list[str], rounds: int, rate: float, tag: str):
 def fit_models(train: DataFrame, features: list[str], rounds: int = 300, rate: float = 0.05,
                tag: str = "base") -> DataFrame:
     """Model table: one boosted model of ``y - s3`` per (damcode, horizon) of ``train`` rows."""
+    ship_package(train.sparkSession)
     cols = ["damcode", "ts", "horizon", "s3", "y", *[c for c in features if c != "s3"]]
     return train.select(*cols).groupBy("damcode", "horizon").applyInPandas(
         _fit_group(features, rounds, rate, tag), MODEL_SCHEMA)
@@ -90,6 +92,7 @@ def _score_group(features: list[str], clip: bool):
 
 def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str], clip: bool = False) -> DataFrame:
     """``pred = s3 + model(features)`` per row, pairing rows and models by ``keys`` with ``cogroup``."""
+    ship_package(rows.sparkSession)
     cols = list(dict.fromkeys(["damcode", "ts", "horizon", *keys, "s3", *features]))
     r = rows.select(*cols)
     return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(
@@ -217,6 +220,7 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
                        horizons: tuple[int, ...] = CROSSFIT_HORIZONS, min_rows: int = 3000,
                        rounds: int = 200, rate: float = 0.06) -> tuple[DataFrame, DataFrame]:
     """(models, forecasts): out-of-fold forecasts for every grid row and horizon."""
+    ship_package(mart.sparkSession)
     year = F.year("ts")
     rows = mart.select("damcode", "ts", *[c for c in features if c != "s3"], "s3", *[f"y{h}" for h in horizons],
                        fold_of(year).alias("fold"), other_fold(year).alias("model_fold"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.operators import reservoir as R
+from hydrospark.session import ship_package
 
 BEFORE, AFTER_ISSUE, TRUTH = 48, 24, 12
 ISSUE_STEPS = BEFORE + AFTER_ISSUE + 1          # 73 issue hours
@@ -224,6 +225,7 @@ def level_error_attribution(rows: DataFrame) -> DataFrame:
     gap = F.col("status").isNull() | ~F.coalesce(F.col("complete"), F.lit(False))
     scored = ~gap & (F.col("L0") < F.col("plan"))
     full = F.forall("_o", lambda v: v.isNotNull()) & F.forall("_i", lambda v: v.isNotNull())
+    ship_package(rows.sparkSession)
     cand = rows.where(scored & full).select("scenario", "damcode", "step", "S0", "off", "cs", "cl", "_o", "_i",
                                             "path", "actual_max", "I0")
     peaks = cand.mapInPandas(_peak_kernel, "scenario string, damcode string, step int, eng_peak double, "

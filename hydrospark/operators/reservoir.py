@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions import in_flood_season, interp
+from hydrospark.session import ship_package
 
 # Million m³ per (m³/s · hour).
 C = 0.0036
@@ -256,6 +257,7 @@ def assess(state: DataFrame, curves: DataFrame) -> DataFrame:
     import pandas as pd
 
     spark = state.sparkSession
+    ship_package(spark)
     sites = curves.select("damcode", "cs", "cl").dropDuplicates(["damcode"])
     n_sites = sites.count()
     if n_sites > MAX_SHIPPED_CURVES:

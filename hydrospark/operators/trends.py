@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from hydrospark.functions import stats
+from hydrospark.session import ship_package
 
 
 def annual_stats(daily: DataFrame, min_days: int = 330, heavy_mm: float = 50.0) -> DataFrame:
@@ -95,6 +96,7 @@ def _kendall_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def kendall_trend(series: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Kendall tau-b, two-sided p and up/down/none label per series of (x, y)."""
+    ship_package(series.sparkSession)
     names = series.select("series").distinct()
     valid = series.where(F.col("y").isNotNull())
     out = valid.groupBy("series").applyInPandas(_kendall_group, KENDALL_SCHEMA)
@@ -112,6 +114,7 @@ def _theil_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def theil_sen_slope(series: DataFrame) -> DataFrame:
     """Median pairwise slope per series of (x, y)."""
+    ship_package(series.sparkSession)
     names = series.select("series").distinct()
     out = series.where(F.col("y").isNotNull()).groupBy("series").applyInPandas(_theil_group, THEIL_SCHEMA)
     return names.join(out, "series", "left").select(
@@ -133,6 +136,7 @@ def _spearman_p(rho: pd.Series, n: pd.Series) -> pd.Series:
 
 def spearman(pairs: DataFrame, min_n: int = 5) -> DataFrame:
     """Spearman rho, p and n per scope of (scope, x, y) pairs."""
+    ship_package(pairs.sparkSession)
     ranked = pairs.select("scope", average_rank("x", "scope").alias("rx"), average_rank("y", "scope").alias("ry"))
     agg = ranked.groupBy("scope").agg(
         F.count("*").alias("n"), F.covar_pop("rx", "ry").alias("cov"),

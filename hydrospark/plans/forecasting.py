@@ -101,6 +101,13 @@ def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:
     return M.anomaly_episodes(M.flag_residuals(preds)).drop("worst_ts")
 
 
+def worst_episode_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Actual and predicted 6-hour inflow around each site's worst anomaly, at target time."""
+    _, preds, _ = _predictions(spark, root)
+    flags = M.flag_residuals(preds)
+    return M.worst_episode_trace(flags, M.anomaly_episodes(flags), preds)
+
+
 def crossfit_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold forecasts for every site-hour at 3, 6, 9 and 12 hours."""
     mart = _mart(spark, root, upstream=False)

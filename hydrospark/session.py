@@ -7,7 +7,10 @@ setting; a caller without one (a test, a notebook) sets it on the session.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +43,34 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (as ``--py-files`` would).
+
+    Grouped pandas stages run library functions in Python workers; when the
+    package is not installed on the executors, a zip of it is added to the
+    session once.  The zip is written to the checkpoint folder when one is set.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = checkpoint_dir(spark)
+    if folder and folder.startswith("file:"):
+        folder = folder[5:]
+    target_dir = folder if folder and "://" not in folder else tempfile.mkdtemp(prefix="hydrospark-py-")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"hydrospark-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
