@@ -10,14 +10,14 @@ The rules, in the order the site cleaner applies them:
    neighbouring reading is masked, keeping the raw value;
 6. gaps: every hour between a site's first and last reading gets a row.
 
-Plan shape of :func:`clean_site_hourly`: one hash aggregate for the
-deduplication (partial aggregation before the shuffle collapses repeats
-early), then one shuffle by site feeding a single window stage that computes
-the site percentile, both neighbours and the next reading; gap hours are then
-generated in that same stage by exploding the distance to the next reading.
-No join against a calendar is needed, so no spine is shuffled.  A site's grid
-holds at most one row per hour of its history, which bounds every window
-partition regardless of data volume.
+Plan shape of :func:`clean_site_hourly`: one aggregate for the deduplication
+(partial aggregation before the shuffle collapses repeats early, keyed by site
+and hour so a hot site is spread out), then one shuffle by site feeding a
+single window stage that computes the site percentile, both neighbours and the
+next reading; gap hours are then generated in that same stage by exploding the
+distance to the next reading.  No join against a calendar is needed, so no
+spine is shuffled.  A site's grid holds at most one row per hour of its
+history, which bounds every window partition regardless of data volume.
 """
 
 from __future__ import annotations
@@ -187,13 +187,22 @@ def fill_hourly_grid(df: DataFrame, key: str = "damcode", flags: list[str] | Non
     return exploded.select(*out_cols)
 
 
-def clean_site_hourly(raw: DataFrame, spike_q: float = 0.999, spike_factor: float = 10.0) -> DataFrame:
-    """Raw site hours to the complete hourly grid (stamps, numbers, dedupe, spikes, gaps)."""
+def clean_site_hourly(raw: DataFrame, spike_q: float = 0.999, spike_factor: float = 10.0,
+                      skew_safe: bool = True) -> DataFrame:
+    """Raw site hours to the complete hourly grid (stamps, numbers, dedupe, spikes, gaps).
+
+    With ``skew_safe`` (the default) repeats are collapsed by an aggregate on
+    (site, hour) with map-side partial aggregation, so a site holding a large
+    share of the raw rows is spread over many tasks; only the deduplicated
+    rows, at most one per site-hour, are then exchanged by site for the
+    windows.  Without it, raw rows are exchanged once by site and that single
+    exchange also serves every window (fewer shuffles, but all raw rows of a
+    site meet in one task).
+    """
     stamped = repair_timestamps(raw, "site")
-    # One exchange by site serves the deduplication (clustered on site and
-    # hour) and every per-site window after it; the aggregate's sort on
-    # (site, ts) is the order the windows need.
-    typed = normalize_measures(stamped).repartition("q_damcode")
+    typed = normalize_measures(stamped)
+    if not skew_safe:
+        typed = typed.repartition("q_damcode")
     deduped = dedupe_site_hours(typed)
     masked = mask_spikes(deduped, "inflow", spike_q, spike_factor)
     masked = masked.withColumn("inflow_le0", F.coalesce(F.col("inflow_raw") <= 0, F.lit(False)))

@@ -39,7 +39,7 @@ def repair_timestamps(spark: SparkSession, root: str, style: str = "site") -> Da
 
 def _deduped(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root).dam_hourly
-    typed = C.normalize_measures(C.repair_timestamps(raw, "site")).repartition("q_damcode")
+    typed = C.normalize_measures(C.repair_timestamps(raw, "site"))
     return C.dedupe_site_hours(typed)
 
 

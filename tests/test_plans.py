@@ -15,9 +15,15 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hourly_grid_uses_one_exchange(spark, small_dir):
-    plan = physical(C.clean_site_hourly(RawTables(spark, small_dir).dam_hourly))
-    assert plan.count("Exchange") == 1 and "hashpartitioning(q_damcode" in plan
+def test_hourly_grid_exchanges(spark, small_dir):
+    raw = RawTables(spark, small_dir).dam_hourly
+    safe = physical(C.clean_site_hourly(raw))
+    assert safe.count("Exchange") == 2 and "hashpartitioning(damcode" in safe
+    single = physical(C.clean_site_hourly(raw, skew_safe=False))
+    assert single.count("Exchange") == 1 and "hashpartitioning(q_damcode" in single
+    a = C.clean_site_hourly(raw)
+    b = C.clean_site_hourly(raw, skew_safe=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_native_families_run_no_python(spark, small_dir):
