@@ -10,7 +10,7 @@ from sqlcheck import assert_matches_sql
 ANALYSIS = [
     "profile_raw", "cast_loss", "site_quality", "coverage_report", "inflow_rollup", "cleaning_digest",
     "series_slice", "hourly_features", "forecast_targets", "storm_events", "response_lags", "lag_summary",
-    "largest_events", "interpolate_gaps", "upstream_features", "representative_event",
+    "largest_events", "interpolate_gaps", "upstream_features", "representative_event", "cross_correlation_lag",
 ]
 
 GRID_SCHEMA = "damcode string, ts timestamp_ntz, hidx int, inflow double, rain_mm double, outflow double, storage_pct double"
