@@ -33,12 +33,12 @@ def _norm(v, digits: int):
         return float(v) if abs(v) < 2**53 else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
