@@ -11,7 +11,7 @@ from sqlcheck import assert_matches_sql
 CLEANING = [
     "normalize_measures", "repair_timestamps", "dedupe_readings", "mask_spikes", "clean_site_hourly",
     "fill_hourly_grid", "clean_site_daily", "exclude_test_stations", "clean_gauges", "clean_weather",
-    "site_dimension",
+    "site_dimension", "read_raw",
 ]
 
 
