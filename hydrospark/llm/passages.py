@@ -64,14 +64,14 @@ def _parse(found: Anchored, hits: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both hashes of each window that the factors leave open."""
+    """The hash of each window that the factors leave open, 96 bits in two parts."""
     for batch in text_slices(batches):
         found = anchor(batch.column("text"))
         at = np.flatnonzero(_parse(found, batch.column("hits"))[1])
         rows = found.words.rows()[at]
         other = run_hashes(word_hashes(found.words, 1), WINDOW) if len(at) else found.hashes
         yield pa.RecordBatch.from_arrays(
-            [*batch.select(["id", "row"]).take(pa.array(rows)).columns, as_long(run_hashes(found.hashes, WINDOW)[at]), as_long(other[at]),
+            [*batch.select(["id", "row"]).take(pa.array(rows)).columns, as_long(run_hashes(found.hashes, WINDOW)[at]), pa.array((other[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
              pa.array((at - found.words.first[rows]).astype(np.int32))], ["id", "row", "w1", "w2", "start"])
 
 
@@ -116,12 +116,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     kind = f"id {rows.schema['id'].dataType.simpleString()}"
     blocks = rows.filter("id is not null").mapInArrow(_blocks, f"{kind}, row long, block long, place int")
-    first = blocks.groupBy("block").agg(F.min("id").alias("first"), F.min_by("place", "id").alias("at"), F.max("id").alias("last")).filter("first < last").drop("last")
+    # Written first, so that the join below can split the blocks that very many documents have.
+    first = materialize(blocks.groupBy("block").agg(F.min("id").alias("first"), F.min_by("place", "id").alias("at"), F.max("id").alias("last"))
+                        .filter("first < last").drop("last"))
     hits = materialize(blocks.join(first, "block").groupBy("id", "row").agg(F.collect_set(F.struct(
         "place", (F.col("place") - F.col("at")).alias("shift"),
         F.when(F.col("first") < F.col("id"), F.xxhash64("first")).alias("source"))).cast(HITS).alias("hits")))
     parsed = rows.join(hits, ["id", "row"], "left")  # written alike in both places below, so texts are shuffled once
-    windows = parsed.mapInArrow(_open_windows, f"{kind}, row long, w1 long, w2 long, start int")
+    windows = parsed.mapInArrow(_open_windows, f"{kind}, row long, w1 long, w2 int, start int")
     earliest = windows.groupBy("w1", "w2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
     starts = materialize(windows.join(earliest, ["w1", "w2"]).filter("first < id").groupBy("id", "row").agg(F.collect_set("start").alias("starts")))
     return (parsed.join(starts, ["id", "row"], "left").mapInArrow(_cut, f"{kind}, n_words long, n_removed long, kept string")
