@@ -44,10 +44,13 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, number, kinds, keys = [], [], [], []
         for at, (text, asked) in enumerate(zip(batch.column("text").to_pylist(), batch.column("asked").to_pylist(), strict=True)):
             lines = text.split("\n") if asked else []
-            for line in asked or ():
+            for line, side in {(one["line"], one["side"]) for one in asked or ()}:
                 whole, deleted = variant_hashes(lines[line])
-                new = np.concatenate([[True], deleted[1:] != deleted[:-1]])  # within a run of one character all deletions are equal
+                half = (len(deleted) - 1) // 2
                 placed = mix(deleted + (np.arange(len(deleted), dtype=np.uint64) + np.uint64(1)) * _BASE)
+                edited = slice(None, len(deleted) - half) if side else slice(half, None)  # the half that is not shared
+                deleted, placed = deleted[edited], placed[edited]
+                new = np.concatenate([[True], deleted[1:] != deleted[:-1]])  # within a run of one character all deletions are equal
                 keys += [np.array([whole]), deleted[new], placed]
                 kinds += [np.zeros(1, np.int8), np.ones(int(new.sum()), np.int8), np.full(len(placed), 2, np.int8)]
                 size = 1 + int(new.sum()) + len(placed)
@@ -60,9 +63,9 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _halves(line: Column, length: Column) -> Column:
-    """Hashes of a line's first and last half; lines one edit apart share one of them."""
+    """Hashes of a line's first (``side`` 0) and last half; lines one edit apart share the half without the edit."""
     sizes = (F.floor(length / 2).cast("int"), F.floor((length - 1) / 2).cast("int"))
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(side), size, half) for size in sizes
+    return F.array_distinct(F.array(*(F.struct(F.xxhash64(F.lit(side), size, half).alias("half"), F.lit(side).alias("side")) for size in sizes
                                       for side, half in enumerate((F.substring(line, F.lit(1), size), F.substring(line, length - size + 1, size))))))
 
 
@@ -78,9 +81,9 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     their variants joined.
     """
     ship_package(docs.sparkSession)
-    marked = docs.withColumns({"_row": F.xxhash64(key, text), "_check": F.xxhash64(text, key)})
-    texts = marked.select(F.col(key).alias("id"), F.struct("_row", "_check").alias("row"), F.col(text).alias("text"))
-    kind = f"id {texts.schema['id'].dataType.simpleString()}, row struct<_row:long,_check:long>"
+    marked = docs.withColumn("_row", F.xxhash64(key, text))
+    texts = marked.select(F.col(key).alias("id"), F.col("_row").alias("row"), F.col(text).alias("text"))
+    kind = f"id {texts.schema['id'].dataType.simpleString()}, row long"
     lines = (texts.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .filter(F.trim("content", F.lit(" \t\n\u000b\f\r")) != ""))
     place = F.struct("id", "row", "line")
@@ -89,9 +92,9 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
                          F.when(length >= SHORTEST, _halves(F.col("content"), length)).alias("halves"))
     distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("halves").alias("halves")))
 
-    halves = distinct.select("first", F.explode("halves").alias("half"))
+    halves = distinct.select("first", F.inline("halves"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    asked = materialize(halves.join(shared, "half").groupBy("first.row").agg(F.collect_set("first.line").alias("asked")))
+    asked = materialize(halves.join(shared, "half").groupBy("first.row").agg(F.collect_set(F.struct("first.line", "side")).alias("asked")))
     variants = (texts.join(asked, "row").select("id", "row", "text", "asked")
                 .mapInArrow(_variants, f"{kind}, line int, kind byte, variant long").select(place.alias("place"), "kind", "variant"))
     group = F.when(F.col("kind") == 2, F.lit(2)).otherwise(F.lit(0)).alias("group")
@@ -104,9 +107,9 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     alike = distinct.join(near.withColumn("near", F.lit(True)), "first", "left").filter("first < last or near").select("h1", "h2", "first", "near")
     repeated = (lines.select("place", "h1", "h2").join(alike, ["h1", "h2"]).filter("near or first < place")
-                .groupBy(F.col("place.row._row").alias("_row"), F.col("place.row._check").alias("_check"))
+                .groupBy(F.col("place.row").alias("_row"))
                 .agg(F.collect_set("place.line").alias("_repeated")))
-    return marked.join(materialize(repeated), ["_row", "_check"], "left").drop("_row", "_check")
+    return marked.join(materialize(repeated), "_row", "left").drop("_row")
 
 
 def _kept(text: str) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from hydrospark.llm.components import components
-from hydrospark.llm.words import as_long, mix, run_hashes, split_words, text_slices, word_hashes
+from hydrospark.llm.words import as_long, list_sizes, mix, run_hashes, split_words, text_slices, word_hashes
 from hydrospark.session import materialize, ship_package
 
 SHINGLE = 5
@@ -32,6 +32,8 @@ SIZE = BANDS * ROWS
 LIKELY = 0.64
 #: Buckets up to this size are compared in full at once.
 SMALL = 8
+#: Documents in a block when what is left of large buckets is compared.
+BLOCK = 512
 _TIME, _PLACE = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 
@@ -126,10 +128,10 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     of its own.  Other columns are not read.
 
     Equal texts are reduced to one before the banded join.  In each bucket of a
-    band, documents meet the smallest one and one drawn at random, never all
+    band, documents meet the smallest one and the most central one, never all
     others, so a bucket of any size makes two pairs a document.  Whatever is
-    then left outside the largest class of its bucket is compared with all of
-    the bucket, so that no link is lost.
+    then left in several classes is compared in full, in blocks, so that no
+    link is lost.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -140,11 +142,14 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     copies = materialize(signed.select("id", "copy").join(firsts, "copy").select("id", "first").distinct())
     single = materialize(signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]))
     buckets = single.select("id", F.explode("bands").alias("band"))
-    sizes = buckets.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("lead"), F.min_by("id", F.xxhash64("id", "band")).alias("other")).filter("n > 1")
+    sizes = materialize(buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lead")).filter("n > 1"))
     shared = materialize(buckets.join(sizes, "band"))
+    # The text that others were copied from has more in common with them than they have with each other.
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = materialize(shared.filter(F.col("n") > SMALL).join(company, "id").groupBy("band").agg(F.max_by("id", "company").alias("centre")))
+    shared = shared.join(centres, "band", "left")
 
-    stars = shared.select("id", F.explode(F.array("lead", "other")).alias("with")).filter("id != with").select(*_pair("id", "with"))
+    stars = shared.select("id", F.explode(F.array("lead", F.coalesce("centre", "lead"))).alias("with")).filter("id != with").select(*_pair("id", "with"))
     small = shared.filter(F.col("n").between(3, SMALL)).select("band", "id")
     small = small.join(small.toDF("band", "with"), "band").filter("id < with").select(*_pair("id", "with"))
     pairs = materialize(_alike(stars.union(small).distinct(), single))
@@ -155,12 +160,7 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     roots = components(links)
 
     large = _rooted(shared.filter(F.col("n") > SMALL).select("band", "id"), roots, "id", "root")
-    counts = large.groupBy("band", "root").count()
-    largest = counts.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).filter("roots > 1")
-    rest = large.join(largest, "band").filter("root != main").select("band", F.col("id").alias("with"), F.col("root").alias("with_root"))
-    open_ = large.join(rest, "band").filter("root != with_root").select(*_pair("id", "with")).distinct()
-    links = links.union(_links(materialize(_alike(open_, single)), texts, similarity))
-    roots = components(links)
+    roots = components(links.union(_compare_blocks(large, texts, similarity)))
 
     classes = _rooted(copies, roots, "first", "class_id").select(F.col("id").alias("_id"), "class_id")
     return (docs.select(F.col(key)).join(classes, F.col(key) == F.col("_id"), "left")
@@ -172,6 +172,51 @@ def _rooted(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFr
     return rows.join(roots.toDF(column, "_root"), column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
 
 
+def _compare_blocks(large: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the roots that large buckets still hold apart.
+
+    Buckets that have a root in common are one group.  Its documents are cut
+    into blocks, and each task compares two blocks in full and returns only the
+    roots that it found linked.
+    """
+    mixed = materialize(large.join(large.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                                   .filter("least < most"), "band"))
+    groups = components(mixed.select(F.col("least").alias("a"), F.col("root").alias("b"))).toDF("root", "group")
+    members = materialize(mixed.select("id", "root").distinct().join(groups, "root"))
+    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (members.join(blocks, "group").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", "root", "group", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
+    kind = texts.schema["id"].dataType.simpleString()
+    return dealt.join(_unit_table(texts, members), "id").groupBy("group", "p", "q").applyInArrow(
+        lambda table: _linked_roots(table, similarity), f"a {kind}, b {kind}")
+
+
+def _linked_roots(table: pa.Table, similarity: float) -> pa.Table:
+    """The pairs of roots of which two documents in the table are alike."""
+    table = table.combine_chunks()
+    units, roots = table.column("units").combine_chunks(), table.column("root").combine_chunks()
+    sizes = list_sizes(units)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    names, place, often = np.unique(units.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column = np.where(often > 1, np.cumsum(often > 1) - 1, -1)[place]  # what only one document has is not shared
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        some = slice(*np.searchsorted(column, [first, first + 2048]))
+        has = np.zeros((len(sizes), 2048), np.float32)
+        has[owner[some], column[some] - first] = 1
+        shared += has @ has.T
+    alike = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
+    root = roots.dictionary_encode()
+    code = root.indices.to_numpy()
+    a, b = np.nonzero(np.triu(alike & (code[:, None] != code), 1))
+    pairs = np.unique(np.stack([np.minimum(code[a], code[b]), np.maximum(code[a], code[b])]), axis=1)
+    return pa.table([root.dictionary.take(pa.array(side)) for side in pairs], names=["a", "b"])
+
+
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return _rooted(_rooted(pairs, roots, "a", "ra"), roots, "b", "rb").filter("ra != rb").select("a", "b")
 
@@ -183,11 +228,16 @@ def _alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             .mapInArrow(_likely, f"a {kind}, b {kind}"))
 
 
+def _unit_table(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Units of weight of the texts whose id is asked for."""
+    asked = texts.join(ids.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    return asked.mapInArrow(_units, f"id {texts.schema['id'].dataType.simpleString()}, units array<int>")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shared weight is at least ``similarity`` of their joint weight, compared in full."""
     pairs = materialize(pairs.select("a", "b"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    units = texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_units, f"id {texts.schema['id'].dataType.simpleString()}, units array<int>")
+    units = _unit_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     shared = F.size(F.array_intersect("ua", "ub"))
     return materialize(pairs.join(units.toDF("a", "ua"), "a").join(units.toDF("b", "ub"), "b")
                        .filter(shared >= similarity * (F.size("ua") + F.size("ub") - shared)).select("a", "b"))
