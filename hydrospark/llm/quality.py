@@ -98,7 +98,10 @@ def passes(rules: Iterable[Rule] = RULES) -> Column:
 def judge(docs: DataFrame, rules: Iterable[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """:func:`measure` with ``base_failed`` (too short or mostly repetition) and ``kept`` (no rule is broken either)."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measure(docs, key, text).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+    # The row number, always true here, keeps a filter on ``kept`` above this step. Below it the filter
+    # would spell out all steps of the measures within each other, which takes time without end.
+    kept = ~F.col("base_failed") & passes(rules) & (F.monotonically_increasing_id() >= 0)
+    return measure(docs, key, text).withColumn("base_failed", failed).withColumn("kept", kept)
 
 
 def keep_good(docs: DataFrame, rules: Iterable[Rule] = RULES, text: str = "text") -> DataFrame:
