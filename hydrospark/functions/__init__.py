@@ -10,8 +10,6 @@ from hydrospark.functions.time import (
     gauge_stamp,
     hour_index,
     in_flood_season,
-    site_stamp,
-    weather_stamp,
 )
 from hydrospark.functions.curves import (
     curve_eval,
@@ -34,8 +32,6 @@ __all__ = [
     "is_plain_decimal",
     "level_at",
     "parse_number",
-    "site_stamp",
     "storage_at",
-    "weather_stamp",
     "with_curve_lookup",
 ]

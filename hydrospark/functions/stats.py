@@ -2,14 +2,13 @@
 
 Each group handed to these functions is one annual series (one value per
 year), so its size is bounded by the calendar, not by the data volume.  Spark
-has no error function or incomplete beta, hence these helpers.
+has no such distributions, hence these helpers.
 
 * Kendall tau-b with a two-sided p: the exact null distribution of the number
   of discordant pairs when neither side has ties and n <= 33, otherwise the
   normal approximation with the tie-corrected variance (no continuity
   correction).
-* Student's t survival function through the regularized incomplete beta
-  function (continued fraction), for Spearman's p.
+* Student's t distribution for whole degrees of freedom, for Spearman's p.
 """
 
 from __future__ import annotations
@@ -64,26 +63,22 @@ def kendall_tau_b(x, y) -> tuple[float | None, float | None]:
         return None, None
     tau = (con - dis) / denom
     if xtie == 0 and ytie == 0 and n <= EXACT_MAX_N:
-        c = int(min(dis, tot - dis))
-        if 4 * c == n * (n - 1):
-            p = 1.0
-        else:
-            p = 2.0 * permutations_with_at_most(n, c) / math.factorial(n)
-        return tau, min(1.0, max(0.0, p))
-    x0 = float((tx * (tx - 1)).sum())
-    y0 = float((ty * (ty - 1)).sum())
-    x1 = float((tx * (tx - 1) * (tx - 2)).sum())
-    y1 = float((ty * (ty - 1) * (ty - 2)).sum())
-    x2 = float((tx * (tx - 1) * (2 * tx + 5)).sum())
-    y2 = float((ty * (ty - 1) * (2 * ty + 5)).sum())
-    var = (n * (n - 1) * (2 * n + 5) - x2 - y2) / 18.0
-    if n > 2:
-        var += x1 * y1 / (9.0 * n * (n - 1) * (n - 2))
-    var += x0 * y0 / (2.0 * n * (n - 1))
-    if var <= 0:
-        return tau, None
-    z = (con - dis) / math.sqrt(var)
-    return tau, math.erfc(abs(z) / math.sqrt(2))
+        return tau, min(1.0, 2.0 * permutations_with_at_most(n, min(con, dis)) / math.factorial(n))
+    variance = _null_variance(n, tx, ty)
+    return tau, math.erfc(abs(con - dis) / math.sqrt(2 * variance)) if variance > 0 else None
+
+
+def _null_variance(n: int, tx: np.ndarray, ty: np.ndarray) -> float:
+    """Variance of concordant minus discordant pairs without association, given the sizes of the ties (Kendall 1970)."""
+    def untied(sizes) -> float:
+        return float((sizes * (sizes - 1) * (2 * sizes + 5)).sum())
+
+    def runs(sizes, length: int) -> float:
+        return float(np.prod([sizes - k for k in range(length)], axis=0).sum())
+
+    everything = np.array([float(n)])
+    both = sum(runs(tx, k) * runs(ty, k) / (divisor * runs(everything, k)) for k, divisor in ((2, 2), (3, 9)) if n >= k)
+    return (untied(everything) - untied(tx) - untied(ty)) / 18 + both
 
 
 def theil_sen(x, y) -> float | None:
@@ -102,50 +97,20 @@ def theil_sen(x, y) -> float | None:
     return float(np.median(slopes))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def student_t_two_sided(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+def student_t_two_sided(t: float, df: int) -> float:
+    """Two-sided p-value of Student's t with a whole number ``df`` of degrees of freedom.
+
+    The finite sums in powers of cos(atan(t / sqrt(df))), one for odd and one
+    for even ``df`` (Abramowitz and Stegun 26.7.3 and 26.7.4).
+    """
+    angle = math.atan(abs(t) / math.sqrt(df))
+    odd = df % 2
+    term, total = (math.cos(angle) if odd else 1.0), 0.0
+    for k in range(1 + odd, df, 2):
+        total += term
+        term *= math.cos(angle) ** 2 * k / (k + 1)
+    inside = math.sin(angle) * total
+    return max(0.0, 1.0 - (2 / math.pi * (angle + inside) if odd else inside))
 
 
 def spearman_p(rho: float, n: int) -> float | None:

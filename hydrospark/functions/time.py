@@ -20,6 +20,7 @@ EPOCH = "2006-01-01"
 
 SITE_STAMP = r"^([0-9]{2})-([0-9]{2}) ([0-9]{2})시$"
 GAUGE_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):00$"
+WEATHER_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):[0-5][0-9]$"
 YEAR4 = r"^([0-9]{4})"
 
 
@@ -45,24 +46,26 @@ def _digits(text: Column, matched: Column, pos: int, length: int) -> Column:
 
 
 def stamp_parts(df: DataFrame, style: str, stamp_col: str = "obsrdt", year_col: str = "q_from") -> DataFrame:
-    """Adds ``_y, _m, _d, _h`` (NULL when the stamp text does not match its pattern).
+    """Adds ``_y, _m, _d, _h, _minute`` (NULL when the stamp text does not match its pattern).
 
     ``style`` is ``site`` (``MM-dd HH시`` plus the year of ``year_col``),
-    ``gauge`` (``yyyy-MM-dd HH:mm``, hours 00-24) or ``weather`` (hours 00-23).
+    ``gauge`` (``yyyy-MM-dd HH:mm``, hours 00-24) or ``weather`` (hours 00-23,
+    any minute).
     The parts are plain columns, so later expressions share them instead of
     re-parsing the text inside each conditional branch.
     """
-    text = F.trim(F.col(stamp_col))
+    text, minute = F.trim(F.col(stamp_col)), F.lit(0)
     if style == "site":
         ok = text.rlike(SITE_STAMP)
         q = F.col(year_col)
         year = F.when(q.rlike(YEAR4), F.substring(q, 1, 4).cast("int"))
         parts = [F.when(ok, year), _digits(text, ok, 1, 2), _digits(text, ok, 4, 2), _digits(text, ok, 7, 2)]
     else:
-        ok = text.rlike(GAUGE_STAMP)
+        ok = text.rlike(WEATHER_STAMP if style == "weather" else GAUGE_STAMP)
+        minute = _digits(text, ok, 15, 2)
         parts = [_digits(text, ok, 1, 4), _digits(text, ok, 6, 2), _digits(text, ok, 9, 2),
                  _digits(text, ok, 12, 2)]
-    return df.select("*", *[c.alias(n) for c, n in zip(parts, ["_y", "_m", "_d", "_h"])])
+    return df.select("*", *[c.alias(n) for c, n in zip([*parts, minute], ["_y", "_m", "_d", "_h", "_minute"])])
 
 
 def with_hour_stamp(df: DataFrame, style: str, stamp_col: str = "obsrdt", year_col: str = "q_from") -> DataFrame:
@@ -72,19 +75,11 @@ def with_hour_stamp(df: DataFrame, style: str, stamp_col: str = "obsrdt", year_c
     mid = F.try_make_timestamp_ntz(F.col("_y"), F.col("_m"), F.col("_d"), F.lit(0), F.lit(0), F.lit(0))
     staged = parts.withColumn("_mid", mid)
     kept = staged.where(F.col("_mid").isNotNull() & F.col("_h").between(0, max_hour))
-    out = (kept.withColumn("ts", F.timestamp_add("HOUR", F.col("_h"), F.col("_mid")))
+    out = (kept.withColumn("ts", F.timestamp_add("MINUTE", F.col("_h") * 60 + F.col("_minute"), F.col("_mid")))
            .withColumn("hidx", (F.datediff(F.to_date("_mid"), F.lit(EPOCH).cast("date")) * 24 + F.col("_h"))
                        .cast("int"))
            .withColumn("fix_hour24", F.col("_h") == 24))
-    return out.withColumn("year", F.year("ts")).drop("_y", "_m", "_d", "_h", "_mid")
-
-
-def site_stamp(obsrdt: Column | str, q_from: Column | str) -> Column:
-    """Site stamp ``MM-dd HH시`` whose year comes from the request start ``q_from``."""
-    text = F.trim(_col(obsrdt))
-    matched = text.rlike(SITE_STAMP)
-    year = F.when(_col(q_from).rlike(YEAR4), F.substring(_col(q_from), 1, 4).cast("int"))
-    return _stamp(year, _digits(text, matched, 1, 2), _digits(text, matched, 4, 2), _digits(text, matched, 7, 2), 24)
+    return out.withColumn("year", F.year("ts")).drop("_y", "_m", "_d", "_h", "_minute", "_mid")
 
 
 def gauge_stamp(obsrdt: Column | str) -> Column:
@@ -95,14 +90,6 @@ def gauge_stamp(obsrdt: Column | str) -> Column:
                   _digits(text, matched, 12, 2), 24)
 
 
-def weather_stamp(tm: Column | str) -> Column:
-    """Weather stamp ``yyyy-MM-dd HH:mm`` with hours 00-23."""
-    text = F.trim(_col(tm))
-    matched = text.rlike(GAUGE_STAMP)
-    return _stamp(_digits(text, matched, 1, 4), _digits(text, matched, 6, 2), _digits(text, matched, 9, 2),
-                  _digits(text, matched, 12, 2), 23)
-
-
 def hour_index(ts: Column | str) -> Column:
     """Whole hours from 2006-01-01 00:00 to an hour-aligned ``ts``."""
     t = _col(ts)

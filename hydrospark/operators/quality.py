@@ -218,18 +218,15 @@ def series_slice(grid: DataFrame, site: str = "2900010", start: str | None = Non
                  end: str | None = None) -> DataFrame:
     """One site's grid rows with start <= ts < end, in time order.
 
-    Without bounds the slice is the calendar year of the site's last reading.
+    A bound that is not given is that of the calendar year of the site's last reading.
     The site predicate is applied before cleaning, so it reaches the scan.
     """
     one = grid.where(F.col("damcode") == site)
-    if start is None or end is None:
-        last_year = F.year(F.max(F.when(~F.col("is_gap"), F.col("ts"))).over(Window.partitionBy("damcode")))
-        lo = F.make_timestamp_ntz(last_year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        hi = F.make_timestamp_ntz(last_year + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        one = one.withColumn("_lo", lo).withColumn("_hi", hi)
-    else:
-        one = one.withColumn("_lo", F.lit(start).cast("timestamp_ntz")).withColumn(
-            "_hi", F.lit(end).cast("timestamp_ntz"))
+    last_year = F.year(F.max(F.when(~F.col("is_gap"), F.col("ts"))).over(Window.partitionBy("damcode")))
+    bounds = {name: F.lit(given).cast("timestamp_ntz") if given is not None
+              else F.make_timestamp_ntz(last_year + after, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+              for name, given, after in (("_lo", start, 0), ("_hi", end, 1))}
+    one = one.withColumns(bounds)
     out = one.where((F.col("ts") >= F.col("_lo")) & (F.col("ts") < F.col("_hi")))
     return out.select("damcode", "ts", "inflow", "outflow", "storage", "level_m", "rain_mm", "is_gap").orderBy("ts")
 

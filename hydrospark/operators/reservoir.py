@@ -93,15 +93,15 @@ def site_thresholds(sites: DataFrame, hourly: DataFrame, daily: DataFrame, curve
 
 
 def guide_level(ts: Column, limit: Column, normal: Column, plan: Column, low: Column) -> Column:
-    """struct(level, name) of the guide level in force at ``ts``."""
+    """struct(level, name) of the guide level in force at ``ts``.
 
-    def usable(v: Column) -> Column:
-        return v.isNotNull() & (v > low) & (v <= plan)
-
-    season = in_flood_season(ts)
-    return (F.when(season & usable(limit), F.struct(limit.alias("level"), F.lit("limit").alias("name")))
-            .when(usable(normal), F.struct(normal.alias("level"), F.lit("normal").alias("name")))
-            .otherwise(F.struct(plan.alias("level"), F.lit("plan").alias("name"))))
+    The first candidate above the low level and not above the design level
+    counts; the flood-season limit is a candidate only in that season.
+    """
+    candidates = F.array(F.struct(F.when(in_flood_season(ts), limit).alias("level"), F.lit("limit").alias("name")),
+                         F.struct(normal.alias("level"), F.lit("normal").alias("name")))
+    fitting = F.filter(candidates, lambda one: (one["level"] > low) & (one["level"] <= plan))
+    return F.coalesce(F.get(fitting, F.lit(0)), F.struct(plan.alias("level"), F.lit("plan").alias("name")))
 
 
 def seasonal_threshold(ts: Column, limit: Column, normal: Column, plan: Column) -> Column:
@@ -215,7 +215,7 @@ def _assess_site(g, cs, cl):
 
     lv = levels.tolist()
     return {
-        "off": np.where(valid, off, np.nan),
+        "off": off,  # known without an inflow path
         "levels": [lv[i] if valid[i] else None for i in range(n)],
         "max_level": np.where(valid, levels.max(axis=1), np.nan),
         "to_plan": nullable_int(to_plan, valid & (to_plan >= 0)),
@@ -232,65 +232,42 @@ def _assess_site(g, cs, cl):
     }
 
 
-# Largest number of sites whose curves are shipped to the assessment tasks.
-MAX_SHIPPED_CURVES = 100_000
-
-
 def assess(state: DataFrame, curves: DataFrame) -> DataFrame:
     """Per site-hour projection, risk status and release advice.
 
     ``state`` holds damcode, ts, L0, S0, O0, I0, path (12 inflows), a
     ``valid`` flag (all of them present) and the site's plan, limit_level,
     normal, low and omax; ``curves`` holds (damcode, cs, cl), the curve's
-    storages and levels.
+    storages and levels.  A site without a curve has no result.
 
     Per row the work is 12 water-balance steps, each through a curve of at
     most 41 points.  Spark's array lambdas run interpreted, so this numeric
-    kernel runs as vectorised numpy inside ``mapInPandas`` (rows x steps at
-    once, per site within each Arrow batch); Spark still partitions the rows,
-    builds the state with windows and joins, and ranks the results.  The
-    curves (one short row per site, at most ``MAX_SHIPPED_CURVES`` of them,
-    checked) travel to the tasks once as a broadcast variable instead of on
-    every row.  The guide level is a native expression computed before the
-    kernel.
+    kernel runs as vectorised numpy.  Rows and curve of a site meet in one
+    cogroup, so any number of sites is spread over the tasks; a site's rows
+    are bounded by the hours of its history.  The guide level is a native
+    expression computed before the kernel.
     """
     import pandas as pd
 
-    spark = state.sparkSession
-    ship_package(spark)
-    sites = curves.select("damcode", "cs", "cl").dropDuplicates(["damcode"])
-    n_sites = sites.count()
-    if n_sites > MAX_SHIPPED_CURVES:
-        raise ValueError(f"{n_sites} site curves exceed the shipping limit {MAX_SHIPPED_CURVES}")
-    curves = spark.sparkContext.broadcast({r["damcode"]: (list(r["cs"]), list(r["cl"])) for r in sites.collect()})
+    ship_package(state.sparkSession)
     g = guide_level(F.col("ts"), F.col("limit_level"), F.col("normal"), F.col("plan"), F.col("low"))
     df = state.withColumn("_g", g).withColumn("guide_level", F.col("_g.level")) \
         .withColumn("guide_name", F.col("_g.name")).drop("_g")
-    in_cols = df.columns
-    extra = [f.strip().split(" ")[0] for f in ASSESS_SCHEMA.split(", ")]
-    schema = df.select(*in_cols).schema
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", " + ASSESS_SCHEMA
-
-    def kernel(batches):
-        table = curves.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = []
-            for code, grp in pdf.groupby("damcode", sort=False):
-                cs, cl = table[code]
-                res = _assess_site(grp, cs, cl)
-                part = grp.reset_index(drop=True)
-                for c in extra:
-                    part[c] = res[c]
-                parts.append(part)
-            yield pd.concat(parts)
-
-    return df.mapInPandas(kernel, out_schema)
+    columns = [field.split(" ")[0] for field in ASSESS_SCHEMA.split(", ")]
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + ", " + ASSESS_SCHEMA
+
+    def site(rows, curve):
+        if rows.empty or curve.empty:
+            return pd.DataFrame()
+        result = _assess_site(rows, curve["cs"].iloc[0], curve["cl"].iloc[0])
+        return rows.reset_index(drop=True).assign(**{name: result[name] for name in columns})
+
+    sites = curves.select("damcode", "cs", "cl").dropDuplicates(["damcode"])
+    return df.groupBy("damcode").cogroup(sites.groupBy("damcode")).applyInPandas(site, out_schema)
 
 
 def fill_fraction(level: Column, low: Column, plan: Column) -> Column:
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), (level - low) / (plan - low)))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(level - low, plan - low)))
 
 
 def _urgency(status: Column) -> Column:

@@ -31,11 +31,13 @@ def annual_stats(daily: DataFrame, min_days: int = 330, heavy_mm: float = 50.0)
 
 
 def flood_index(annual: DataFrame, first_year_max: int = 2008, min_years: int = 17) -> DataFrame:
-    """Per year: median annual peak relative to each long-record site's median peak."""
-    valid = annual.where(F.col("max_inflow").isNotNull())
+    """Per year: median annual peak relative to each long-record site's median peak.
+
+    A long-record site's year without inflow has no peak but counts for rain.
+    """
     by_site = Window.partitionBy("damcode")
-    valid = (valid.withColumn("_first", F.min("year").over(by_site))
-             .withColumn("_years", F.count("*").over(by_site))
+    valid = (annual.withColumn("_first", F.min(F.when(F.col("max_inflow").isNotNull(), F.col("year"))).over(by_site))
+             .withColumn("_years", F.count("max_inflow").over(by_site))
              .withColumn("_med", F.percentile("max_inflow", F.lit(0.5)).over(by_site)))
     sites = valid.where((F.col("_first") <= first_year_max) & (F.col("_years") >= min_years))
     indexed = sites.withColumn("index", F.when(F.col("_med") != 0, F.col("max_inflow") / F.col("_med")))

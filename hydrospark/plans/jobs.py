@@ -29,7 +29,7 @@ from hydrospark.sources.raw import FEEDS, RawTables
 def _save(df: DataFrame, path: str, by: str | None = "year") -> DataFrame:
     """Overwrite ``path`` with ``df`` (partitioned by ``by`` when given) and read it back."""
     spark = df.sparkSession
-    writer = df.repartition(by).write.mode("overwrite").partitionBy(by) if by else df.write.mode("overwrite")
+    writer = df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by) if by else df.write.mode("overwrite")
     writer.parquet(path)
     return spark.read.parquet(path)
 

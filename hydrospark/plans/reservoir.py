@@ -99,8 +99,7 @@ def inflow_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def project_levels(spark: SparkSession, root: str) -> DataFrame:
     """Projected levels for the next twelve hours holding the current release."""
-    return assessed(spark, root).select("damcode", "ts", F.when(F.col("levels").isNotNull(), F.col("off"))
-                                        .alias("off"), "levels", "max_level")
+    return assessed(spark, root).select("damcode", "ts", "off", "levels", "max_level")
 
 
 def classify_risk(spark: SparkSession, root: str) -> DataFrame:

@@ -25,11 +25,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year",)) -> None:
     """Idempotent Snappy Parquet overwrite of the partitions present in ``df``.
 
-    Rows are clustered by the partition columns before writing, so each
-    partition is written by few tasks into few files; very large partitions
-    are split by the per-file row cap.
+    Rows are clustered by the partition columns before writing, so a small
+    partition is one file; a large one is dealt to as many tasks as its size
+    asks for.
     """
-    (df.repartition(*by).write.mode("overwrite")
+    (df.hint("rebalance", *map(F.col, by)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -90,7 +90,7 @@ def compare_layouts(spark: SparkSession, df: DataFrame, folder: str, by: str = "
     csv_path, flat_path, part_path = f"{folder}/csv", f"{folder}/parquet", f"{folder}/parquet_by_{by}"
     df.write.mode("overwrite").option("header", True).csv(csv_path)
     df.write.mode("overwrite").parquet(flat_path)
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(part_path)
+    df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by).parquet(part_path)
     copies = {
         "csv": spark.read.schema(schema).option("header", True).csv(csv_path),
         "parquet": spark.read.schema(schema).parquet(flat_path),
