@@ -15,14 +15,16 @@ def components(edges: DataFrame) -> DataFrame:
     many edges is reduced before the shuffle.
     """
     edges = materialize(edges.select("a", "b").filter("a != b").distinct())
-    roots = None
+    steps = []
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")))
         from_, to = step.toDF("a", "ra"), step.toDF("b", "rb")
         edges = materialize(edges.join(from_, "a").join(to, "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")).filter("a != b").distinct())
-        if roots is None:
-            roots = step
-        else:
-            roots = materialize(roots.join(step.toDF("root", "next"), "root", "left").select("id", F.coalesce("next", "root").alias("root")))
-    return roots if roots is not None else edges.toDF("id", "root")
+        steps.append(step)
+    if not steps:
+        return edges.toDF("id", "root")
+    roots = steps[0]
+    for step in steps[1:]:
+        roots = roots.join(step.toDF("root", "next"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
+    return materialize(roots)
