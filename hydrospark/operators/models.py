@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions import boosting
-from hydrospark.operators.features import BASE_FEATURES, UPSTREAM_FEATURES
+from hydrospark.operators.features import BASE_FEATURES
 from hydrospark.session import ship_package
 
 SPLIT_HORIZONS = (3, 6, 12)
@@ -245,10 +245,4 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
     models = models.withColumnRenamed("tag", "model_fold")
     preds = score(long.withColumn("horizon", F.col("horizon").cast("int")), models, features,
                   ["damcode", "horizon", "model_fold"], clip=True)
-    fold_col = long.select("damcode", "ts", F.col("horizon").cast("int").alias("horizon"), "model_fold")
-    out = fold_col.join(preds, ["damcode", "ts", "horizon"], "left")
-    return models, out.select("damcode", "ts", "horizon", "model_fold", "pred")
-
-
-def all_features() -> list[str]:
-    return BASE_FEATURES + UPSTREAM_FEATURES
+    return models, preds.select("damcode", "ts", "horizon", other_fold(year).alias("model_fold"), "pred")

@@ -174,21 +174,16 @@ def replay_state(replay: DataFrame, thresholds: DataFrame) -> DataFrame:
         "plan", "limit_level", "normal", "low", "omax", "kind")
 
 
-def _peak_kernel(batches):
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        eng, fc = np.full(len(pdf), np.nan), np.full(len(pdf), np.nan)
-        for pos, (i, row) in enumerate(pdf.iterrows()):
-            cs, cl = np.asarray(row["cs"], dtype=float), np.asarray(row["cl"], dtype=float)
-            o = np.asarray(row["_o"], dtype=float)
-            for arr, inflow in ((eng, row["_i"]), (fc, row["path"])):
-                if inflow is None:
-                    continue
-                storage = row["S0"] + np.cumsum((np.asarray(inflow, dtype=float) - o) * R.C)
-                arr[pos] = (R._interp_np(cs, cl, storage) + row["off"]).max()
-        yield pd.DataFrame({"scenario": pdf["scenario"], "damcode": pdf["damcode"], "step": pdf["step"],
-                            "eng_peak": eng, "fc_peak": fc})
+def _site_peaks(site: pd.DataFrame) -> pd.DataFrame:
+    """Highest level of one site's issue hours under the actual outflow, with actual and with forecast inflow."""
+    cs, cl = (np.asarray(site[name].iloc[0], dtype=float) for name in ("cs", "cl"))
+    outflow = np.stack(site["_o"]).astype(float)
+    peaks = site[["scenario", "damcode", "step"]].copy()
+    for name, inflow in (("eng_peak", "_i"), ("fc_peak", "path")):
+        gained = np.cumsum((np.stack(site[inflow]).astype(float) - outflow) * R.C, axis=1)
+        levels = R._interp_np(cs, cl, site["S0"].to_numpy()[:, None] + gained)
+        peaks[name] = (levels + site["off"].to_numpy()[:, None]).max(axis=1)
+    return peaks
 
 
 def backtest_rows(state: DataFrame, outcomes: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -228,8 +223,8 @@ def level_error_attribution(rows: DataFrame) -> DataFrame:
     ship_package(rows.sparkSession)
     cand = rows.where(scored & full).select("scenario", "damcode", "step", "S0", "off", "cs", "cl", "_o", "_i",
                                             "path", "actual_max", "I0")
-    peaks = cand.mapInPandas(_peak_kernel, "scenario string, damcode string, step int, eng_peak double, "
-                                           "fc_peak double")
+    peaks = cand.groupBy("damcode").applyInPandas(
+        _site_peaks, "scenario string, damcode string, step int, eng_peak double, fc_peak double")
     j = cand.select("scenario", "damcode", "step", "actual_max", "I0", "_i").join(
         peaks, ["scenario", "damcode", "step"])
     big = (F.array_max("_i") >= 2 * F.greatest(F.coalesce("I0", F.lit(0.0)), F.lit(1.0))) & \

@@ -9,6 +9,7 @@ from hydrospark.operators import clean as C
 from hydrospark.operators import features as Fe
 from hydrospark.operators import models as M
 from hydrospark.session import materialize
+from hydrospark.sources import layouts as L
 from hydrospark.sources.raw import RawTables
 
 MART_COLUMNS = (["damcode", "ts"] + Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES + ["y3", "y6", "y9", "y12"])
@@ -47,11 +48,13 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     return M.temporal_split(feature_mart_frame(spark, root, upstream=False))
 
 
-def _predictions(spark: SparkSession, root: str, features: list[str] | None = None, upstream: bool = False,
-                 tag: str = "base"):
-    mart = _mart(spark, root, upstream)
-    split = materialize(M.temporal_split(mart))
-    feats = features or Fe.BASE_FEATURES
+def _predictions(spark: SparkSession, root: str):
+    mart = _mart(spark, root)
+    return _fit_and_score(mart, materialize(M.temporal_split(mart)), Fe.BASE_FEATURES)
+
+
+def _fit_and_score(mart: DataFrame, split: DataFrame, feats: list[str], tag: str = "base"):
+    """(models, held-out predictions, training targets) for one feature set."""
     rows = M.labelled_rows(mart, split, feats)
     models = materialize(M.fit_models(rows.where(F.col("split") == "train"), feats, tag=tag))
     preds = M.score(rows.where(F.col("split") != "train"), models, feats, ["damcode", "horizon"])
@@ -82,11 +85,19 @@ def skill_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.skill_summary(forecast_skill(spark, root))
 
 
-def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Skill with base features against base plus upstream features on the same split."""
-    _, p_base, ty = _predictions(spark, root, Fe.BASE_FEATURES, upstream=True, tag="base")
-    _, p_up, _ = _predictions(spark, root, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, upstream=True, tag="upstream")
-    return M.feature_ablation(M.forecast_skill(p_base, ty), M.forecast_skill(p_up, ty))
+def feature_ablation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Skill with base features against base plus upstream features on the same split.
+
+    The median gain at high flow, 6 hours ahead, is written to ``out`` (by
+    default a fresh folder under the warehouse location) as ``median_gain``.
+    """
+    mart = _mart(spark, root, upstream=True)
+    split = materialize(M.temporal_split(mart))
+    _, p_base, ty = _fit_and_score(mart, split, Fe.BASE_FEATURES)
+    _, p_up, _ = _fit_and_score(mart, split, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, tag="upstream")
+    ablation = materialize(M.feature_ablation(M.forecast_skill(p_base, ty), M.forecast_skill(p_up, ty)))
+    M.median_gain(ablation).write.mode("overwrite").parquet(f"{out or L.run_folder(spark, 'ablation')}/median_gain")
+    return ablation
 
 
 def residual_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -95,10 +106,18 @@ def residual_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return M.residual_anomalies(M.flag_residuals(preds))
 
 
-def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of consecutive flagged forecast hours with their worst residual."""
+def anomaly_episodes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Runs of consecutive flagged forecast hours with their worst residual.
+
+    The trace around each site's worst episode is written to ``out`` (by
+    default a fresh folder under the warehouse location) as ``worst_episode_trace``.
+    """
     _, preds, _ = _predictions(spark, root)
-    return M.anomaly_episodes(M.flag_residuals(preds)).drop("worst_ts")
+    flags = M.flag_residuals(preds)
+    episodes = materialize(M.anomaly_episodes(flags))
+    trace = M.worst_episode_trace(flags, episodes, preds)
+    trace.write.mode("overwrite").parquet(f"{out or L.run_folder(spark, 'anomalies')}/worst_episode_trace")
+    return episodes.drop("worst_ts")
 
 
 def worst_episode_trace(spark: SparkSession, root: str) -> DataFrame:
