@@ -28,3 +28,15 @@ def components(edges: DataFrame) -> DataFrame:
     for step in steps[1:]:
         roots = roots.join(step.toDF("root", "next"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
     return materialize(roots)
+
+
+def extend(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """The result of :func:`components` once ``edges`` are added to its graph; only edges between components are followed."""
+    more = components(rooted(rooted(edges, roots, "a", "ra"), roots, "b", "rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")))
+    moved = roots.join(more.toDF("root", "next"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
+    return materialize(moved.union(more.join(roots, "id", "left_anti")))
+
+
+def rooted(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds the root of ``column`` as ``name``; an id without edges is its own."""
+    return rows.join(roots.toDF(column, "_root"), column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from hydrospark.llm.components import components
+from hydrospark.llm.components import components, extend, rooted
 from hydrospark.llm.words import as_long, list_sizes, mix, run_hashes, split_words, text_slices, word_hashes
 from hydrospark.session import materialize, ship_package
 
@@ -154,24 +154,17 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     small = small.join(small.toDF("band", "with"), "band").filter("id < with").select(*_pair("id", "with"))
     pairs = materialize(_alike(stars.union(small).distinct(), single))
     # One partner each settles most documents; other pairs are compared only if that left them apart.
-    links = _links(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, similarity)
-    roots = components(links)
-    links = links.union(_links(_apart(pairs, roots), texts, similarity))
-    roots = components(links)
+    roots = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, similarity))
+    roots = extend(roots, _links(_apart(pairs, roots), texts, similarity))
 
-    large = _rooted(shared.filter(F.col("n") > SMALL).select("band", "id"), roots, "id", "root")
-    roots = components(links.union(_compare_blocks(large, texts, similarity)))
+    large = rooted(shared.filter(F.col("n") > SMALL).select("band", "id"), roots, "id", "root")
+    roots = extend(roots, _compare_blocks(large, texts, similarity))
 
-    classes = _rooted(copies, roots, "first", "class_id").select(F.col("id").alias("_id"), "class_id")
+    classes = rooted(copies, roots, "first", "class_id").select(F.col("id").alias("_id"), "class_id")
     return (docs.select(F.col(key)).join(classes, F.col(key) == F.col("_id"), "left")
             .select(key, F.coalesce("class_id", key).alias("class_id")))
 
 
-def _rooted(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
-    """Adds the root of ``column`` as ``name``; an id without links is its own."""
-    return rows.join(roots.toDF(column, "_root"), column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
-
-
 def _compare_blocks(large: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links between the roots that large buckets still hold apart.
 
@@ -218,7 +211,7 @@ def _linked_roots(table: pa.Table, similarity: float) -> pa.Table:
 
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    return _rooted(_rooted(pairs, roots, "a", "ra"), roots, "b", "rb").filter("ra != rb").select("a", "b")
+    return rooted(rooted(pairs, roots, "a", "ra"), roots, "b", "rb").filter("ra != rb").select("a", "b")
 
 
 def _alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from hydrospark.llm import decontaminate, line_dedup, near_dedup, passages, suffixes
+from hydrospark.llm import components, decontaminate, line_dedup, near_dedup, passages, suffixes
 
 CHANCE = random.Random(11)
 
@@ -131,3 +131,11 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert {row.doc_id: row.decoded for row in corpus_pipeline.run(spark, scratch_dir).collect()} == dict(enumerate([*clean, copied]))
+
+
+def test_components_grow_with_more_edges(spark):
+    edge = "a long, b long"
+    first = components.components(spark.createDataFrame([(1, 2), (2, 3), (7, 8), (20, 21)], edge))
+    grown = components.extend(first, spark.createDataFrame([(3, 8), (5, 21), (30, 31), (1, 3)], edge))
+    assert dict(grown.collect()) == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 20: 5, 21: 5, 5: 5, 30: 30, 31: 30}
+    assert dict(components.extend(first, spark.createDataFrame([], edge)).collect()) == dict(first.collect())
