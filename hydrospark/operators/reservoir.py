@@ -133,11 +133,6 @@ def inflow_path(i0: Column, p: list[Column]) -> Column:
     return F.when(ok, F.array(*steps))
 
 
-def prefix_sums(arr: Column) -> Column:
-    """Running sums of a short array."""
-    return F.transform(arr, lambda x, i: F.aggregate(F.slice(arr, 1, i + 1), F.lit(0.0), lambda a, b: a + b))
-
-
 def with_curve_arrays(df: DataFrame) -> DataFrame:
     """Adds the curve's storages ``cs`` and levels ``cl`` as plain arrays."""
     return df.withColumn("cs", F.col("curve")["storage"]).withColumn("cl", F.col("curve")["level"])
