@@ -155,10 +155,11 @@ def feature_ablation(skill_base: DataFrame, skill_up: DataFrame) -> DataFrame:
 
 
 def median_gain(ablation: DataFrame, horizon: int = 6) -> DataFrame:
-    """Median high-flow skill gain from upstream features at one horizon."""
+    """One row: median skill gain from upstream features at one horizon, at high flow and overall, with site counts."""
+    gain = F.col("skill_up") - F.col("skill_base")
     return ablation.where(F.col("horizon") == horizon).agg(
-        F.lit(horizon).alias("horizon"), F.count("*").alias("sites"),
-        F.percentile("gain_high", F.lit(0.5)).alias("median_gain_high"))
+        F.count("gain_high").alias("sites_high"), F.percentile("gain_high", F.lit(0.5)).alias("median_gain_high"),
+        F.count(gain).alias("sites"), F.percentile(gain, F.lit(0.5)).alias("median_gain"))
 
 
 def flag_residuals(preds: DataFrame, horizon: int = 6, q: float = 0.995) -> DataFrame:
@@ -246,3 +247,19 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
     preds = score(long.withColumn("horizon", F.col("horizon").cast("int")), models, features,
                   ["damcode", "horizon", "model_fold"], clip=True)
     return models, preds.select("damcode", "ts", "horizon", other_fold(year).alias("model_fold"), "pred")
+
+
+def surge_underforecast(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
+    """How far forecasts fall short of inflow that more than doubles, per site and horizon and over all sites.
+
+    ``forecasts`` are those of :func:`crossfit_forecasts`; ``targets`` hold
+    ``s3`` and the inflow ``y3`` to ``y12``.  The rows over all sites have no
+    ``damcode``.
+    """
+    later = F.element_at(F.create_map(*[x for h in CROSSFIT_HORIZONS for x in (F.lit(h), F.col(f"y{h}"))]), F.col("horizon"))
+    surge = F.col("pred").isNotNull() & (F.col("y") > 2 * F.col("s3"))
+    hours = forecasts.join(targets, ["damcode", "ts"]).withColumn("y", later)
+    return hours.groupingSets([["damcode", "horizon"], ["horizon"]], "damcode", "horizon").agg(
+        F.count_if(surge).alias("surge_hours"),
+        F.percentile(F.when(surge, F.try_divide("pred", "y")), F.lit(0.5)).alias("median_ratio"),
+        F.avg(F.when(surge, (F.col("pred") < F.col("y")).cast("int"))).alias("under"))

@@ -32,10 +32,12 @@ def build_mart(grid: DataFrame, gauges: DataFrame, stations_rain: DataFrame, sta
     return mart
 
 
-def feature_mart_frame(spark: SparkSession, root: str, upstream: bool = True) -> DataFrame:
+def feature_mart_frame(spark: SparkSession, root: str, upstream: bool = True, long: bool = False) -> DataFrame:
+    """The mart of all sites, or of those with ``long`` records, which cover every year."""
     t = RawTables(spark, root)
-    grid = C.clean_site_hourly(t.dam_hourly)
-    gauges = C.clean_gauges(t.rain_hourly, t.level_hourly, t.stations_rain, t.stations_level)
+    site, rain, river = (t[f"long_{feed}" if long else feed] for feed in ("dam_hourly", "rain_hourly", "level_hourly"))
+    grid = C.clean_site_hourly(site)
+    gauges = C.clean_gauges(rain, river, t.stations_rain, t.stations_level)
     return build_mart(grid, gauges, t.stations_rain, t.stations_level, upstream)
 
 
@@ -85,6 +87,25 @@ def skill_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.skill_summary(forecast_skill(spark, root))
 
 
+def _ablation(mart: DataFrame, split: DataFrame) -> DataFrame:
+    _, p_base, ty = _fit_and_score(mart, split, Fe.BASE_FEATURES)
+    _, p_up, _ = _fit_and_score(mart, split, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, tag="upstream")
+    return M.feature_ablation(M.forecast_skill(p_base, ty), M.forecast_skill(p_up, ty))
+
+
+def median_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Median gain in 6-hour skill from upstream gauges, over the sites with long records."""
+    mart = materialize(feature_mart_frame(spark, root, long=True))
+    split = materialize(M.temporal_split(mart, horizons=(6,)))
+    return M.median_gain(_ablation(mart, split))
+
+
+def surge_underforecast(spark: SparkSession, root: str) -> DataFrame:
+    """How far cross-fitted forecasts fall short of surging inflow, over the sites with long records."""
+    mart = materialize(feature_mart_frame(spark, root, upstream=False, long=True))
+    return M.surge_underforecast(M.crossfit_forecasts(mart)[1], mart.select("damcode", "ts", "s3", *(f"y{h}" for h in M.CROSSFIT_HORIZONS)))
+
+
 def feature_ablation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Skill with base features against base plus upstream features on the same split.
 
@@ -92,10 +113,7 @@ def feature_ablation(spark: SparkSession, root: str, out: str | None = None) ->
     default a fresh folder under the warehouse location) as ``median_gain``.
     """
     mart = _mart(spark, root, upstream=True)
-    split = materialize(M.temporal_split(mart))
-    _, p_base, ty = _fit_and_score(mart, split, Fe.BASE_FEATURES)
-    _, p_up, _ = _fit_and_score(mart, split, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, tag="upstream")
-    ablation = materialize(M.feature_ablation(M.forecast_skill(p_base, ty), M.forecast_skill(p_up, ty)))
+    ablation = materialize(_ablation(mart, materialize(M.temporal_split(mart))))
     M.median_gain(ablation).write.mode("overwrite").parquet(f"{out or L.run_folder(spark, 'ablation')}/median_gain")
     return ablation
 

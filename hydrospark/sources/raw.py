@@ -81,6 +81,8 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def schema_of(name: str) -> T.StructType:
+    """Schema of a table; full records of a few sites, named ``long_`` and the feed, have that of the feed."""
+    name = name.removeprefix("long_")
     if name in RAW_COLUMNS:
         return text_schema(RAW_COLUMNS[name])
     return TYPED_SCHEMAS[name]

@@ -83,5 +83,18 @@ def test_trace_around_the_worst_episode_and_median_gain(spark):
     trace = models.worst_episode_trace(table, models.anomaly_episodes(table), table).orderBy("target_ts").collect()
     assert [trace[0].target_ts, trace[-1].target_ts] == [hours[10], hours[82]] and len(trace) == 73
     assert (trace[36].actual, trace[36].predicted) == (50.0, 1.0)
-    gains = spark.createDataFrame([(6, 0.1), (6, 0.3), (6, None), (3, 9.0)], "horizon int, gain_high double")
-    assert tuple(models.median_gain(gains).first()) == (6, 3, pytest.approx(0.2))
+    gains = spark.createDataFrame([(6, 0.1, 0.5, 0.6), (6, 0.3, 0.5, 0.9), (6, None, 0.5, 0.8), (3, 9.0, 0.0, 9.0)],
+                                  "horizon int, gain_high double, skill_base double, skill_up double")
+    assert tuple(models.median_gain(gains).first()) == (2, pytest.approx(0.2), 3, pytest.approx(0.3))
+
+
+def test_forecasts_of_surging_inflow_fall_short(spark):
+    hours = [dt.datetime(2024, 1, 1, at) for at in range(4)]
+    # Inflow now is 10: 40 and 30 later are surges, 20 is not, and the last hour has no forecast.
+    later = [40.0, 30.0, 20.0, 90.0]
+    targets = spark.createDataFrame([(site, ts, 10.0, y, y, y, y) for site in ("a", "calm") for ts, y in zip(hours, later if site == "a" else [10.0] * 4)],
+                                    "damcode string, ts timestamp_ntz, s3 double, y3 double, y6 double, y9 double, y12 double")
+    forecasts = spark.createDataFrame([(site, ts, 6, pred) for site in ("a", "calm") for ts, pred in zip(hours, [10.0, 45.0, 1.0, None])],
+                                      "damcode string, ts timestamp_ntz, horizon int, pred double")
+    found = {row.damcode: tuple(row)[1:] for row in models.surge_underforecast(forecasts, targets).collect()}
+    assert found == {"a": (6, 2, 0.875, 0.5), "calm": (6, 0, None, None), None: (6, 2, 0.875, 0.5)}
