@@ -68,6 +68,32 @@ def test_shared_passages_are_equal_and_found(docs, texts):
     assert {row.doc_id for row in rows} == {key for key, words in covered.items() if any(words)}
 
 
+@pytest.mark.parametrize("partitions", ["1", "40"])
+def test_every_shared_window_is_in_a_passage(spark, partitions):
+    """Also where one document repeats a passage more often than others have it, or neighbours follow other words."""
+    passage, long = prose(60), prose(120)
+    texts = {0: sum((prose(9) + passage for _ in range(12)), []), 1: prose(30) + passage + prose(5), 2: sum((passage + prose(3) for _ in range(7)), []), 3: prose(200)}
+    texts |= {key: prose(4) + long[CHANCE.randint(0, 60) :][: CHANCE.randint(50, 60)] + prose(40) for key in range(4, 40)}
+    owners: dict = {}
+    for key, words in texts.items():
+        for at in range(len(words) - 49):
+            owners.setdefault(tuple(words[at : at + 50]), set()).add(key)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = suffixes.find_shared(spark.createDataFrame([(key, " ".join(words)) for key, words in texts.items()], "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = set()
+    for row in rows:
+        assert row.doc_id > row.other_id and row.n_words >= 50
+        assert texts[row.doc_id][row.start :][: row.n_words] == texts[row.other_id][row.other_start :][: row.n_words]
+        found |= {(key, start + at) for key, start in ((row.doc_id, row.start), (row.other_id, row.other_start)) for at in range(row.n_words - 49)}
+    assert found == {(key, at) for key, words in texts.items() for at in range(len(words) - 49) if len(owners[tuple(words[at : at + 50])]) > 1}
+
+
 def test_near_copies_equal_brute_force(docs, texts):
     classes = {row.doc_id: row.class_id for row in near_dedup.find_classes(docs).collect()}
     assert classes == {key: 4 if 4 <= key < 27 else key for key in texts}
