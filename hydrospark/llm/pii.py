@@ -30,6 +30,15 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN_URL = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s\"'<>]+")
 IBAN = re.compile(r"[^A-Za-z0-9]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+COUNTRY = re.compile(r"[^A-Za-z0-9]{0,3}([A-Z]{2})[0-9]{2}")
+#: Length of an account number by the country code that it begins with.
+IBAN_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
+IBAN_OF_LENGTH = {length: re.compile(rf"[^A-Za-z0-9]{{0,3}}([A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}})(?![A-Za-z0-9])")
+                  for length in set(IBAN_LENGTHS.values())}
 ASSIGNED = re.compile(r"[\"']?\s?[=:]\s?[\"']?([A-Za-z0-9+/_.~-]{8,})")
 ACCESS_KEY = re.compile(r"([A-Z0-9]{16})(?![A-Za-z0-9])")
 #: Words that announce a credential when a value is assigned to them.
@@ -95,7 +104,11 @@ def _url(text: str, at: int, done: int) -> tuple[int, Span | None]:
 
 
 def _iban(text: str, at: int, done: int) -> tuple[int, Span | None]:
-    found = IBAN.match(text, at + 1)
+    country = COUNTRY.match(text, at + 1)
+    if not country:
+        return done, None
+    # What follows the number may look like more of it. A country without a known length takes all.
+    found = IBAN_OF_LENGTH.get(IBAN_LENGTHS.get(country[1]), IBAN).match(text, at + 1)
     if not found:
         return done, None
     code = found[1].replace(" ", "")
