@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hydrospark.llm import bpe, decontaminate, html_text, line_dedup, near_dedup, passages, pii, quality, sharding, suffixes
+from hydrospark.llm import (
+    bpe, decontaminate, filter_audit, html_text, line_dedup, near_dedup, passages, pii, quality, sharding, suffixes, token_counts, whitening,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,6 +21,11 @@ def rank_file(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier line is alike."""
     return line_dedup.report_repeated_lines(_table(spark, root, "documents"))
@@ -68,3 +75,19 @@ def shard_places(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4,096 tokens."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), piece_model())
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove, per language, in each of their orders."""
+    labels = _table(spark, root, "labels").select(F.col("doc_id").alias("key"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_orders(filter_audit.failed_filters(_table(spark, root, "documents")), labels)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every usable embedding on the eight leading components."""
+    return whitening.whiten(_table(spark, root, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("vector")))
