@@ -235,11 +235,15 @@ def mask_out_of_band(grid: DataFrame, cols: tuple[str, ...] = ("level_m", "stora
     return out.drop(*[f"_lo_{c}" for c in cols], *[f"_hi_{c}" for c in cols])
 
 
+def daily_stamp(stamp: str = "obsryymtde") -> Column:
+    """The date that a daily stamp names; NULL for any other text."""
+    text = F.trim(F.col(stamp))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def clean_site_daily(raw: DataFrame) -> DataFrame:
     """Typed daily measures, one row per site and day; no spike rule, no grid."""
-    text = F.trim(F.col("obsryymtde"))
-    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-    typed = normalize_measures(raw.withColumn("day", day).where(F.col("day").isNotNull()), DAILY_MEASURES)
+    typed = normalize_measures(raw.withColumn("day", daily_stamp()).where(F.col("day").isNotNull()), DAILY_MEASURES)
     out = dedupe_readings(
         typed.withColumnRenamed("q_damcode", "damcode"),
         keys=["damcode", "day"],

@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions import boosting
-from hydrospark.operators.features import BASE_FEATURES
+from hydrospark.operators.features import BASE_FEATURES, UPSTREAM_FEATURES, site_window, trailing
 from hydrospark.session import ship_package
 
 SPLIT_HORIZONS = (3, 6, 12)
 CROSSFIT_HORIZONS = (3, 6, 9, 12)
 FOLDS = {"2020-2022": (2020, 2022), "2023-2025": (2023, 2025)}
+# Inputs of each stage of the ladder, every one with those of the stage before.
+WET_HOURS = (72, 168, 720)
+LADDER = {"site": BASE_FEATURES}
+LADDER["gauges"] = LADDER["site"] + UPSTREAM_FEATURES
+LADDER["wetness"] = LADDER["gauges"] + [f"rain_sum{n}" for n in WET_HOURS]
+LADDER["future_rain"] = LADDER["wetness"] + ["coming_rain"]
 MODEL_SCHEMA = "damcode string, horizon int, tag string, n_train bigint, model binary"
 
 
@@ -73,10 +79,10 @@ def fit_models(train: DataFrame, features: list[str], rounds: int = 300, rate: f
         _fit_group(features, rounds, rate, tag), MODEL_SCHEMA)
 
 
-def _score_group(features: list[str], clip: bool):
+def _score_group(features: list[str], columns: list[str], clip: bool):
     def score(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
-            return rows.assign(pred=pd.Series(dtype=float))[["damcode", "ts", "horizon", "pred"]]
+            return rows.assign(pred=pd.Series(dtype=float))[[*columns, "pred"]]
         if models.empty:
             pred = np.full(len(rows), np.nan)
         else:
@@ -85,18 +91,21 @@ def _score_group(features: list[str], clip: bool):
             if clip:
                 pred = np.maximum(pred, 0.0)
         pred = np.where(rows["s3"].isna().to_numpy(), np.nan, pred)
-        return pd.DataFrame({"damcode": rows["damcode"], "ts": rows["ts"], "horizon": rows["horizon"],
-                             "pred": pred})
+        return rows[columns].assign(pred=pred)
     return score
 
 
 def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str], clip: bool = False) -> DataFrame:
-    """``pred = s3 + model(features)`` per row, pairing rows and models by ``keys`` with ``cogroup``."""
+    """``pred = s3 + model(features)`` per row, pairing rows and models by ``keys`` with ``cogroup``.
+
+    Returns damcode, ts, horizon, any further keys, and pred.
+    """
     ship_package(rows.sparkSession)
     cols = list(dict.fromkeys(["damcode", "ts", "horizon", *keys, "s3", *features]))
     r = rows.select(*cols)
-    return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(
-        _score_group(features, clip), "damcode string, ts timestamp_ntz, horizon int, pred double")
+    out = list(dict.fromkeys(["damcode", "ts", "horizon", *keys]))
+    schema = ", ".join(f"{name} {r.schema[name].dataType.simpleString()}" for name in out)
+    return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_group(features, out, clip), f"{schema}, pred double")
 
 
 def fit_predict(mart: DataFrame, split: DataFrame, features: list[str], rounds: int = 300, rate: float = 0.05,
@@ -263,3 +272,39 @@ def surge_underforecast(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
         F.count_if(surge).alias("surge_hours"),
         F.percentile(F.when(surge, F.try_divide("pred", "y")), F.lit(0.5)).alias("median_ratio"),
         F.avg(F.when(surge, (F.col("pred") < F.col("y")).cast("int"))).alias("under"))
+
+
+def with_rain_sums(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
+    """Adds the site's rain of the last days and weeks, and of the ``h`` hours to come as ``coming{h}``."""
+    coming = {f"coming{h}": F.sum("rain_mm").over(site_window().rowsBetween(1, h)) for h in horizons}
+    return mart.withColumns({f"rain_sum{n}": trailing("rain_mm", n) for n in WET_HOURS} | coming)
+
+
+def ladder_rows(mart: DataFrame, split: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
+    """:func:`labelled_rows` with the inputs of all stages; ``coming_rain`` reaches as far as the row's horizon."""
+    coming = F.element_at(F.create_map(*[x for h in horizons for x in (F.lit(h), F.col(f"coming{h}"))]), F.col("horizon"))
+    rows = labelled_rows(mart, split, LADDER["wetness"] + [f"coming{h}" for h in horizons])
+    return rows.withColumn("coming_rain", coming).drop(*(f"coming{h}" for h in horizons))
+
+
+def ladder_skill(rows: DataFrame, models: DataFrame, features: list[str]) -> DataFrame:
+    """:func:`forecast_skill` of one stage's models on the test rows."""
+    test = rows.where(F.col("split") == "test")
+    preds = test.select("damcode", "ts", "horizon", "split", "s3", "y").join(
+        score(test, models, features, ["damcode", "horizon"]), ["damcode", "ts", "horizon"])
+    return forecast_skill(preds, rows.where(F.col("split") == "train").select("damcode", "horizon", "y"))
+
+
+def with_persistence(skills: DataFrame) -> DataFrame:
+    """Adds a stage ``persistence``, whose skill is 0 wherever the other stages have one."""
+    none = lambda name: F.when(F.col(name).isNotNull(), F.lit(0.0)).alias(name)
+    return skills.unionByName(skills.where(F.col("stage") == "site").select(
+        *(none(c) if c in ("skill", "skill_high") else F.lit("persistence").alias(c) if c == "stage" else F.col(c) for c in skills.columns)))
+
+
+def input_ladder(skills: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
+    """One row per stage and horizon: sites with a skill, high-flow hours and the median skills."""
+    every = skills.sparkSession.createDataFrame([(stage, h) for stage in ("persistence", *LADDER) for h in horizons], "stage string, horizon int")
+    return skills.unionByName(every, allowMissingColumns=True).groupBy("stage", "horizon").agg(
+        F.count("skill").alias("sites"), F.coalesce(F.sum("n_high"), F.lit(0)).alias("high_hours"),
+        F.percentile("skill", F.lit(0.5)).alias("median_skill"), F.percentile("skill_high", F.lit(0.5)).alias("median_skill_high"))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hydrospark.functions.time import EPOCH
 from hydrospark.operators import reservoir as R
 from hydrospark.session import ship_package
 
@@ -104,6 +105,11 @@ def build_replay(picks: DataFrame, banded: DataFrame, s3: DataFrame, sites: Data
     keep = keep.where((F.col("_s3") >= (1 - max_null) * ISSUE_STEPS)
                       & (F.col("_lv") >= (1 - max_null) * WINDOW_STEPS)).select("scenario", "damcode")
     full = keep.join(steps, "scenario").join(present.drop("peak_ts", "step"), ["scenario", "damcode", "ts"], "left")
+    return _played_hours(full, forecasts)
+
+
+def _played_hours(full: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Rounded and smoothed readings of every window hour, with the forecasts made at its issue hours."""
     w = Window.partitionBy("scenario", "damcode").orderBy("step").rowsBetween(-2, 0)
     pos = F.when(F.col("inflow") > 0, F.col("inflow"))
     full = full.select(
@@ -120,6 +126,70 @@ def build_replay(picks: DataFrame, banded: DataFrame, s3: DataFrame, sites: Data
                       *[F.when(issue, F.col(f"P{h}")).alias(f"P{h}") for h in (3, 6, 9, 12)])
 
 
+def storm_windows(storms: DataFrame, banded: DataFrame, s3: DataFrame, max_null: float = 0.3) -> DataFrame:
+    """The 85 hours around the rain peak of every storm, for storms whose readings suffice.
+
+    ``storms`` are those of :func:`~hydrospark.operators.storms.storm_events`.
+    A storm is the ``scenario`` of its site alone, named by its peak's hour
+    index.  Windows may overlap; each gets hours of its own, NULL where the
+    site has none.
+    """
+    hours = storms.select("damcode", F.col("peak_hidx").cast("string").alias("scenario"), "peak_hidx", "total_mm",
+                          F.explode(F.sequence(F.lit(0), F.lit(WINDOW_STEPS - 1))).alias("step"))
+    at = lambda hidx: F.timestamp_add("HOUR", hidx, F.lit(EPOCH).cast("timestamp_ntz"))
+    hours = hours.select("*", at(F.col("peak_hidx")).alias("peak_ts"), at(F.col("peak_hidx") - BEFORE + F.col("step")).alias("ts"))
+    readings = banded.select("damcode", "ts", "level_m", "storage", "inflow", "outflow", "rain_mm").join(s3, ["damcode", "ts"], "left")
+    window = Window.partitionBy("scenario", "damcode")
+    known = lambda name, steps: F.count_if(F.col(name).isNotNull() & (F.col("step") < steps)).over(window) >= (1 - max_null) * steps
+    return (hours.join(readings, ["damcode", "ts"], "left")
+            .withColumn("_enough", known("s3", ISSUE_STEPS) & known("level_m", WINDOW_STEPS)).where("_enough").drop("_enough"))
+
+
+def replay_storms(windows: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """:func:`storm_windows` as a replay, with the shape of :func:`build_replay`."""
+    return _played_hours(windows, forecasts)
+
+
+def storm_alerts(windows: DataFrame, rows: DataFrame, replay: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One row per replayed storm: when the operator raised the release, and how long before that an alert came."""
+    storms = windows.where(F.col("step") == 0).select("scenario", "damcode", "peak_ts", "total_mm")
+    leads = warning_lead_time(rows, replay, thresholds)
+    return storms.join(leads, ["scenario", "damcode"], "left").select(
+        "damcode", "peak_ts", "total_mm", "action_step", F.coalesce("judged", F.lit(False)).alias("judged"), "lead", "lead_danger")
+
+
+def storm_alert_summary(alerts: DataFrame) -> DataFrame:
+    """One row: storms, those with an operator action, judged and warned ahead, and the median lead in hours."""
+    return alerts.agg(F.count(F.lit(1)).alias("storms"), F.count("action_step").alias("actions"), F.count_if("judged").alias("judged"),
+                      F.count("lead").alias("warned"), F.percentile("lead", F.lit(0.5)).alias("median_lead"))
+
+
+def release_advice_check(picks: DataFrame, state: DataFrame, outcomes: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Advised release as a share of what operators released, with the inflow that came (act) and with forecasts (fc).
+
+    Cases are issue hours at which the advice is to increase the release and
+    the next twelve outflows are known and not zero.  Per scenario, and in a
+    row without one over all cases: their number and the median share.
+    """
+    hours = state.join(outcomes.select("scenario", "damcode", "step", "_o", "_i"), ["scenario", "damcode", "step"])
+    whole = lambda name: F.forall(name, lambda value: value.isNotNull())
+    known = F.col("L0").isNotNull() & F.col("S0").isNotNull() & F.col("O0").isNotNull()
+    actual = hours.withColumn("path", F.when(whole("_i"), F.col("_i"))).withColumn("valid", known & whole("_i"))
+    both = hours.withColumn("inputs", F.lit("fc")).unionByName(actual.withColumn("inputs", F.lit("act")))
+    released = F.aggregate("_o", F.lit(0.0), lambda total, one: total + one) / TRUTH
+    advised = R.assess(both.where(whole("_o")).withColumn("released", released), R.with_curve_arrays(thresholds))
+    cases = advised.where((F.col("advice") == "increase") & (F.col("released") > 0)).select(
+        "scenario", "inputs", (F.col("out") / F.col("released")).alias("ratio"))
+    # One empty row per scenario keeps those without a case, and the pooled row is there even without scenarios.
+    every = picks.select("scenario").unionByName(picks.sparkSession.createDataFrame([(POOLED,)], "scenario string"))
+    rows = _with_pooled(cases).unionByName(every.withColumn("_sc", F.col("scenario")), allowMissingColumns=True)
+    of = lambda inputs: F.when(F.col("inputs") == inputs, F.col("ratio"))
+    return rows.groupBy("_sc").agg(
+        F.count(of("act")).alias("act_cases"), F.percentile(of("act"), F.lit(0.5)).alias("act_ratio"),
+        F.count(of("fc")).alias("fc_cases"), F.percentile(of("fc"), F.lit(0.5)).alias("fc_ratio"),
+    ).select(F.when(F.col("_sc") != POOLED, F.col("_sc")).alias("scenario"), "act_cases", "act_ratio", "fc_cases", "fc_ratio")
+
+
 def scenario_catalog(picks: DataFrame, replay: DataFrame, flags: DataFrame, sites: DataFrame,
                      top: int = 3, near: int = 12) -> DataFrame:
     """Per scenario: id, peak, start, hours, sites replayed, model fold and the busiest rivers."""
@@ -193,8 +263,17 @@ def backtest_rows(state: DataFrame, outcomes: DataFrame, thresholds: DataFrame)
     return a.join(outcomes, ["scenario", "damcode", "step"], "left")
 
 
-def alert_confusion(rows: DataFrame) -> DataFrame:
-    """Per scenario: gap, already, confusion counts of danger against reaching the design level, actions."""
+def _and_scenarios(rows: DataFrame, picks: DataFrame | None) -> DataFrame:
+    """The rows, marked ``_hour``, and for each picked scenario one more row that is empty but for its name."""
+    rows = rows.withColumn("_hour", F.lit(True))
+    return rows if picks is None else rows.unionByName(picks.select("scenario", F.lit(False).alias("_hour")), allowMissingColumns=True)
+
+
+def alert_confusion(rows: DataFrame, picks: DataFrame | None = None) -> DataFrame:
+    """Per scenario: gap, already, confusion counts of danger against reaching the design level, actions.
+
+    With ``picks``, scenarios without an assessed hour have a row of zeros.
+    """
     gap = F.col("status").isNull() | ~F.coalesce(F.col("complete"), F.lit(False))
     already = ~gap & (F.col("L0") >= F.col("plan"))
     scored = ~gap & ~already
@@ -205,8 +284,10 @@ def alert_confusion(rows: DataFrame) -> DataFrame:
     def n(c: Column) -> Column:
         return F.count_if(F.coalesce(c, F.lit(False)))
 
-    return rows.groupBy("scenario").agg(
-        n(gap).alias("gap"), n(already).alias("already"),
+    hour = F.col("_hour")
+    gap, scored = hour & gap, hour & scored
+    return _and_scenarios(rows, picks).groupBy("scenario").agg(
+        n(gap).alias("gap"), n(hour & already).alias("already"),
         n(scored & danger & real).alias("tp"), n(scored & danger & ~real).alias("fp"),
         n(scored & ~danger & real).alias("fn"), n(scored & ~danger & ~real).alias("tn"),
         n(scored & danger & acted).alias("acted_danger"), n(scored & (F.col("status") == "ok") & acted).alias("acted_ok"),
@@ -215,8 +296,11 @@ def alert_confusion(rows: DataFrame) -> DataFrame:
         n(scored & danger & ~real & (F.col("kind") != "regulating") & acted).alias("fp_dam_acted"))
 
 
-def level_error_attribution(rows: DataFrame) -> DataFrame:
-    """Per scenario: pooled peak-level errors using actual inflow (eng) and forecast inflow (fc)."""
+def level_error_attribution(rows: DataFrame, picks: DataFrame | None = None) -> DataFrame:
+    """Per scenario: pooled peak-level errors using actual inflow (eng) and forecast inflow (fc).
+
+    With ``picks``, scenarios without a scored hour have a row of zeros.
+    """
     gap = F.col("status").isNull() | ~F.coalesce(F.col("complete"), F.lit(False))
     scored = ~gap & (F.col("L0") < F.col("plan"))
     full = F.forall("_o", lambda v: v.isNotNull()) & F.forall("_i", lambda v: v.isNotNull())
@@ -235,7 +319,7 @@ def level_error_attribution(rows: DataFrame) -> DataFrame:
         F.sum(eng).alias("eng_sum"), F.count(eng).alias("eng_n"), F.sum(fc).alias("fc_sum"),
         F.count(fc).alias("fc_n"), F.sum(F.when(big, fc)).alias("fc_big_sum"),
         F.count(F.when(big, fc)).alias("fc_big_n"))
-    scen = rows.select("scenario").distinct()
+    scen = _and_scenarios(rows.select("scenario"), picks).select("scenario").distinct()
     out = scen.join(per, "scenario", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("scenario", F.coalesce("eng_sum", F.lit(0.0)).alias("eng_sum"),

@@ -23,7 +23,7 @@ from hydrospark.operators import storms as S
 from hydrospark.operators import trends as T
 from hydrospark.plans import forecasting, replay
 from hydrospark.sources import layouts as L
-from hydrospark.sources.raw import FEEDS, RawTables
+from hydrospark.sources.raw import FEEDS, RAW_COLUMNS, RawTables
 
 
 def _save(df: DataFrame, path: str, by: str | None = "year") -> DataFrame:
@@ -52,6 +52,42 @@ def warehouse_clean(spark: SparkSession, root: str, out: str | None = None) -> D
     return _save(summary, f"{out}/rule_summary", None)
 
 
+def folder_feed(spark: SparkSession, raw: str, feed: str) -> DataFrame:
+    """A raw feed that lies as JSON Lines in ``damcode=/[station=/]year=`` folders, with its keys as request tags."""
+    columns = [name for name in RAW_COLUMNS[feed] if not name.startswith("q_")]
+    keys = ["damcode", "station", "year"] if "q_stn" in RAW_COLUMNS[feed] else ["damcode", "year"]
+    rows = L.read_keyed_folders(spark, f"{raw}/{feed}", columns, keys).withColumn("q_to", F.col("year"))
+    return rows.withColumnsRenamed({"damcode": "q_damcode", "station": "q_stn", "year": "q_from"})
+
+
+def folder_warehouse(spark: SparkSession, raw: str, stations_rain: DataFrame, stations_level: DataFrame,
+                     out: str | None = None) -> DataFrame:
+    """Raw JSON Lines in site, station and year folders to the clean hourly, daily, rain and river tables.
+
+    Keys exist only in the folder names.  Returns, per feed and folder, its
+    lines, those with a valid stamp and the distinct times among them.
+    """
+    out = out or L.run_folder(spark, "folder_warehouse")
+    feeds = {feed: folder_feed(spark, raw, feed) for feed in ("dam_hourly", "dam_daily", "rain_hourly", "level_hourly")}
+    _save(C.clean_site_hourly(feeds["dam_hourly"]), f"{out}/site_hourly")
+    _save(C.clean_site_daily(feeds["dam_daily"]), f"{out}/site_daily")
+    gauges = C.clean_gauges(feeds["rain_hourly"], feeds["level_hourly"], stations_rain, stations_level)
+    _save(gauges.where(F.col("kind") == "rain").drop("level_m", "flow"), f"{out}/rain_hourly")
+    _save(gauges.where(F.col("kind") == "river").drop("rain_mm", "cum_mm"), f"{out}/river_hourly")
+    report = None
+    for feed, rows in feeds.items():
+        station = F.col("q_stn") if "q_stn" in rows.columns else F.lit(None).cast("string")
+        folder = [F.lit(feed).alias("feed"), F.col("q_damcode").alias("damcode"), station.alias("station"), F.col("q_from").alias("year")]
+        valid = (rows.withColumn("ts", C.daily_stamp()).where(F.col("ts").isNotNull()) if feed == "dam_daily"
+                 else C.repair_timestamps(rows, "site" if feed == "dam_hourly" else "gauge"))
+        # Every line counts once as such and, with a valid stamp, once more with its time.
+        lines = rows.select(*folder, F.lit(None).cast("string").alias("time")).unionByName(valid.select(*folder, F.col("ts").cast("string").alias("time")))
+        part = lines.groupBy("feed", "damcode", "station", "year").agg(
+            F.count_if(F.col("time").isNull()).alias("raw_rows"), F.count("time").alias("valid_rows"), F.count_distinct("time").alias("readings"))
+        report = part if report is None else report.unionByName(part)
+    return _save(report, f"{out}/folders", None)
+
+
 def warehouse_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean hourly table to a stored mart of persistence and 3-hour-mean errors per site."""
     out = out or L.run_folder(spark, "warehouse_forecast")
@@ -127,6 +163,25 @@ def forecast_study(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _save(out_df, f"{out}/skill_summary", None)
 
 
+def input_ladder_study(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each further group of inputs adds to inflow forecasts, over the sites with long records.
+
+    Stages run from persistence over the site's own readings, its gauges and a
+    month of rain to a ceiling that knows the coming rain.  All are scored on
+    the same rows.  Skill per site, stage and horizon is written as well.
+    """
+    out = out or L.run_folder(spark, "input_ladder")
+    mart = _save(M.with_rain_sums(forecasting.feature_mart_frame(spark, root, long=True)), f"{out}/features", None)
+    split = _save(M.temporal_split(mart), f"{out}/split", None)
+    rows = _save(M.ladder_rows(mart, split), f"{out}/rows", None)
+    skills = None
+    for stage, features in M.LADDER.items():
+        models = _save(M.fit_models(rows.where(F.col("split") == "train"), features, tag=stage), f"{out}/models/{stage}", None)
+        skill = M.ladder_skill(rows, models, features).withColumn("stage", F.lit(stage))
+        skills = skill if skills is None else skills.unionByName(skill)
+    return _save(M.input_ladder(_save(M.with_persistence(skills), f"{out}/skill", None)), f"{out}/comparison", None)
+
+
 def replay_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Scenario picks, replay windows, assessment and the backtest scorecard."""
     out = out or L.run_folder(spark, "replay")
@@ -135,7 +190,7 @@ def replay_backtest(spark: SparkSession, root: str, out: str | None = None) -> D
     rep = _save(r.replay, f"{out}/replay", None)
     rows = B.backtest_rows(B.replay_state(rep, r.st.thresholds), B.observed_outcomes(rep), r.st.thresholds)
     rows = _save(rows, f"{out}/assessed", None)
-    card = B.backtest_scorecard(B.alert_confusion(rows), B.level_error_attribution(rows),
+    card = B.backtest_scorecard(B.alert_confusion(rows, r.picks), B.level_error_attribution(rows, r.picks),
                                 B.warning_lead_time(rows, rep, r.st.thresholds))
     return _save(card, f"{out}/scorecard", None)
 

@@ -11,10 +11,12 @@ from hydrospark.operators import features as Fe
 from hydrospark.operators import models as M
 from hydrospark.operators import quality as Q
 from hydrospark.operators import replay as B
+from hydrospark.operators import reservoir as R
 from hydrospark.operators import storms as S
 from hydrospark.plans import forecasting
 from hydrospark.plans.reservoir import SiteTables, site_tables
 from hydrospark.session import materialize
+from hydrospark.sources import layouts as L
 
 
 @dataclass
@@ -26,8 +28,8 @@ class Replay:
     replay: DataFrame | None = None
 
 
-def surge(spark: SparkSession, root: str) -> Replay:
-    st = site_tables(spark, root)
+def surge(spark: SparkSession, root: str, long: bool = False) -> Replay:
+    st = site_tables(spark, root, long)
     flags = materialize(B.surge_flags(st.banded, st.thresholds))
     index = materialize(B.surge_index(flags))
     return Replay(st, flags, index, None)
@@ -49,19 +51,26 @@ def pick_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return B.pick_scenarios(spark, r.index)
 
 
-def replay_tables(spark: SparkSession, root: str) -> Replay:
-    """Surge flags, index, scenario picks and replay windows with out-of-fold forecasts."""
-    r = surge(spark, root)
+def fold_forecasts(mart: DataFrame, models: DataFrame, wanted: DataFrame, features: list[str] = Fe.BASE_FEATURES) -> DataFrame:
+    """Forecasts for the wanted (damcode, ts, model_fold), each by the models of its own fold."""
+    rows = mart.join(wanted, ["damcode", "ts"])
+    long = rows.select("*", F.explode(F.array(*[F.lit(h) for h in M.CROSSFIT_HORIZONS])).alias("horizon"))
+    return M.score(long, models, features, ["damcode", "horizon", "model_fold"], clip=True)
+
+
+def replay_tables(spark: SparkSession, root: str, long: bool = False) -> Replay:
+    """Surge flags, index, scenario picks and replay windows with out-of-fold forecasts.
+
+    With ``long``, over the sites with long records.
+    """
+    r = surge(spark, root, long)
     r.picks = materialize(B.pick_scenarios(spark, r.index))
-    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False))
+    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=long))
     models = materialize(M.crossfit_forecasts(mart)[0])
     steps = B.window_steps(r.picks).select("ts", B.fold_for_peak(F.col("peak_ts")).alias("model_fold"))
-    rows = mart.join(steps, "ts").dropDuplicates(["damcode", "ts", "model_fold"])
-    long = rows.select("*", F.explode(F.array(*[F.lit(h) for h in M.CROSSFIT_HORIZONS])).alias("horizon"))
-    preds = M.score(long, models, Fe.BASE_FEATURES, ["damcode", "horizon", "model_fold"], clip=True)
-    fc = preds.join(long.select("damcode", "ts", "horizon", "model_fold"), ["damcode", "ts", "horizon"])
+    wanted = mart.select("damcode", "ts").join(steps, "ts").distinct()
     s3 = mart.select("damcode", "ts", "s3")
-    r.replay = materialize(B.build_replay(r.picks, r.st.banded, s3, r.st.thresholds, fc))
+    r.replay = materialize(B.build_replay(r.picks, r.st.banded, s3, r.st.thresholds, fold_forecasts(mart, models, wanted)))
     return r
 
 
@@ -91,12 +100,14 @@ def _backtest(spark: SparkSession, root: str):
 
 def alert_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Per scenario: confusion counts of danger alerts and operator actions."""
-    return B.alert_confusion(_backtest(spark, root)[1])
+    r, rows = _backtest(spark, root)
+    return B.alert_confusion(rows, r.picks)
 
 
 def level_error_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per scenario: pooled peak-level errors with actual and forecast inflow."""
-    return B.level_error_attribution(_backtest(spark, root)[1])
+    r, rows = _backtest(spark, root)
+    return B.level_error_attribution(rows, r.picks)
 
 
 def warning_lead_time(spark: SparkSession, root: str) -> DataFrame:
@@ -108,10 +119,48 @@ def warning_lead_time(spark: SparkSession, root: str) -> DataFrame:
 def backtest_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per scenario and pooled: precision, recall, level errors and warning leads."""
     r, rows = _backtest(spark, root)
-    return B.backtest_scorecard(B.alert_confusion(rows), B.level_error_attribution(rows),
+    return B.backtest_scorecard(B.alert_confusion(rows, r.picks), B.level_error_attribution(rows, r.picks),
                                 B.warning_lead_time(rows, r.replay, r.st.thresholds))
 
 
+def storm_alert_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every storm on record replayed: did an alert come before the operator raised the release?
+
+    The storms and a summary of them are written under ``out`` (by default a
+    fresh folder under the warehouse location).
+    """
+    out = out or L.run_folder(spark, "storm_alerts")
+    st = site_tables(spark, root, long=True)
+    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=True))
+    alerts = play_storms(st, storm_hours(st, mart), mart, materialize(M.crossfit_forecasts(mart)[0]))
+    alerts.write.mode("overwrite").parquet(f"{out}/storms")
+    saved = spark.read.schema(alerts.schema).parquet(f"{out}/storms")
+    B.storm_alert_summary(saved).write.mode("overwrite").parquet(f"{out}/summary")
+    return saved
+
+
+def storm_hours(st: SiteTables, mart: DataFrame) -> DataFrame:
+    """The replay windows of all storms of judgeable sites."""
+    judged = st.thresholds.where(F.col("kind").isin("dam", "regulating")).select("damcode")
+    storms = S.storm_events(st.grid).join(judged, "damcode", "left_semi")
+    return materialize(B.storm_windows(storms, st.banded, mart.select("damcode", "ts", "s3")))
+
+
+def play_storms(st: SiteTables, windows: DataFrame, mart: DataFrame, models: DataFrame,
+                features: list[str] = Fe.BASE_FEATURES) -> DataFrame:
+    """Alerts and operator actions in each window, forecast by the given models."""
+    wanted = windows.where(F.col("step") < B.ISSUE_STEPS).select("damcode", "ts", B.fold_for_peak(F.col("peak_ts")).alias("model_fold"))
+    played = materialize(B.replay_storms(windows, fold_forecasts(mart, models, wanted.distinct(), features)))
+    rows = R.assess(B.replay_state(played, st.thresholds), R.with_curve_arrays(st.thresholds))
+    return B.storm_alerts(windows, rows, played, st.thresholds)
+
+
+def release_advice_check(spark: SparkSession, root: str) -> DataFrame:
+    """Advised against actual release in past floods, over the sites with long records."""
+    r = replay_tables(spark, root, long=True)
+    return B.release_advice_check(r.picks, B.replay_state(r.replay, r.st.thresholds), B.observed_outcomes(r.replay), r.st.thresholds)
+
+
 def site_report(spark: SparkSession, root: str) -> DataFrame:
     """One record per site: kind, lags, data quality, forecast skill, anomalies and representative storm."""
     st = site_tables(spark, root)

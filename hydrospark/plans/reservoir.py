@@ -25,10 +25,13 @@ class SiteTables:
     thresholds: DataFrame
 
 
-def site_tables(spark: SparkSession, root: str) -> SiteTables:
-    """Clean grid, banded grid, daily table, site dimension, curves and thresholds."""
+def site_tables(spark: SparkSession, root: str, long: bool = False) -> SiteTables:
+    """Clean grid, banded grid, daily table, site dimension, curves and thresholds.
+
+    With ``long``, the grid is that of the sites with long records.
+    """
     t = RawTables(spark, root)
-    grid = materialize(C.clean_site_hourly(t.dam_hourly))
+    grid = materialize(C.clean_site_hourly(t["long_dam_hourly" if long else "dam_hourly"]))
     banded = materialize(C.mask_out_of_band(grid))
     daily = C.clean_site_daily(t.dam_daily)
     sites = C.site_dimension(t.dam_codes, t.dam_specs, spec_flag=True)

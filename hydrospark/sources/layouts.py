@@ -1,4 +1,4 @@
-"""Partitioned Parquet, layout comparison and nested JSON serving records.
+"""Partitioned Parquet, delimited text, layout comparison and nested JSON serving records.
 
 Every writer here takes its destination as an argument.  Partitioned writes
 use dynamic partition overwrite, so rewriting a subset of years replaces only
@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Cap on rows per written file; a partition larger than this is split into several files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -120,3 +121,62 @@ def export_nested(grid: DataFrame, path: str | None = None) -> DataFrame:
     if path is not None:
         out.write.mode("overwrite").json(path)
     return out
+
+
+# Quoted where needed, with quotes doubled: NULL is nothing at all and blank text a pair of quotes.
+DELIMITED = {"header": "false", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "encoding": "UTF-8",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Replaces ``path`` with comma-delimited UTF-8 text that keeps every value of ``df``.
+
+    Numbers and times are written in full.  A record with line breaks takes
+    several lines, so a reader can't start inside a file; files are kept small instead.
+    A lone NULL would leave its line blank, which readers skip, so one column alone can't be written.
+    """
+    if len(df.columns) < 2:
+        raise ValueError("delimited text needs two columns or more")
+    text = df.select(*[F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
+    text.write.mode("overwrite").options(**DELIMITED).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by :func:`write_delimited`, with its types.
+
+    The reader gives nothing at all a name of its own, which no text has, so that blank text stays text.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    options = DELIMITED | {"nullValue": uuid.uuid4().hex, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.schema(text).options(**options).csv(path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def export_delimited(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Writes each table as delimited text under ``folder``; per table, the rows read back and whether they are the same."""
+    out = spark.createDataFrame([], "table_name string, rows bigint, same boolean")
+    for name, table in tables.items():
+        write_delimited(table, f"{folder}/{name}")
+        back = read_delimited(spark, f"{folder}/{name}", table.schema)
+        counts = back.groupBy(*back.columns).agg(F.count(F.lit(1)).alias("_back")).unionByName(
+            table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_own")), allowMissingColumns=True)
+        # A row of either side is the same when both hold it equally often.
+        both = counts.groupBy(*table.columns).agg(F.coalesce(F.sum("_back"), F.lit(0)).alias("_back"), F.coalesce(F.sum("_own"), F.lit(0)).alias("_own"))
+        out = out.unionByName(both.agg(F.lit(name).alias("table_name"), F.coalesce(F.sum("_back"), F.lit(0)).alias("rows"),
+                                       (F.count_if(F.col("_back") != F.col("_own")) == 0).alias("same")))
+    return out
+
+
+def write_keyed_folders(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replaces ``path`` with JSON Lines in ``key=value`` folders; the keys stand in the folder names alone."""
+    df.hint("rebalance", *map(F.col, keys)).write.mode("overwrite").partitionBy(*keys).option("ignoreNullFields", "false").json(path)
+
+
+def read_keyed_folders(spark: SparkSession, path: str, columns: list[str], keys: list[str]) -> DataFrame:
+    """JSON Lines in ``key=value`` folders, all as text.
+
+    Declared keys aren't guessed at, so leading zeros, case and padding stay.
+    Folder names can't tell a blank key from none; it is read as blank.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*columns, *keys]])
+    rows = spark.read.schema(schema).json(path)
+    return rows.withColumns({key: F.coalesce(key, F.lit("")) for key in keys})
