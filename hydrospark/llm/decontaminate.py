@@ -17,11 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hydrospark.llm.words import run_hashes, split_words, text_slices, word_hashes
+from hydrospark.llm.words import Words, run_hashes, split_words, text_slices, word_hashes
 from hydrospark.session import ship_package
 
-#: Words in the shortest match that counts.
+#: Words in the shortest match that counts; a shorter item must stand in a document as a whole.
 SHORTEST = 5
+#: Items of fewer words are found in too many texts to say anything.
+LEAST = 3
+#: Scripts that put no spaces between words; each of their characters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Share of an item's words that must be covered.
 COVERED = 0.6
 #: Benchmark text sent to the tasks at once; a larger benchmark is searched for in several blocks.
@@ -29,32 +33,52 @@ BLOCK_BYTES = 16 << 20
 
 
 class Items(NamedTuple):
-    """Benchmark items with their runs of ``SHORTEST`` words, sorted by hash."""
+    """Benchmark items with their runs of ``SHORTEST`` words, sorted by hash.
+
+    ``short`` has the hashes of shorter items, and which they are, by word count.
+    """
 
     ids: list
     lengths: np.ndarray
     runs: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case letters and digits, with one space in place of anything else."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    """Lower-case letters, marks and digits, with one space in place of anything else."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.when(plain.rlike(UNSPACED), F.regexp_replace(plain, f"({UNSPACED})", " $1 ")).otherwise(plain)
 
 
-def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and place in it of each run of ``SHORTEST`` words, and the word count of each text."""
-    words = split_words(texts)
-    rows, runs = words.rows(), run_hashes(word_hashes(words), SHORTEST)
-    whole = np.flatnonzero(rows[: len(runs)] == rows[SHORTEST - 1 :][: len(runs)])
-    return runs[whole], rows[whole], whole - words.first[rows[whole]], np.diff(words.first)
+def _runs(words: Words, hashes: np.ndarray, size: int = SHORTEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place in it of each run of ``size`` words."""
+    rows, runs = words.rows(), run_hashes(hashes, size)
+    whole = np.flatnonzero(rows[: len(runs)] == rows[size - 1 :][: len(runs)])
+    return runs[whole], rows[whole], whole - words.first[rows[whole]]
 
 
 def index_items(ids: list, texts: pa.Array) -> Items:
-    runs, item, place, lengths = _runs(texts)
+    words = split_words(texts)
+    hashes, lengths = word_hashes(words), np.diff(words.first)
+    runs, item, place = _runs(words, hashes)
     order = np.argsort(runs, kind="stable")
-    return Items(ids, lengths, runs[order], item[order], place[order])
+    short = {}
+    for size in range(LEAST, SHORTEST):
+        own, which, _ = _runs(words, hashes, size)
+        own, which = own[lengths[which] == size], which[lengths[which] == size]
+        if len(own):
+            short[size] = own[np.argsort(own, kind="stable")], which[np.argsort(own, kind="stable")]
+    return Items(ids, lengths, runs[order], item[order], place[order], short)
+
+
+def _matches(runs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places at which ``runs`` and the sorted ``known`` hold the same hash."""
+    first, counts = np.searchsorted(known, runs), np.searchsorted(known, runs, "right")
+    counts -= first
+    hit = np.repeat(np.arange(len(runs)), counts)
+    return hit, np.repeat(first, counts) + np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def tile(seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -98,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns the key columns, ``coverage`` and ``n_tiles``.  Case, punctuation
     and white space don't count.  A null or empty text holds nothing; an item of
-    fewer than ``SHORTEST`` words is never found.  Documents are read once for
+    fewer than ``LEAST`` words is never found.  Documents are read once for
     each block of the benchmark and never shuffled.  Other columns are not read.
     """
     spark = docs.sparkSession
@@ -122,23 +146,25 @@ def _search(shared, covered: float, schema: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in text_slices(batches):
-            runs, rows, places, _ = _runs(batch.column(1))
-            first = np.searchsorted(items.runs, runs)
-            hits = np.flatnonzero(items.runs[np.minimum(first, len(items.runs) - 1)] == runs) if len(items.runs) else []
+            words = split_words(batch.column(1))
+            hashes = word_hashes(words)
+            runs, rows, places = _runs(words, hashes)
+            hit, at = _matches(runs, items.runs)
             seeds: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-            for hit in hits:
-                at = first[hit]
-                while at < len(items.runs) and items.runs[at] == runs[hit]:
-                    seeds[int(rows[hit]), int(items.item[at])].append((int(items.place[at]), int(places[hit])))
-                    at += 1
+            for row, item, pair in zip(rows[hit].tolist(), items.item[at].tolist(), zip(items.place[at].tolist(), places[hit].tolist(), strict=True), strict=True):
+                seeds[row, item].append(pair)
             leaks = []
+            for size, (known, which) in items.short.items():
+                runs, rows, _ = _runs(words, hashes, size)
+                hit, at = _matches(runs, known)
+                leaks += [(row, items.ids[item], 1.0, 1) for row, item in {*zip(rows[hit].tolist(), which[at].tolist(), strict=True)}]
             for (row, item), pairs in seeds.items():
                 least = covered * items.lengths[item]
                 if SHORTEST * len({place for place, _ in pairs}) >= least:  # else even tiles side by side cover too little
                     tiles = tile(pairs)
-                    words = sum(size for _, _, size in tiles)
-                    if words >= least:
-                        leaks.append((row, items.ids[item], words / float(items.lengths[item]), len(tiles)))
+                    marked = sum(size for _, _, size in tiles)
+                    if marked >= least:
+                        leaks.append((row, items.ids[item], marked / float(items.lengths[item]), len(tiles)))
             names = [batch.schema.names[0], schema.split("`")[3], "coverage", "n_tiles"]
             columns = [batch.column(0).take(pa.array([leak[0] for leak in leaks], pa.int64())),
                        *(pa.array([leak[at] for leak in leaks], kind) for at, kind in ((1, None), (2, pa.float64()), (3, pa.int32())))]

@@ -2,8 +2,8 @@
 
 Two lines are alike if they are equal or one inserted, deleted or replaced
 character apart.  Such lines share a variant with one character deleted, so
-equal variants are joined and the places of the deletions tell the distance.
-Of the lines that are alike the earliest stays.
+equal variants are joined; then the characters of each pair are compared.  Of
+the lines that are alike the earliest stays.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from hydrospark.llm.words import as_long, mix, text_slices
 from hydrospark.session import materialize, ship_package
 
-#: Shorter lines are alike only if they are equal: one edit may turn a word into another.
+#: By default, shorter lines are alike only if they are equal: one edit may turn a word into another.
 SHORTEST = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,27 +69,35 @@ def _halves(line: Column, length: Column) -> Column:
                                       for side, half in enumerate((F.substring(line, F.lit(1), size), F.substring(line, length - size + 1, size))))))
 
 
-def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All columns of the rows, with ``_repeated``: the numbers (from 0) of the lines that an earlier line is alike.
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The later line of each pair of places whose characters are one edit apart."""
+    pairs = materialize(pairs)
+    asked = pairs.select(F.explode(F.array("first", "other")).alias("place")).distinct()
+    lines = (texts.join(asked.withColumn("row", F.col("place.row")), "row").dropDuplicates(["place"])
+             .select("place", F.get(F.split("text", "\n"), F.col("place.line")).alias("content")))
+    return (pairs.join(lines.toDF("first", "a"), "first").join(lines.toDF("other", "b"), "other")
+            .filter(F.levenshtein("a", "b", 1) >= 0).select("first").distinct())
 
-    Lines are in order of key and number.  Lines without a word are never
-    repeated.  A row without a key comes first; of rows with equal keys and
-    texts all keep what one keeps.  ``_repeated`` is null where there are none.
+
+def _repeated_lines(docs: DataFrame, key: str, text: str, shortest: int) -> DataFrame:
+    """Each row as ``doc``, its ``text``, and ``repeated``: the numbers (from 0) of the lines that an earlier line is alike.
+
+    ``repeated`` is null where there are none.
 
     A line that very many documents have is reduced to its earliest place
     before the shuffle.  Only lines that share a half with another one have
     their variants joined.
     """
     ship_package(docs.sparkSession)
-    marked = docs.withColumn("_row", F.xxhash64(key, text))
-    texts = marked.select(F.col(key).alias("id"), F.col("_row").alias("row"), F.col(text).alias("text"))
+    marked = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
+    texts = docs.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     kind = f"id {texts.schema['id'].dataType.simpleString()}, row long"
     lines = (texts.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .filter(F.trim("content", F.lit(" \t\n\u000b\f\r")) != ""))
     place = F.struct("id", "row", "line")
     length = F.length("content")
     lines = lines.select(place.alias("place"), F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
-                         F.when(length >= SHORTEST, _halves(F.col("content"), length)).alias("halves"))
+                         F.when(length >= shortest, _halves(F.col("content"), length)).alias("halves"))
     distinct = materialize(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("halves").alias("halves")))
 
     halves = distinct.select("first", F.inline("halves"))
@@ -102,29 +110,40 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     earliest = variants.groupBy("variant", "group").agg(
         F.min(F.when(F.col("kind") != 1, F.col("place"))).alias("whole"), F.min(F.when(F.col("kind") == 1, F.col("place"))).alias("deleted"),
         F.count(F.lit(1)).alias("n")).filter("n > 1 and whole is not null and (group = 2 or deleted is not null)").drop("n")
-    near = variants.join(earliest, ["variant", "group"]).filter(
-        F.when(F.col("kind") == 0, F.col("deleted") < F.col("place")).otherwise(F.col("whole") < F.col("place"))).select(F.col("place").alias("first")).distinct()
+    other = F.when(F.col("kind") == 0, F.col("deleted")).otherwise(F.col("whole"))
+    near = _verified(variants.join(earliest, ["variant", "group"]).select(F.col("place").alias("first"), other.alias("other"))
+                     .filter("other < first").distinct(), texts)
 
     alike = distinct.join(near.withColumn("near", F.lit(True)), "first", "left").filter("first < last or near").select("h1", "h2", "first", "near")
     repeated = (lines.select("place", "h1", "h2").join(alike, ["h1", "h2"]).filter("near or first < place")
-                .groupBy(F.col("place.row").alias("_row"))
-                .agg(F.collect_set("place.line").alias("_repeated")))
-    return marked.join(materialize(repeated), "_row", "left").drop("_row")
+                .groupBy("place.row").agg(F.collect_set("place.line").alias("repeated")))
+    return marked.join(materialize(repeated), "row", "left").drop("row")
+
 
+def _kept() -> Column:
+    """The text without its repeated lines."""
+    lines = F.split("text", "\n")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated")
+    return F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n"))
 
-def _kept(text: str) -> Column:
-    lines = F.split(text, "\n")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated")
-    return F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n"))
 
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """The rows, with all their columns, without the lines that an earlier line is alike; a null text stays null.
+
+    Lines are in order of key and number.  Those of fewer than ``shortest``
+    characters are alike only if they are equal, and those without a word are
+    never repeated.  A row without a key comes first; of rows with equal keys
+    and texts all keep what one keeps.
+    """
+    rows = _repeated_lines(docs, key, text, shortest)
+    return rows.select(*((_kept() if name == text else F.col("doc")[name]).alias(name) for name in docs.columns))
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows, with all their columns, without the lines that an earlier line is alike; a null text stays null."""
-    return find_repeated_lines(docs, key, text).withColumn(text, _kept(text)).select(*docs.columns)
 
+def report_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """One row per input row: the key, ``n_lines`` (0 for a null text), ``n_removed`` and the ``kept`` text.
 
-def report_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: the key, ``n_lines`` (0 for a null text), ``n_removed`` and the ``kept`` text."""
-    return find_repeated_lines(docs, key, text).select(
-        key, F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_repeated"), F.lit(0)).cast("long").alias("n_removed"), _kept(text).alias("kept"))
+    Lines are judged as by :func:`drop_repeated_lines`.
+    """
+    return _repeated_lines(docs.select(key, text), key, text, shortest).select(
+        F.col("doc")[key].alias(key), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_removed"), _kept().alias("kept"))

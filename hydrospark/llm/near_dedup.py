@@ -28,8 +28,8 @@ SIMILARITY = 0.8
 #: A pair of similarity 0.8 misses all bands once in 40,000 times.
 BANDS, ROWS = 20, 4
 SIZE = BANDS * ROWS
-#: Pairs whose signatures agree less than this are not compared any further: over 3.5 standard errors below 0.8.
-LIKELY = 0.64
+#: Pairs whose signatures agree less than this are not compared any further.  A pair of similarity 0.8 does so less than once in a million times.
+LIKELY = 0.55
 #: Buckets up to this size are compared in full at once.
 SMALL = 8
 #: Documents in a block when what is left of large buckets is compared.
@@ -153,19 +153,19 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     small = shared.filter(F.col("n").between(3, SMALL)).select("band", "id")
     small = small.join(small.toDF("band", "with"), "band").filter("id < with").select(*_pair("id", "with"))
     pairs = materialize(_alike(stars.union(small).distinct(), single))
+    large = materialize(shared.filter(F.col("n") > SMALL).select("band", "id"))
+    units = _unit_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")))
     # One partner each settles most documents; other pairs are compared only if that left them apart.
-    roots = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, similarity))
-    roots = extend(roots, _links(_apart(pairs, roots), texts, similarity))
-
-    large = rooted(shared.filter(F.col("n") > SMALL).select("band", "id"), roots, "id", "root")
-    roots = extend(roots, _compare_blocks(large, texts, similarity))
+    roots = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), units, similarity))
+    roots = extend(roots, _links(_apart(pairs, roots), units, similarity))
+    roots = extend(roots, _compare_blocks(rooted(large, roots, "id", "root"), units, similarity))
 
     classes = rooted(copies, roots, "first", "class_id").select(F.col("id").alias("_id"), "class_id")
     return (docs.select(F.col(key)).join(classes, F.col(key) == F.col("_id"), "left")
             .select(key, F.coalesce("class_id", key).alias("class_id")))
 
 
-def _compare_blocks(large: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _compare_blocks(large: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
     """Links between the roots that large buckets still hold apart.
 
     Buckets that have a root in common are one group.  Its documents are cut
@@ -181,8 +181,8 @@ def _compare_blocks(large: DataFrame, texts: DataFrame, similarity: float) -> Da
     dealt = (members.join(blocks, "group").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", "root", "group", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
-    kind = texts.schema["id"].dataType.simpleString()
-    return dealt.join(_unit_table(texts, members), "id").groupBy("group", "p", "q").applyInArrow(
+    kind = units.schema["id"].dataType.simpleString()
+    return dealt.join(units, "id").groupBy("group", "p", "q").applyInArrow(
         lambda table: _linked_roots(table, similarity), f"a {kind}, b {kind}")
 
 
@@ -222,15 +222,16 @@ def _alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _unit_table(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Units of weight of the texts whose id is asked for."""
-    asked = texts.join(ids.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    return asked.mapInArrow(_units, f"id {texts.schema['id'].dataType.simpleString()}, units array<int>")
+    """Units of weight of the texts whose id is asked for, written once for all comparisons.
+
+    Texts are dealt out by id at every size of the list, since the list grows with them.
+    """
+    asked = texts.join(ids.distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
+    return materialize(asked.mapInArrow(_units, f"id {texts.schema['id'].dataType.simpleString()}, units array<int>"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shared weight is at least ``similarity`` of their joint weight, compared in full."""
-    pairs = materialize(pairs.select("a", "b"))
-    units = _unit_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     shared = F.size(F.array_intersect("ua", "ub"))
     return materialize(pairs.join(units.toDF("a", "ua"), "a").join(units.toDF("b", "ub"), "b")
                        .filter(shared >= similarity * (F.size("ua") + F.size("ub") - shared)).select("a", "b"))

@@ -109,22 +109,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     no words.  Rows with equal keys don't take words from each other, and a row
     without a key neither takes nor loses any.  Other columns are not read.
 
-    Texts are shuffled once, by key; a passage that very many documents have is
+    Texts are shuffled twice, by key; a passage that very many documents have is
     reduced to its first document before the shuffle.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     kind = f"id {rows.schema['id'].dataType.simpleString()}"
     blocks = rows.filter("id is not null").mapInArrow(_blocks, f"{kind}, row long, block long, place int")
-    # Written first, so that the join below can split the blocks that very many documents have.
+    # Written first, so that the join below can split the blocks that very many documents have; so are the windows.
     first = materialize(blocks.groupBy("block").agg(F.min("id").alias("first"), F.min_by("place", "id").alias("at"), F.max("id").alias("last"))
                         .filter("first < last").drop("last"))
     hits = materialize(blocks.join(first, "block").groupBy("id", "row").agg(F.collect_set(F.struct(
         "place", (F.col("place") - F.col("at")).alias("shift"),
         F.when(F.col("first") < F.col("id"), F.xxhash64("first")).alias("source"))).cast(HITS).alias("hits")))
-    parsed = rows.join(hits, ["id", "row"], "left")  # written alike in both places below, so texts are shuffled once
-    windows = parsed.mapInArrow(_open_windows, f"{kind}, row long, w1 long, w2 int, start int")
-    earliest = windows.groupBy("w1", "w2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
+    parsed = rows.join(hits, ["id", "row"], "left")
+    windows = materialize(parsed.mapInArrow(_open_windows, f"{kind}, row long, w1 long, w2 int, start int"))
+    earliest = materialize(windows.groupBy("w1", "w2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last"))
     starts = materialize(windows.join(earliest, ["w1", "w2"]).filter("first < id").groupBy("id", "row").agg(F.collect_set("start").alias("starts")))
     return (parsed.join(starts, ["id", "row"], "left").mapInArrow(_cut, f"{kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", key))

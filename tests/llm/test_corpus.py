@@ -124,10 +124,28 @@ def test_repeated_lines_equal_brute_force(spark):
                 kept.append(line)
             seen += [line] if line.strip() else []
         expected[key] = None if text is None else "\n".join(kept)
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(key, text, 1, 2, 3) for key, text in enumerate(texts)], "doc_id long, text string, _row int, repeated int, doc int")
+    assert line_dedup.drop_repeated_lines(table).columns == table.columns
     assert {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(table).collect()} == expected
 
 
+def test_lines_with_equal_hashes_are_compared_by_character(spark):
+    # Strings of two letters in this order and in the opposite one have equal polynomial hashes of 64 bits.
+    signs = ["ab"[bin(at).count("1") % 2] for at in range(2048)]
+    first, second = "".join(signs), "".join("b" if sign == "a" else "a" for sign in signs)
+    half = "c" * 2100
+    texts = [half + first, half + second, half + first + "c"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert line_dedup.variant_hashes(texts[0])[0] == line_dedup.variant_hashes(texts[1])[0]
+    assert [row.text for row in line_dedup.drop_repeated_lines(table).orderBy("doc_id").collect()] == [*texts[:2], ""]
+
+
+def test_short_lines_can_be_compared_too(spark):
+    table = spark.createDataFrame([(1, "house"), (2, "mouse"), (3, "hose")], "doc_id long, text string")
+    kept = {shortest: [row.text for row in line_dedup.drop_repeated_lines(table, shortest=shortest).orderBy("doc_id").collect()] for shortest in (1, 20)}
+    assert kept == {1: ["house", "", ""], 20: ["house", "mouse", "hose"]}
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     item, other = prose(30), prose(40)
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, "too short"), (4, None)], "item_id long, text string")
@@ -140,6 +158,61 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert kept.columns == table.columns and {row.doc_id for row in kept.collect()} == {2, 3, 4, 5}
 
 
+def brute_tiles(item, document):
+    """Greedy string tiling as it is defined: mark a longest match of unmarked words until none of five words is left."""
+    marked, other, sizes = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(document)):
+                size = 0
+                while i + size < len(item) and j + size < len(document) and item[i + size] == document[j + size] and not {i + size} & marked and not {j + size} & other:
+                    size += 1
+                best = max(best, (size, -i, -j))
+        size, i, j = best[0], -best[1], -best[2]
+        if size < decontaminate.SHORTEST:
+            return sizes
+        marked |= {*range(i, i + size)}
+        other |= {*range(j, j + size)}
+        sizes.append(size)
+
+
+def test_tiles_equal_brute_force(spark):
+    for _ in range(150):
+        words = [str(at) for at in range(CHANCE.randint(5, 30))]  # without repeats in the item, the longest matches are unique but for ties
+        cuts = sorted(CHANCE.sample(range(len(words) + 1), 2))
+        document = words[cuts[1] :] + ["x"] * CHANCE.randint(0, 2) + words[cuts[0] : cuts[1]] + words[: cuts[0]]
+        seeds = [(i, j) for i in range(len(words) - 4) for j in range(len(document) - 4) if words[i : i + 5] == document[j : j + 5]]
+        assert sorted(size for _, _, size in decontaminate.tile(seeds)) == sorted(brute_tiles(words, document))
+
+
+def test_short_items_and_unspaced_scripts(spark):
+    items = [(1, "Who wrote Faust?"), (2, "two words"), (3, "日本の首都はどこですか"), (4, "Who wrote Faust?"), (5, "one two three four")]
+    texts = ["so who wrote  FAUST, then who wrote faust", "two words only", "問題:日本の首都はどこですか。答え", "who wrote", "one two three", "one two three four"]
+    found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_id, row.coverage) for row in found.collect()) == [(0, 1, 1.0), (0, 4, 1.0), (2, 3, 1.0), (5, 5, 1.0)]
+
+
+def test_near_copies_around_the_bound_equal_a_full_comparison(spark):
+    texts = {}
+    for group in range(40):
+        words = prose(150)
+        for key in range(group * 5, group * 5 + 5):
+            some = list(words)
+            for at in CHANCE.sample(range(150), CHANCE.randint(0, 4)):
+                some[at] = f"new{key}"
+            texts[key] = some
+    sets = {key: {tuple(words[at : at + 5]) for at in range(146)} for key, words in texts.items()}
+    root = {key: key for key in texts}
+    for b in texts:
+        for a in range(b - b % 5, b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {key: low if value == high else value for key, value in root.items()}
+    table = spark.createDataFrame([(key, " ".join(words)) for key, words in texts.items()], "doc_id long, text string")
+    assert len(set(root.values())) > 45 and {row.doc_id: row.class_id for row in near_dedup.find_classes(table).collect()} == root
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for operator in (passages.remove_repeats, suffixes.find_shared, near_dedup.find_classes, line_dedup.report_repeated_lines):
