@@ -123,12 +123,13 @@ def dedupe_site_hours(df: DataFrame) -> DataFrame:
 
 
 def mask_spikes(df: DataFrame, col: str = "inflow", q: float = 0.999, factor: float = 10.0,
-                key: str = "damcode") -> DataFrame:
+                key: str = "damcode", floor: float = 0.0) -> DataFrame:
     """Null isolated spikes of ``col``, keeping the raw value and a flag.
 
     A value is a spike when it exceeds ``factor`` times both the key's exact
     ``q`` percentile of positive values and the larger of its neighbouring
-    rows (adjacent rows in time order; a missing neighbour counts as 0).
+    rows (adjacent rows in time order; a missing neighbour counts as 0, and the larger one as
+    ``floor`` at least).
     Both windows are partitioned by the key, so they share one exchange.
     """
     by_site = Window.partitionBy(key)
@@ -137,7 +138,7 @@ def mask_spikes(df: DataFrame, col: str = "inflow", q: float = 0.999, factor: fl
     prev_v = F.coalesce(F.lag(value).over(ordered), F.lit(0.0))
     next_v = F.coalesce(F.lead(value).over(ordered), F.lit(0.0))
     pct = F.col("_pct")
-    spike = pct.isNotNull() & (value > factor * pct) & (value > factor * F.greatest(prev_v, next_v))
+    spike = pct.isNotNull() & (value > factor * pct) & (value > factor * F.greatest(prev_v, next_v, F.lit(floor)))
     return (
         df.withColumn("_pct", F.percentile(F.when(value > 0, value), F.lit(q)).over(by_site))
         .withColumn(f"{col}_raw", value)

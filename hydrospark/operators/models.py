@@ -79,7 +79,7 @@ def fit_models(train: DataFrame, features: list[str], rounds: int = 300, rate: f
         _fit_group(features, rounds, rate, tag), MODEL_SCHEMA)
 
 
-def _score_group(features: list[str], columns: list[str], clip: bool):
+def _score_group(features: list[str], columns: list[str]):
     def score(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
             return rows.assign(pred=pd.Series(dtype=float))[[*columns, "pred"]]
@@ -88,14 +88,12 @@ def _score_group(features: list[str], columns: list[str], clip: bool):
         else:
             model = boosting.Booster.from_bytes(models["model"].iloc[0])
             pred = rows["s3"].to_numpy(dtype=float) + model.predict(rows[features].to_numpy(dtype=float))
-            if clip:
-                pred = np.maximum(pred, 0.0)
         pred = np.where(rows["s3"].isna().to_numpy(), np.nan, pred)
         return rows[columns].assign(pred=pred)
     return score
 
 
-def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str], clip: bool = False) -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
     """``pred = s3 + model(features)`` per row, pairing rows and models by ``keys`` with ``cogroup``.
 
     Returns damcode, ts, horizon, any further keys, and pred.
@@ -105,7 +103,28 @@ def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[st
     r = rows.select(*cols)
     out = list(dict.fromkeys(["damcode", "ts", "horizon", *keys]))
     schema = ", ".join(f"{name} {r.schema[name].dataType.simpleString()}" for name in out)
-    return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_group(features, out, clip), f"{schema}, pred double")
+    return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_group(features, out), f"{schema}, pred double")
+
+
+def score_horizons(rows: DataFrame, models: DataFrame, features: list[str], horizons: tuple[int, ...] = CROSSFIT_HORIZONS) -> DataFrame:
+    """(damcode, ts, model_fold, horizon, pred): every row forecast at all horizons by the models of its ``model_fold``.
+
+    A row goes to Python once, where it meets all models of its site and fold.
+    Forecasts are at least 0, and NULL without ``s3`` or a model.
+    """
+    ship_package(rows.sparkSession)
+    keys = ["damcode", "model_fold"]
+
+    def forecast(part: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        inputs, base = part[features].to_numpy(dtype=float), part["s3"].to_numpy(dtype=float)
+        known = {int(horizon): boosting.Booster.from_bytes(model) for horizon, model in zip(stored["horizon"], stored["model"], strict=True)}
+        found = [part[["damcode", "ts", "model_fold"]].assign(
+            horizon=h, pred=np.maximum(base + known[h].predict(inputs), 0.0) if h in known and len(part) else np.nan) for h in horizons]
+        return pd.concat(found)
+
+    rows = rows.select(*keys, "ts", "s3", *[c for c in features if c != "s3"])
+    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(
+        forecast, "damcode string, ts timestamp_ntz, model_fold string, horizon int, pred double")
 
 
 def fit_predict(mart: DataFrame, split: DataFrame, features: list[str], rounds: int = 300, rate: float = 0.05,
@@ -234,11 +253,10 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
     year = F.year("ts")
     rows = mart.select("damcode", "ts", *[c for c in features if c != "s3"], "s3", *[f"y{h}" for h in horizons],
                        fold_of(year).alias("fold"), other_fold(year).alias("model_fold"))
-    long = rows.select("*", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
-    target = F.element_at(F.create_map(*[x for h in horizons for x in (F.lit(h), F.col(f"y{h}"))]),
-                          F.col("horizon"))
-    long = long.withColumn("y", target)
-    train = long.where(F.col("fold").isNotNull() & F.col("s3").isNotNull() & F.col("y").isNotNull())
+    # Each model is fitted by a task of its own, which needs its own copy of the training rows.
+    train = rows.where(F.col("fold").isNotNull() & F.col("s3").isNotNull()).select(
+        "*", F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"y{h}").alias("y")) for h in horizons])).alias("_h"))
+    train = train.select("*", "_h.*").where(F.col("y").isNotNull())
     counts = train.groupBy("damcode", "fold", "horizon").agg(F.count("*").alias("_n"))
     train = train.join(counts.where(F.col("_n") >= min_rows), ["damcode", "fold", "horizon"], "left_semi")
     cols = ["damcode", "ts", "horizon", "fold", "s3", "y", *[c for c in features if c != "s3"]]
@@ -253,9 +271,7 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
 
     models = train.select(*cols).groupBy("damcode", "horizon", "fold").applyInPandas(fit, MODEL_SCHEMA)
     models = models.withColumnRenamed("tag", "model_fold")
-    preds = score(long.withColumn("horizon", F.col("horizon").cast("int")), models, features,
-                  ["damcode", "horizon", "model_fold"], clip=True)
-    return models, preds.select("damcode", "ts", "horizon", other_fold(year).alias("model_fold"), "pred")
+    return models, score_horizons(rows, models, features, horizons).select("damcode", "ts", "horizon", "model_fold", "pred")
 
 
 def surge_underforecast(forecasts: DataFrame, targets: DataFrame) -> DataFrame:

@@ -36,15 +36,15 @@ def storm_events(grid: DataFrame, gap: int = 6, min_total: float = 30.0) -> Data
     )
 
 
-def smoothed_inflow(grid: DataFrame) -> DataFrame:
-    """Centred 3-hour mean of positive inflow (``sm``) per grid row."""
+def smoothed_inflow(grid: DataFrame, positive: bool = True) -> DataFrame:
+    """Centred 3-hour mean of positive inflow, or of all, (``sm``) per grid row."""
     w = Window.partitionBy("damcode").orderBy("hidx").rowsBetween(-1, 1)
-    pos = F.when(F.col("inflow") > 0, F.col("inflow"))
+    pos = F.when(F.col("inflow") > 0, F.col("inflow")) if positive else F.col("inflow")
     return grid.select("damcode", "hidx", F.avg(pos).over(w).alias("sm"))
 
 
 def response_lags(grid: DataFrame, events: DataFrame, before: int = 24, after: int = 72,
-                  ratio: float = 1.5, rise: float = 5.0) -> DataFrame:
+                  ratio: float = 1.5, rise: float = 5.0, positive: bool = True) -> DataFrame:
     """Per storm: hours from rain peak and centroid to the smoothed inflow peak.
 
     Peak = first hour of the largest ``sm`` in ``[start, end + after]``; base =
@@ -52,7 +52,7 @@ def response_lags(grid: DataFrame, events: DataFrame, before: int = 24, after: i
     a clear response (no base, peak below ``ratio`` x base or ``rise`` above it,
     or a negative lag) are dropped.
     """
-    sm = smoothed_inflow(grid)
+    sm = smoothed_inflow(grid, positive)
     hours = events.select(
         "damcode", "start_hidx", "end_hidx", "peak_hidx", "centroid", "total_mm",
         F.explode(F.sequence(F.col("start_hidx") - before, F.col("end_hidx") + after)).alias("hidx"),
@@ -190,3 +190,31 @@ def largest_events(lags: DataFrame, k: int = 12) -> DataFrame:
     return top.select(
         F.row_number().over(w).alias("rank"), "damcode", "rain_peak", "inflow_peak", "lag_h", "peak_inflow",
         "base_inflow", "rain_total")
+
+
+def hidden_rain(gauges: DataFrame) -> DataFrame:
+    """Rain of the hours in which a gauge has no reading, from its running yearly total.
+
+    For neighbouring totals of one year, one row if hours between them lack
+    their rain: the first and last such hour, their number, and what the totals
+    gained beyond the known rain.  Midnight on 1 January ends the old year.
+    """
+    order = Window.partitionBy("damcode", "stn").orderBy("hidx")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    known = F.col("rain_mm").isNotNull()
+    rows = gauges.where(F.col("kind") == "rain").select(
+        "damcode", "stn", "hidx", "ts", "rain_mm", "cum_mm", F.sum("rain_mm").over(upto).alias("rain"), F.count("rain_mm").over(upto).alias("n"))
+    # Known hours that follow each other make a run; the hours next to it are open.
+    run = Window.partitionBy("damcode", "stn", "_run")
+    rows = (rows.withColumn("_run", F.when(known, F.col("hidx") - F.col("n")))
+            .withColumn("open_before", F.when(known, F.min("hidx").over(run) - 1).otherwise(F.col("hidx")))
+            .withColumn("_end", F.when(known, F.max("hidx").over(run) + 1).otherwise(F.col("hidx"))))
+    follows = F.lead("hidx").over(order) == F.col("hidx") + 1
+    rows = rows.withColumn("open_after", F.when(follows, F.lead("_end").over(order)).otherwise(F.col("hidx") + 1))
+    totals = rows.where(F.col("cum_mm").isNotNull()).withColumn("year", F.year(F.timestamp_add("HOUR", F.lit(-1), F.col("ts"))))
+    before = lambda name: F.lag(name).over(Window.partitionBy("damcode", "stn", "year").orderBy("hidx"))
+    gained = F.col("cum_mm") - before("cum_mm") - (F.coalesce("rain", F.lit(0.0)) - F.coalesce(before("rain"), F.lit(0.0)))
+    hours = F.col("hidx") - before("hidx") - (F.col("n") - before("n"))
+    at = lambda hidx: F.timestamp_add("HOUR", hidx - F.col("hidx"), F.col("ts"))
+    return totals.select("damcode", "stn", at(before("open_after")).alias("from_ts"), at(F.col("open_before")).alias("to_ts"),
+                         hours.alias("hours"), F.round(gained, 3).alias("rain_mm")).where(F.col("hours") > 0)

@@ -50,7 +50,8 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     return M.temporal_split(feature_mart_frame(spark, root, upstream=False))
 
 
-def _predictions(spark: SparkSession, root: str):
+def predictions(spark: SparkSession, root: str):
+    """(models, held-out predictions, training targets) of the models with base features."""
     mart = _mart(spark, root)
     return _fit_and_score(mart, materialize(M.temporal_split(mart)), Fe.BASE_FEATURES)
 
@@ -66,19 +67,25 @@ def _fit_and_score(mart: DataFrame, split: DataFrame, feats: list[str], tag: str
     return models, materialize(preds), train_y
 
 
-def fit_predict_inflow(spark: SparkSession, root: str) -> DataFrame:
-    """Validation and test predictions of one boosted model per site and horizon."""
-    return _predictions(spark, root)[1].select("damcode", "ts", "horizon", "split", "s3", "y", "pred")
+def fit_predict_inflow(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validation and test predictions of one boosted model per site and horizon.
+
+    The models are stored in the table ``models`` under ``out``, by default a
+    fresh folder under the warehouse location.
+    """
+    models, preds, _ = predictions(spark, root)
+    models.write.mode("overwrite").parquet(f"{out or L.run_folder(spark, 'forecast_models')}/models")
+    return preds.select("damcode", "ts", "horizon", "split", "s3", "y", "pred")
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored models: one row per site and horizon."""
-    return _predictions(spark, root)[0]
+    return predictions(spark, root)[0]
 
 
 def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
     """Test-period skill of the models against persistence per site and horizon."""
-    _, preds, train_y = _predictions(spark, root)
+    _, preds, train_y = predictions(spark, root)
     return M.forecast_skill(preds, train_y)
 
 
@@ -120,7 +127,7 @@ def feature_ablation(spark: SparkSession, root: str, out: str | None = None) ->
 
 def residual_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per site: validation threshold of the 6-hour residual and flagged test hours."""
-    _, preds, _ = _predictions(spark, root)
+    _, preds, _ = predictions(spark, root)
     return M.residual_anomalies(M.flag_residuals(preds))
 
 
@@ -130,7 +137,7 @@ def anomaly_episodes(spark: SparkSession, root: str, out: str | None = None) ->
     The trace around each site's worst episode is written to ``out`` (by
     default a fresh folder under the warehouse location) as ``worst_episode_trace``.
     """
-    _, preds, _ = _predictions(spark, root)
+    _, preds, _ = predictions(spark, root)
     flags = M.flag_residuals(preds)
     episodes = materialize(M.anomaly_episodes(flags))
     trace = M.worst_episode_trace(flags, episodes, preds)
@@ -140,7 +147,7 @@ def anomaly_episodes(spark: SparkSession, root: str, out: str | None = None) ->
 
 def worst_episode_trace(spark: SparkSession, root: str) -> DataFrame:
     """Actual and predicted 6-hour inflow around each site's worst anomaly, at target time."""
-    _, preds, _ = _predictions(spark, root)
+    _, preds, _ = predictions(spark, root)
     flags = M.flag_residuals(preds)
     return M.worst_episode_trace(flags, M.anomaly_episodes(flags), preds)
 

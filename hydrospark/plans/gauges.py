@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrospark.operators import balance as W
+from hydrospark.operators import storms as S
 from hydrospark.plans import cleaning
 from hydrospark.session import materialize
 from hydrospark.sources import layouts as L
@@ -22,6 +23,11 @@ def gauge_lead_times(spark: SparkSession, root: str) -> DataFrame:
     return W.gauge_lead_times(materialize(cleaning.clean_site_hourly(spark, root)), materialize(cleaning.clean_gauges(spark, root)))
 
 
+def hidden_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Rain that fell while a gauge's hourly readings were missing."""
+    return S.hidden_rain(cleaning.clean_gauges(spark, root))
+
+
 def heavy_rain_watch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Site-hours with a gauge at 20 mm or more in six hours, watched over the rain feed as a stream.
 

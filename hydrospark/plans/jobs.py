@@ -182,6 +182,31 @@ def input_ladder_study(spark: SparkSession, root: str, out: str | None = None) -
     return _save(M.input_ladder(_save(M.with_persistence(skills), f"{out}/skill", None)), f"{out}/comparison", None)
 
 
+def cleaning_effect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Storm lags and forecast error with all cleaning rules, and with one left out at a time.
+
+    Without ``comma``, numbers with commas are lost; without ``hour24``, the
+    readings of that hour; without ``spikes``, none is masked; without
+    ``nonpositive``, the smoothed inflow also counts values of 0 and less.
+    """
+    out = out or L.run_folder(spark, "cleaning_effect")
+    raw = RawTables(spark, root).dam_hourly
+    plain = {name: F.when(~F.contains(name, F.lit(",")), F.col(name)) for name in C.SITE_MEASURES}
+    grid = _save(C.clean_site_hourly(raw), f"{out}/none")
+    grids = {"none": grid, "spikes": grid.withColumn("inflow", F.col("inflow_raw")), "nonpositive": grid,
+             "comma": _save(C.clean_site_hourly(raw.withColumns(plain)), f"{out}/comma"),
+             "hour24": _save(C.clean_site_hourly(raw.where(~F.trim("obsrdt").endswith("24시"))), f"{out}/hour24")}
+    report = None
+    for name, hours in grids.items():
+        lags = S.response_lags(hours, S.storm_events(hours), positive=name != "nonpositive")
+        fleet = S.lag_summary(lags).where(F.col("damcode").isNull()).select(F.lit(name).alias("left_out"), "sites", "events", "lag_median")
+        errors = Bl.forecast_pairs(hours).agg(F.lit(name).alias("left_out"), F.avg(F.abs(F.col("actual") - F.col("persistence"))).alias("mae_persist"))
+        known = hours.agg(F.lit(name).alias("left_out"), F.count("inflow").alias("hours"))
+        row = known.join(fleet, "left_out").join(errors, "left_out")
+        report = row if report is None else report.unionByName(row)
+    return _save(report.select("left_out", "hours", "sites", "events", "lag_median", "mae_persist"), f"{out}/effect", None)
+
+
 def replay_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Scenario picks, replay windows, assessment and the backtest scorecard."""
     out = out or L.run_folder(spark, "replay")

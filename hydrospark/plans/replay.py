@@ -53,9 +53,7 @@ def pick_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_forecasts(mart: DataFrame, models: DataFrame, wanted: DataFrame, features: list[str] = Fe.BASE_FEATURES) -> DataFrame:
     """Forecasts for the wanted (damcode, ts, model_fold), each by the models of its own fold."""
-    rows = mart.join(wanted, ["damcode", "ts"])
-    long = rows.select("*", F.explode(F.array(*[F.lit(h) for h in M.CROSSFIT_HORIZONS])).alias("horizon"))
-    return M.score(long, models, features, ["damcode", "horizon", "model_fold"], clip=True)
+    return M.score_horizons(mart.join(wanted, ["damcode", "ts"]), models, features)
 
 
 def replay_tables(spark: SparkSession, root: str, long: bool = False) -> Replay:
@@ -172,7 +170,8 @@ def site_report(spark: SparkSession, root: str) -> DataFrame:
 
     raw = RawTables(spark, root).dam_hourly
     quality = Q.site_quality(grid, repair_timestamps(raw, "site"))
-    skill = forecasting.forecast_skill(spark, root)
-    anomalies = forecasting.residual_anomalies(spark, root)
+    _, preds, train_y = forecasting.predictions(spark, root)
+    skill = M.forecast_skill(preds, train_y)
+    anomalies = M.residual_anomalies(M.flag_residuals(preds))
     trace = S.representative_event(lags, summary, grid)
     return B.site_report(st.sites, summary, quality, skill, anomalies, trace)

@@ -119,3 +119,21 @@ def test_site_kind_and_basin(spark):
     assert [out[c]["kind"] for c in sorted(out)] == ["dam", "weir", "regulating", "barrage"]
     assert out["1000001"]["basin_km2"] == 1200.0 and out["1000001"]["basin"] == "한강"
     assert out["9000004"]["basin"] == "기타" and not out["2000002"]["judgeable"]
+
+
+def test_spike_floor_stands_in_for_small_neighbours(spark):
+    start = dt.datetime(2023, 1, 1)
+    rows = spark.createDataFrame([("a", start + dt.timedelta(hours=at), 0.001 if at % 2000 else 0.5) for at in range(4001)], "damcode string, ts timestamp_ntz, inflow double")
+    masked = {floor: C.mask_spikes(rows, floor=floor).where("inflow_outlier").count() for floor in (0.0, 0.04, 1.0)}
+    assert masked == {0.0: 3, 0.04: 3, 1.0: 0}
+
+
+def test_each_rule_left_out_changes_what_it_should(spark, small_dir, scratch_dir):
+    from hydrospark.plans import analysis, jobs
+
+    rows = {row.left_out: row for row in jobs.cleaning_effect(spark, small_dir, scratch_dir).collect()}
+    assert rows.keys() == {"none", "comma", "hour24", "spikes", "nonpositive"}
+    fleet = analysis.lag_summary(spark, small_dir).where("damcode is null").first()
+    assert (rows["none"].sites, rows["none"].events, rows["none"].lag_median) == (fleet.sites, fleet.events, fleet.lag_median)
+    assert (rows["nonpositive"].hours, rows["nonpositive"].mae_persist) == (rows["none"].hours, rows["none"].mae_persist)
+    assert rows["comma"].hours < rows["none"].hours > rows["hour24"].hours and rows["spikes"].hours >= rows["none"].hours

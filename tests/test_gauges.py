@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hydrospark.operators import audit, balance
+from hydrospark.operators import audit, balance, storms
 from hydrospark.streaming import rain_watch
 from sqlcheck import assert_matches_sql
 
@@ -15,11 +15,23 @@ RAW_RAIN = "q_damcode string, q_stn string, q_from string, q_to string, obsrdt s
 
 
 @pytest.mark.parametrize("module,name", [
-    ("gauges", "water_balance"), ("gauges", "gauge_lead_times"), ("gauges", "heavy_rain_watch"), ("collection", "load_reconciliation")])
+    ("gauges", "water_balance"), ("gauges", "gauge_lead_times"), ("gauges", "heavy_rain_watch"), ("gauges", "hidden_rain"),
+    ("collection", "load_reconciliation")])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
     assert_matches_sql(spark, module, name, odd_dir)
 
 
+def test_rain_hidden_in_gaps(spark):
+    last = 8760  # midnight after the last hour of 2006, which belongs to its total
+    readings = {1: (None, 10.0), 4: (1.5, 14.5), 5: (0.0, 14.5), 9: (2.0, None), 10: (None, 20.0), last: (None, 30.0), last + 1: (0.5, 0.5), last + 3: (0.5, 0.8)}
+    start = dt.datetime(2006, 1, 1)
+    rows = [("rain", "a", "g", start + dt.timedelta(hours=at), at, *values) for at, values in readings.items()]
+    table = spark.createDataFrame(rows, "kind string, damcode string, stn string, ts timestamp_ntz, hidx int, rain_mm double, cum_mm double")
+    found = {(int((row.from_ts - start).total_seconds() // 3600), int((row.to_ts - start).total_seconds() // 3600)): (row.hours, row.rain_mm)
+             for row in storms.hidden_rain(table).collect()}
+    assert found == {(2, 3): (2, 3.0), (6, 10): (4, 3.5), (11, last): (last - 10, 10.0), (last + 2, last + 2): (1, -0.2)}
+
+
 def grid_of(spark, rows):
     start = dt.datetime(2006, 1, 1)
     return spark.createDataFrame([(site, start + dt.timedelta(hours=at), at, *rest) for site, at, *rest in rows],
