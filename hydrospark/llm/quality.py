@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 WHITE = " \t\n\u000b\f\r"
 #: Consecutive words that make a repetition when found twice in a text.
 RUN = 8
+#: Languages whose commonest words are listed.  Texts in others, or in another script than theirs, aren't judged by such words.
+LANGUAGES = ("en", "fr", "de", "es")
+#: Texts in Latin letters have fewer bytes than this for each character.
+OTHER_SCRIPT = 1.5
 #: The commonest words of English, French, German and Spanish.
 STOP_WORDS = (
     "a", "and", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to", "was", "with",
@@ -49,16 +53,21 @@ def _joined(hashes: str, reach: int) -> Column:
     return F.transform(hashes, lambda one, at: F.xxhash64(one, F.get(hashes, at + reach)))
 
 
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str | None = None) -> DataFrame:
     """The key column and the counts that rules are made of, one row per input row.
 
-    A null text has no words and no lines.  Other columns are not read.
+    A null text has no words and no lines.  ``language`` names a column of
+    language codes; a null code may be any of ``LANGUAGES``.  In a text without
+    a list of stop words each word counts as one.  Other columns are not read.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.trim(whole, F.lit(WHITE))
+    listed = F.octet_length(whole) <= OTHER_SCRIPT * F.length(whole)
+    if language:
+        listed &= F.coalesce(F.lower(language).isin(*LANGUAGES), F.lit(True))
     # Each array is used more than once below it, so that the optimizer keeps the steps apart.
     steps = (docs.select(
-        F.col(key), whole.alias("_text"),
+        F.col(key), whole.alias("_text"), listed.alias("_listed"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+")).alias("_words"),
         F.filter(F.split(whole, "\n"), lambda line: F.trim(line, F.lit(WHITE)) != "").alias("_lines"))
         .withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
@@ -84,7 +93,8 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         "n_symbols": F.length(F.regexp_replace("_text", "[^#*$%&|<>]+", "")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
-        "n_stop_words": F.size(F.filter("_words", lambda word: word.isin(*STOP_WORDS, *(stop.capitalize() for stop in STOP_WORDS)))),
+        "n_stop_words": F.when(F.col("_listed"), F.size(F.filter("_words", lambda word: word.isin(
+            *STOP_WORDS, *(stop.capitalize() for stop in STOP_WORDS))))).otherwise(F.size("_words")),
         "n_lines": F.size("_lines"),
     }
     return steps.select(key, *(count.cast("long").alias(name) for name, count in counts.items()))
@@ -95,16 +105,20 @@ def passes(rules: Iterable[Rule] = RULES) -> Column:
     return reduce(and_, (F.coalesce(F.try_divide(rule.measure, rule.per), F.lit(0.0)).between(rule.least, rule.most) for rule in rules))
 
 
-def judge(docs: DataFrame, rules: Iterable[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: Iterable[Rule] = RULES, key: str = "doc_id", text: str = "text", language: str | None = None) -> DataFrame:
     """:func:`measure` with ``base_failed`` (too short or mostly repetition) and ``kept`` (no rule is broken either)."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     # The row number, always true here, keeps a filter on ``kept`` above this step. Below it the filter
     # would spell out all steps of the measures within each other, which takes time without end.
     kept = ~F.col("base_failed") & passes(rules) & (F.monotonically_increasing_id() >= 0)
-    return measure(docs, key, text).withColumn("base_failed", failed).withColumn("kept", kept)
+    return measure(docs, key, text, language).withColumn("base_failed", failed).withColumn("kept", kept)
 
 
-def keep_good(docs: DataFrame, rules: Iterable[Rule] = RULES, text: str = "text") -> DataFrame:
-    """The rows that pass, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return judge(rows, rules, key="row").filter("kept").select("row.*")
+def keep_good(docs: DataFrame, rules: Iterable[Rule] = RULES, text: str = "text", language: str | None = None) -> DataFrame:
+    """The rows that pass, with all their columns.
+
+    A null text has too few words to pass.  Repeated rows pass or go together.
+    """
+    code = F.col(language) if language else F.lit(None).cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), code.alias("language"))
+    return judge(rows, rules, key="row", language="language").filter("kept").select("row.*")

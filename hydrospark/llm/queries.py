@@ -59,7 +59,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return quality.judge(_table(spark, root, "documents"))
+    return quality.judge(_table(spark, root, "documents"), language="lang")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
