@@ -15,7 +15,7 @@ from hydrospark.session import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out documents that are too short, repetitive or not prose."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, language="lang")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
