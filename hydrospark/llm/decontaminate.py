@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from hydrospark.llm.words import Words, run_hashes, split_words, text_slices, word_hashes
 from hydrospark.session import ship_package
@@ -46,10 +46,11 @@ class Items(NamedTuple):
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def plain_words(text: Column) -> Column:
-    """Lower-case letters, marks and digits, with one space in place of anything else."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.when(plain.rlike(UNSPACED), F.regexp_replace(plain, f"({UNSPACED})", " $1 ")).otherwise(plain)
+def plain_words(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, text) with lower-case letters, marks and digits, and one space in place of anything else."""
+    plain = rows.select(F.col(key).alias("key"), F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ").alias("text"))
+    unspaced = (F.octet_length("text") > F.length("text")) & F.col("text").rlike(UNSPACED)
+    return plain.select("key", F.when(unspaced, F.regexp_replace("text", f"({UNSPACED})", " $1 ")).otherwise(F.col("text")).alias("text"))
 
 
 def _runs(words: Words, hashes: np.ndarray, size: int = SHORTEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,11 +128,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = benchmark.select(F.col(item_key).alias("id"), plain_words(F.col(item_text)).alias("text"))
+    items = plain_words(benchmark, item_key, item_text).withColumnRenamed("key", "id")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    rows = docs.select(F.col(key), plain_words(F.col(text)).alias("text"))
-    schema = (f"`{key}` {rows.schema[key].dataType.simpleString()}, `{item_key}` {items.schema['id'].dataType.simpleString()}, "
+    rows = plain_words(docs, key, text)
+    schema = (f"`{key}` {rows.schema["key"].dataType.simpleString()}, `{item_key}` {items.schema['id'].dataType.simpleString()}, "
               "coverage double, n_tiles int")
     found = [rows.mapInArrow(_search(spark.sparkContext.broadcast(index_items(
         block.column("id").to_pylist(), block.column("text").combine_chunks())), covered, schema), schema)
@@ -165,7 +166,7 @@ def _search(shared, covered: float, schema: str):
                     marked = sum(size for _, _, size in tiles)
                     if marked >= least:
                         leaks.append((row, items.ids[item], marked / float(items.lengths[item]), len(tiles)))
-            names = [batch.schema.names[0], schema.split("`")[3], "coverage", "n_tiles"]
+            names = [schema.split("`")[1], schema.split("`")[3], "coverage", "n_tiles"]
             columns = [batch.column(0).take(pa.array([leak[0] for leak in leaks], pa.int64())),
                        *(pa.array([leak[at] for leak in leaks], kind) for at, kind in ((1, None), (2, pa.float64()), (3, pa.int32())))]
             if leaks:
