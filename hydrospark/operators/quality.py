@@ -110,6 +110,15 @@ def site_quality(grid: DataFrame, stamped_raw: DataFrame) -> DataFrame:
     )
 
 
+# Counters of the rule summary for each clean table.
+_GAUGE_ITEMS = ("raw_rows", "test_station_rows", "clean_rows", "fix_comma", "fix_hour24")
+RULE_ITEMS = {
+    "site_hourly": ("raw_rows", "clean_rows", "fix_comma", "fix_hour24", "inflow_le0", "inflow_outlier", "is_gap"),
+    "site_daily": ("raw_rows", "clean_rows", "fix_comma", "inflow_le0"), "rain": _GAUGE_ITEMS, "river": _GAUGE_ITEMS,
+    "weather": ("raw_rows", "clean_rows", "rain_missing", "rain_blank_zero"),
+}
+
+
 def _long(dataset: str, agg_df: DataFrame, items: list[str]) -> DataFrame:
     stack = ", ".join(f"'{i}', CAST(`{i}` AS BIGINT)" for i in items)
     return agg_df.selectExpr(f"'{dataset}' AS dataset", f"stack({len(items)}, {stack}) AS (item, n)")
@@ -162,7 +171,10 @@ def rule_summary(raw: dict[str, DataFrame], clean: dict[str, DataFrame], kept_ga
         .unionByName(gauge_long)
         .unionByName(_long("weather", weather, ["clean_rows", "rain_missing", "rain_blank_zero"]))
     )
-    return out.select("dataset", "item", F.col("n").cast("bigint").alias("n"))
+    # A zero for each counter keeps those of tables without rows.
+    zeros = out.sparkSession.createDataFrame([(dataset, item, 0) for dataset, items in RULE_ITEMS.items() for item in items],
+                                             "dataset string, item string, n bigint")
+    return out.unionByName(zeros).groupBy("dataset", "item").agg(F.sum("n").alias("n"))
 
 
 def coverage_report(grid: DataFrame, start: str = "2020-01-01 00:00:00",
