@@ -204,14 +204,24 @@ def clean_site_hourly(raw: DataFrame, spike_q: float = 0.999, spike_factor: floa
     typed = normalize_measures(stamped)
     if not skew_safe:
         typed = typed.repartition("q_damcode")
-    deduped = dedupe_site_hours(typed)
-    masked = mask_spikes(deduped, "inflow", spike_q, spike_factor)
+    return site_grid(dedupe_site_hours(typed), spike_q, spike_factor)
+
+
+def site_grid(readings: DataFrame, spike_q: float = 0.999, spike_factor: float = 10.0) -> DataFrame:
+    """The complete hourly grid of site readings that hold one row per (damcode, ts)."""
+    masked = mask_spikes(readings, "inflow", spike_q, spike_factor)
     masked = masked.withColumn("inflow_le0", F.coalesce(F.col("inflow_raw") <= 0, F.lit(False)))
     masked = masked.withColumn("year", F.year("ts"))
     grid = fill_hourly_grid(masked)
     return grid.select(*GRID_COLUMNS)
 
 
+def grid_readings(grid: DataFrame) -> DataFrame:
+    """The readings that :func:`site_grid` made ``grid`` of."""
+    return grid.where(~F.col("is_gap")).withColumn("inflow", F.col("inflow_raw")).select(
+        "damcode", "ts", "hidx", *MEASURE_NAMES, "inflow_le0", "fix_hour24", "fix_comma")
+
+
 def mask_out_of_band(grid: DataFrame, cols: tuple[str, ...] = ("level_m", "storage"),
                      lo_q: float = 0.001, hi_q: float = 0.999, key: str = "damcode") -> DataFrame:
     """Null values far outside each site's central band, flagging removals.

@@ -33,6 +33,11 @@ LADDER["future_rain"] = LADDER["wetness"] + ["coming_rain"]
 MODEL_SCHEMA = "damcode string, horizon int, tag string, n_train bigint, model binary"
 
 
+def inputs_at(features: list[str], horizon: int) -> list[str]:
+    """The columns of ``features`` for one horizon: ``coming_rain`` reaches as far ahead as the forecast."""
+    return [f"coming{horizon}" if name == "coming_rain" else name for name in features]
+
+
 def temporal_split(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS, train_until: int = 2022,
                    validation_year: int = 2023, min_train: int = 5000, min_test: int = 2000) -> DataFrame:
     """(damcode, ts, horizon, split) for rows with ``s3`` and the target, site-horizons with enough rows."""
@@ -114,15 +119,17 @@ def score_horizons(rows: DataFrame, models: DataFrame, features: list[str], hori
     """
     ship_package(rows.sparkSession)
     keys = ["damcode", "model_fold"]
+    columns = list(dict.fromkeys(c for h in horizons for c in inputs_at(features, h)))
 
     def forecast(part: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        inputs, base = part[features].to_numpy(dtype=float), part["s3"].to_numpy(dtype=float)
+        base = part["s3"].to_numpy(dtype=float)
         known = {int(horizon): boosting.Booster.from_bytes(model) for horizon, model in zip(stored["horizon"], stored["model"], strict=True)}
         found = [part[["damcode", "ts", "model_fold"]].assign(
-            horizon=h, pred=np.maximum(base + known[h].predict(inputs), 0.0) if h in known and len(part) else np.nan) for h in horizons]
+            horizon=h, pred=np.maximum(base + known[h].predict(part[inputs_at(features, h)].to_numpy(dtype=float)), 0.0)
+            if h in known and len(part) else np.nan) for h in horizons]
         return pd.concat(found)
 
-    rows = rows.select(*keys, "ts", "s3", *[c for c in features if c != "s3"])
+    rows = rows.select(*keys, "ts", "s3", *[c for c in columns if c != "s3"])
     return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(
         forecast, "damcode string, ts timestamp_ntz, model_fold string, horizon int, pred double")
 
@@ -248,10 +255,15 @@ def other_fold(year: F.Column) -> F.Column:
 def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
                        horizons: tuple[int, ...] = CROSSFIT_HORIZONS, min_rows: int = 3000,
                        rounds: int = 200, rate: float = 0.06) -> tuple[DataFrame, DataFrame]:
-    """(models, forecasts): out-of-fold forecasts for every grid row and horizon."""
+    """(models, forecasts): out-of-fold forecasts for every grid row and horizon.
+
+    With ``coming_rain`` among the features, ``mart`` holds the rain of the
+    ``h`` hours to come as ``coming{h}`` (:func:`with_rain_sums`).
+    """
     ship_package(mart.sparkSession)
     year = F.year("ts")
-    rows = mart.select("damcode", "ts", *[c for c in features if c != "s3"], "s3", *[f"y{h}" for h in horizons],
+    inputs = [c for c in dict.fromkeys(c for h in horizons for c in inputs_at(features, h)) if c != "s3"]
+    rows = mart.select("damcode", "ts", *inputs, "s3", *[f"y{h}" for h in horizons],
                        fold_of(year).alias("fold"), other_fold(year).alias("model_fold"))
     # Each model is fitted by a task of its own, which needs its own copy of the training rows.
     train = rows.where(F.col("fold").isNotNull() & F.col("s3").isNotNull()).select(
@@ -259,11 +271,11 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
     train = train.select("*", "_h.*").where(F.col("y").isNotNull())
     counts = train.groupBy("damcode", "fold", "horizon").agg(F.count("*").alias("_n"))
     train = train.join(counts.where(F.col("_n") >= min_rows), ["damcode", "fold", "horizon"], "left_semi")
-    cols = ["damcode", "ts", "horizon", "fold", "s3", "y", *[c for c in features if c != "s3"]]
+    cols = ["damcode", "ts", "horizon", "fold", "s3", "y", *inputs]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable")
-        X = pdf[features].to_numpy(dtype=float)
+        X = pdf[inputs_at(features, int(pdf["horizon"].iloc[0]))].to_numpy(dtype=float)
         y = (pdf["y"] - pdf["s3"]).to_numpy(dtype=float)
         model = boosting.fit(X, y, rounds=rounds, rate=rate, seed=0)
         return pd.DataFrame({"damcode": [pdf["damcode"].iloc[0]], "horizon": [int(pdf["horizon"].iloc[0])],
@@ -296,6 +308,11 @@ def with_rain_sums(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS)
     return mart.withColumns({f"rain_sum{n}": trailing("rain_mm", n) for n in WET_HOURS} | coming)
 
 
+def persistence(rows: DataFrame, horizons: tuple[int, ...] = CROSSFIT_HORIZONS) -> DataFrame:
+    """The forecast that inflow stays at ``s3``, at every horizon, shaped like :func:`score_horizons`."""
+    return rows.select("damcode", "ts", "model_fold", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"), F.col("s3").alias("pred"))
+
+
 def ladder_rows(mart: DataFrame, split: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
     """:func:`labelled_rows` with the inputs of all stages; ``coming_rain`` reaches as far as the row's horizon."""
     coming = F.element_at(F.create_map(*[x for h in horizons for x in (F.lit(h), F.col(f"coming{h}"))]), F.col("horizon"))

@@ -190,6 +190,65 @@ def release_advice_check(picks: DataFrame, state: DataFrame, outcomes: DataFrame
     ).select(F.when(F.col("_sc") != POOLED, F.col("_sc")).alias("scenario"), "act_cases", "act_ratio", "fc_cases", "fc_ratio")
 
 
+def _run_floods(site: pd.DataFrame) -> pd.DataFrame:
+    """One site's floods, hour by hour: as operated, and with advice from the inflow that came or from forecasts.
+
+    A row is a flood with its first storage and level, outflows ``_o`` and
+    inflows ``_i``, and the path forecast an hour before each step.
+    """
+    cs, cl = (np.asarray(site[name].iloc[0], dtype=float) for name in ("cs", "cl"))
+    start, plan = site["S0"].to_numpy(dtype=float), site["plan"].to_numpy(dtype=float)
+    off = site["L0"].to_numpy(dtype=float) - R._interp_np(cs, cl, start)
+    full = R._interp_np(cl, cs, plan - off)
+    inflow, outflow = (np.stack(site[name]).astype(float) for name in ("_i", "_o"))
+    ahead = np.lib.stride_tricks.sliding_window_view(inflow[:, 1:], R.HORIZON, axis=1)
+    forecast = np.stack([np.stack(paths) for paths in site["_paths"]]).astype(float)
+    hours = np.arange(1, R.HORIZON + 1) * R.C
+    result = site[["scenario", "damcode"]].copy()
+    for run, paths in (("operator", None), ("foresight", ahead), ("advised", forecast)):
+        stored, levels, released = start, [], []
+        for k in range(outflow.shape[1]):
+            release = outflow[:, k]
+            if paths is not None:
+                surplus = stored[:, None] + np.cumsum(paths[:, k], axis=1) * R.C - np.maximum(full, stored)[:, None]
+                release = np.maximum(release, np.maximum((surplus / hours).max(axis=1), 0.0))
+            stored = stored + R.C * (inflow[:, k + 1] - release)
+            levels.append(R._interp_np(cs, cl, stored) + off)
+            released.append(release)
+        result[f"{run}_peak"] = np.max(levels, axis=0)
+        result[f"{run}_over"] = (np.stack(levels) > plan + 0.001).sum(axis=0)
+        result[f"{run}_release"] = np.max(released, axis=0)
+    return result
+
+
+def advised_operation(replay: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per scenario and judgeable site: highest level, hours over the design level and largest release of three runs.
+
+    ``operator`` releases what was released.  ``foresight`` and ``advised``
+    release more wherever the minimum safe release asks for it: the first
+    knows the inflow of the next twelve hours, the second has the forecast of
+    the hour before (and no advice where there is none).  Each run carries its
+    own storage from hour to hour.  Floods with a missing reading among those
+    needed have no row.
+    """
+    ship_package(replay.sparkSession)
+    path = R.inflow_path(F.col("I"), [F.col(f"P{h}") for h in (3, 6, 9, 12)])
+    # Without inflow nothing has to be released, which is what no advice means.
+    path = F.coalesce(path, F.array_repeat(F.lit(0.0), R.HORIZON))
+    at_start = lambda name: F.max(F.when(F.col("step") == 0, F.col(name)))
+    floods = replay.groupBy("scenario", "damcode").agg(
+        at_start("L").alias("L0"), at_start("S").alias("S0"),
+        F.array_sort(F.collect_list(F.struct("step", "I", "O", path.alias("path")))).alias("_h"))
+    last = ISSUE_STEPS - 1
+    floods = floods.select("scenario", "damcode", "L0", "S0", F.slice("_h.I", 1, last + TRUTH).alias("_i"),
+                           F.slice("_h.O", 2, last).alias("_o"), F.slice("_h.path", 1, last).alias("_paths"))
+    whole = lambda name: F.forall(name, lambda value: value.isNotNull())
+    known = F.col("L0").isNotNull() & F.col("S0").isNotNull() & whole("_i") & whole("_o")
+    judged = R.with_curve_arrays(thresholds.where(F.col("kind").isin("dam", "regulating"))).select("damcode", "plan", "cs", "cl")
+    runs = ", ".join(f"{run}_peak double, {run}_over int, {run}_release double" for run in ("operator", "foresight", "advised"))
+    return floods.where(known).join(judged, "damcode").groupBy("damcode").applyInPandas(_run_floods, f"scenario string, damcode string, {runs}")
+
+
 def scenario_catalog(picks: DataFrame, replay: DataFrame, flags: DataFrame, sites: DataFrame,
                      top: int = 3, near: int = 12) -> DataFrame:
     """Per scenario: id, peak, start, hours, sites replayed, model fold and the busiest rivers."""

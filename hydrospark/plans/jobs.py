@@ -18,6 +18,7 @@ from hydrospark.operators import clean as C
 from hydrospark.operators import features as Fe
 from hydrospark.operators import models as M
 from hydrospark.operators import quality as Q
+from hydrospark.operators import refresh as Rf
 from hydrospark.operators import replay as B
 from hydrospark.operators import storms as S
 from hydrospark.operators import trends as T
@@ -52,6 +53,36 @@ def warehouse_clean(spark: SparkSession, root: str, out: str | None = None) -> D
     return _save(summary, f"{out}/rule_summary", None)
 
 
+def warehouse_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean hourly, daily, rain and river tables brought up to date year by year, as each feed delivers.
+
+    After each delivery the tables equal a full rebuild from all rows delivered
+    so far.  Returns, per table and delivered year, the rows of the table and
+    how many were added and changed.  Deliveries build on each other, so they
+    are taken in turn; ``out`` may hold the tables of an earlier run.
+    """
+    out = out or L.run_folder(spark, "warehouse_refresh")
+    t = RawTables(spark, root)
+
+    def gauges(rain: DataFrame, river: DataFrame, other: list[str]) -> DataFrame:
+        return C.clean_gauges(rain, river, t.stations_rain, t.stations_level).drop(*other)
+
+    feeds = {
+        "site_hourly": (t.dam_hourly, C.clean_site_hourly),
+        "site_daily": (t.dam_daily, C.clean_site_daily),
+        "rain": (t.rain_hourly, lambda rows: gauges(rows, t.level_hourly.limit(0), ["level_m", "flow"])),
+        "river": (t.level_hourly, lambda rows: gauges(t.rain_hourly.limit(0), rows, ["rain_mm", "cum_mm"])),
+    }
+    report = []
+    for table, (raw, clean) in feeds.items():
+        year = F.substring("q_from", 1, 4)
+        for (delivery,) in raw.select(year).distinct().orderBy(year).collect():
+            # The prefix alone would do, but for tags shorter than a year; it is what Parquet can skip by.
+            part = F.col("q_from").isNull() if delivery is None else F.startswith("q_from", F.lit(delivery)) & (year == delivery)
+            report.append((table, delivery, *Rf.take_delivery(table, clean(raw.where(part)), out)))
+    return spark.createDataFrame(report, "table_name string, delivery string, rows bigint, added bigint, changed bigint")
+
+
 def folder_feed(spark: SparkSession, raw: str, feed: str) -> DataFrame:
     """A raw feed that lies as JSON Lines in ``damcode=/[station=/]year=`` folders, with its keys as request tags."""
     columns = [name for name in RAW_COLUMNS[feed] if not name.startswith("q_")]

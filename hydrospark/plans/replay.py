@@ -130,7 +130,9 @@ def storm_alert_backtest(spark: SparkSession, root: str, out: str | None = None)
     out = out or L.run_folder(spark, "storm_alerts")
     st = site_tables(spark, root, long=True)
     mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=True))
-    alerts = play_storms(st, storm_hours(st, mart), mart, materialize(M.crossfit_forecasts(mart)[0]))
+    windows = storm_hours(st, mart)
+    models = materialize(M.crossfit_forecasts(mart)[0])
+    alerts = play_storms(st, windows, fold_forecasts(mart, models, issue_hours(windows)))
     alerts.write.mode("overwrite").parquet(f"{out}/storms")
     saved = spark.read.schema(alerts.schema).parquet(f"{out}/storms")
     B.storm_alert_summary(saved).write.mode("overwrite").parquet(f"{out}/summary")
@@ -144,15 +146,51 @@ def storm_hours(st: SiteTables, mart: DataFrame) -> DataFrame:
     return materialize(B.storm_windows(storms, st.banded, mart.select("damcode", "ts", "s3")))
 
 
-def play_storms(st: SiteTables, windows: DataFrame, mart: DataFrame, models: DataFrame,
-                features: list[str] = Fe.BASE_FEATURES) -> DataFrame:
-    """Alerts and operator actions in each window, forecast by the given models."""
-    wanted = windows.where(F.col("step") < B.ISSUE_STEPS).select("damcode", "ts", B.fold_for_peak(F.col("peak_ts")).alias("model_fold"))
-    played = materialize(B.replay_storms(windows, fold_forecasts(mart, models, wanted.distinct(), features)))
+def issue_hours(windows: DataFrame) -> DataFrame:
+    """(damcode, ts, model_fold) of the hours at which a replayed storm needs forecasts."""
+    return windows.where(F.col("step") < B.ISSUE_STEPS).select(
+        "damcode", "ts", B.fold_for_peak(F.col("peak_ts")).alias("model_fold")).distinct()
+
+
+def play_storms(st: SiteTables, windows: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Alerts and operator actions in each window, from the given forecasts at its issue hours."""
+    played = materialize(B.replay_storms(windows, forecasts))
     rows = R.assess(B.replay_state(played, st.thresholds), R.with_curve_arrays(st.thresholds))
     return B.storm_alerts(windows, rows, played, st.thresholds)
 
 
+def alert_lead_by_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Do better forecast inputs bring more alerts ahead of the operators?  One row per group of inputs.
+
+    All storms on record are replayed with the forecasts of each stage: none
+    (inflow stays as it is), the site's own readings, its gauges, a month of
+    rain, and the rain to come.  Only the last knows anything from after the
+    hour of the forecast.  The storms of each stage are written under ``out``
+    (by default a fresh folder under the warehouse location).
+    """
+    out = out or L.run_folder(spark, "alert_inputs")
+    st = site_tables(spark, root, long=True)
+    mart = materialize(M.with_rain_sums(forecasting.feature_mart_frame(spark, root, long=True), M.CROSSFIT_HORIZONS))
+    windows = storm_hours(st, mart)
+    wanted = materialize(issue_hours(windows))
+    forecasts = {"persistence": M.persistence(mart.join(wanted, ["damcode", "ts"]))}
+    for stage, features in M.LADDER.items():
+        models = materialize(M.crossfit_forecasts(mart, features)[0])
+        forecasts[stage] = fold_forecasts(mart, models, wanted, features)
+    report = None
+    for stage, made in forecasts.items():
+        play_storms(st, windows, made).write.mode("overwrite").parquet(f"{out}/storms/{stage}")
+        row = B.storm_alert_summary(spark.read.parquet(f"{out}/storms/{stage}")).select(F.lit(stage).alias("stage"), "*")
+        report = row if report is None else report.unionByName(row)
+    return report.select("stage", "storms", "actions", "judged", "warned", "median_lead")
+
+
+def advised_operation(spark: SparkSession, root: str) -> DataFrame:
+    """Past floods as they would have gone had operators followed the release advice, over the sites with long records."""
+    r = replay_tables(spark, root, long=True)
+    return B.advised_operation(r.replay, r.st.thresholds)
+
+
 def release_advice_check(spark: SparkSession, root: str) -> DataFrame:
     """Advised against actual release in past floods, over the sites with long records."""
     r = replay_tables(spark, root, long=True)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hydrospark.operators import replay, reservoir
+from hydrospark.operators import models, replay, reservoir
 
 PEAK = dt.datetime(2022, 12, 31, 12)
 
@@ -127,3 +127,62 @@ def test_release_advice_against_what_was_released(spark):
     forecast, actual = (((inflow - 10) / 12) / reservoir.C for inflow in (36, 24))
     both = (1, pytest.approx(actual / 40), 2, pytest.approx((forecast / 20 + forecast / 40) / 2))
     assert found == {"s": both, None: both, "t": (0, None, 0, None)}
+
+
+def run_by_hand(run, level, storage, design, inflow, outflow, forecasts):
+    """One flood in a lake of ten units of storage a metre, hour by hour; design is its highest level allowed."""
+    off = level - storage / 10
+    levels, releases = [], []
+    for k in range(1, 73):
+        path = {"operator": None, "foresight": inflow[k:k + 12]}.get(run)
+        if run == "advised" and forecasts[k - 1] is not None:
+            knots = [inflow[k - 1], *forecasts[k - 1]]
+            path = [knots[j // 3] + (knots[j // 3 + 1] - knots[j // 3]) * (j % 3) / 3 if j < 12 else knots[4] for j in range(1, 13)]
+        room = max((design - off) * 10, storage) - storage
+        least = max([0.0] + [(sum(path[:j]) * reservoir.C - room) / (j * reservoir.C) for j in range(1, 13)]) if path else 0.0
+        releases.append(max(outflow[k], least))
+        storage += reservoir.C * (inflow[k] - releases[-1])
+        levels.append(storage / 10 + off)
+    return max(levels), sum(one > design + 0.001 for one in levels), max(releases)
+
+
+def test_floods_run_again_under_the_release_advice(spark):
+    inflow = [100.0 + (40.0 * step if step < 40 else 40.0 * (80 - step) if step < 80 else 0.0) for step in range(85)]
+    outflow = [100.0 + 5.0 * step for step in range(85)]
+    ahead = lambda step, share: None if step % 9 == 4 else [share * inflow[min(step + h, 84)] for h in (3, 6, 9, 12)]
+    # Site a has forecasts that fall short, b lacks an inflow, c only one that no run needs, and w is a weir.
+    floods = {("s", "a"): 0.7, ("t", "a"): 1.1, ("s", "b"): 1.0, ("s", "c"): 1.0, ("s", "w"): 1.0}
+    rows = []
+    for (scenario, site), share in floods.items():
+        for step in range(85):
+            gone = (site, step) in (("b", 83), ("c", 84))
+            made = ahead(step, share) if step <= 72 else None
+            rows.append((scenario, site, step, 50.5, 500.0, None if gone else inflow[step], outflow[step], *(made or [None] * 4)))
+    played = spark.createDataFrame(rows, "scenario string, damcode string, step int, L double, S double, I double, O double, P3 double, P6 double, P9 double, P12 double")
+    thresholds = spark.createDataFrame([(site, "weir" if site == "w" else "dam", 52.0, [(0.0, 0.0), (500.0, 50.0), (1000.0, 100.0)]) for site in "abcw"],
+                                       "damcode string, kind string, plan double, curve array<struct<storage:double,level:double>>")
+    found = {(row.scenario, row.damcode): tuple(row)[2:] for row in replay.advised_operation(played, thresholds).collect()}
+    assert set(found) == {("s", "a"), ("t", "a"), ("s", "c")}
+    for (scenario, site), result in found.items():
+        forecasts = [ahead(step, floods[scenario, site]) for step in range(73)]
+        expected = [value for run in ("operator", "foresight", "advised") for value in run_by_hand(run, 50.5, 500.0, 52.0, inflow, outflow, forecasts)]
+        assert result == pytest.approx(expected), (scenario, site)
+    operator, foresight, advised = (found["s", "a"][at] for at in (0, 3, 6))
+    assert operator > 53 and foresight == pytest.approx(52.0) and foresight < advised < operator
+
+
+def test_forecasts_may_know_the_rain_to_come(spark):
+    start = dt.datetime(2021, 1, 1)
+    rain = [float((7 * at) % 11 == 0) * (at % 5) for at in range(600)]
+    hours = [("a", start + dt.timedelta(hours=at) + dt.timedelta(days=1000 * half), rain[at], 10.0) for half in (0, 1) for at in range(600)]
+    mart = models.with_rain_sums(spark.createDataFrame(hours, "damcode string, ts timestamp_ntz, rain_mm double, s3 double").withColumn("hidx", F.lit(0)), (3, 6))
+    # Inflow later is what it is now and ten times the rain until then.
+    mart = mart.withColumns({f"y{h}": F.col("s3") + 10 * F.col(f"coming{h}") for h in (3, 6)})
+    error = {}
+    for features in (["s3", "rain_mm"], ["s3", "rain_mm", "coming_rain"]):
+        made = models.crossfit_forecasts(mart, features, (3, 6), min_rows=100)[1].join(mart, ["damcode", "ts"])
+        rows = made.groupBy("horizon").agg(F.avg(F.abs(F.col("pred") - F.when(F.col("horizon") == 3, F.col("y3")).otherwise(F.col("y6")))).alias("e")).collect()
+        error[len(features)] = {row.horizon: row.e for row in rows}
+    assert all(error[3][h] < 0.1 * error[2][h] for h in (3, 6)), error
+    kept = models.persistence(mart.withColumn("model_fold", F.lit("x")), (3, 6)).where("pred = 10.0")
+    assert kept.count() == 2 * mart.count()
