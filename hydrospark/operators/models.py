@@ -30,6 +30,8 @@ LADDER = {"site": BASE_FEATURES}
 LADDER["gauges"] = LADDER["site"] + UPSTREAM_FEATURES
 LADDER["wetness"] = LADDER["gauges"] + [f"rain_sum{n}" for n in WET_HOURS]
 LADDER["future_rain"] = LADDER["wetness"] + ["coming_rain"]
+# What skill and anomalies need of a scored row, besides its key and forecast.
+SCORED = ("split", "s3", "y")
 MODEL_SCHEMA = "damcode string, horizon int, tag string, n_train bigint, model binary"
 
 
@@ -98,15 +100,15 @@ def _score_group(features: list[str], columns: list[str]):
     return score
 
 
-def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, features: list[str], keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """``pred = s3 + model(features)`` per row, pairing rows and models by ``keys`` with ``cogroup``.
 
-    Returns damcode, ts, horizon, any further keys, and pred.
+    Returns damcode, ts, horizon, any further keys, the columns to ``keep``, and pred.
     """
     ship_package(rows.sparkSession)
-    cols = list(dict.fromkeys(["damcode", "ts", "horizon", *keys, "s3", *features]))
+    cols = list(dict.fromkeys(["damcode", "ts", "horizon", *keys, *keep, "s3", *features]))
     r = rows.select(*cols)
-    out = list(dict.fromkeys(["damcode", "ts", "horizon", *keys]))
+    out = list(dict.fromkeys(["damcode", "ts", "horizon", *keys, *keep]))
     schema = ", ".join(f"{name} {r.schema[name].dataType.simpleString()}" for name in out)
     return r.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_group(features, out), f"{schema}, pred double")
 
@@ -140,9 +142,7 @@ def fit_predict(mart: DataFrame, split: DataFrame, features: list[str], rounds:
     rows = labelled_rows(mart, split, features)
     models = fit_models(rows.where(F.col("split") == "train"), features, rounds, rate, tag)
     held = rows.where(F.col("split") != "train")
-    preds = score(held, models, features, ["damcode", "horizon"])
-    out = held.select("damcode", "ts", "horizon", "split", "s3", "y").join(preds, ["damcode", "ts", "horizon"])
-    return models, out.select("damcode", "ts", "horizon", "split", "s3", "y", "pred")
+    return models, score(held, models, features, ["damcode", "horizon"], SCORED)
 
 
 def _rounded_skill(model_mae: str, base_mae: str) -> F.Column:
@@ -323,8 +323,7 @@ def ladder_rows(mart: DataFrame, split: DataFrame, horizons: tuple[int, ...] = S
 def ladder_skill(rows: DataFrame, models: DataFrame, features: list[str]) -> DataFrame:
     """:func:`forecast_skill` of one stage's models on the test rows."""
     test = rows.where(F.col("split") == "test")
-    preds = test.select("damcode", "ts", "horizon", "split", "s3", "y").join(
-        score(test, models, features, ["damcode", "horizon"]), ["damcode", "ts", "horizon"])
+    preds = score(test, models, features, ["damcode", "horizon"], SCORED)
     return forecast_skill(preds, rows.where(F.col("split") == "train").select("damcode", "horizon", "y"))
 
 

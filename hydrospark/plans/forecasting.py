@@ -60,9 +60,7 @@ def _fit_and_score(mart: DataFrame, split: DataFrame, feats: list[str], tag: str
     """(models, held-out predictions, training targets) for one feature set."""
     rows = M.labelled_rows(mart, split, feats)
     models = materialize(M.fit_models(rows.where(F.col("split") == "train"), feats, tag=tag))
-    preds = M.score(rows.where(F.col("split") != "train"), models, feats, ["damcode", "horizon"])
-    held = rows.where(F.col("split") != "train").select("damcode", "ts", "horizon", "split", "s3", "y")
-    preds = held.join(preds, ["damcode", "ts", "horizon"])
+    preds = M.score(rows.where(F.col("split") != "train"), models, feats, ["damcode", "horizon"], M.SCORED)
     train_y = rows.where(F.col("split") == "train").select("damcode", "horizon", "y")
     return models, materialize(preds), train_y
 
