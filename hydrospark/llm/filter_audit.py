@@ -1,9 +1,10 @@
 """How document filters interact: what each one removes in every order of applying them.
 
-Word counts come from a sparse document-term matrix.  Its terms are numbered
-through one dictionary for all documents, and it is stored in shards of
+Word counts come from a sparse document-term matrix, kept in shards of
 compressed rows: ``first[i]:first[i + 1]`` are the entries of the shard's
-document ``i`` in ``terms`` and ``counts``.
+document ``i`` in ``terms`` and ``counts``.  A term's number is a 64-bit hash of
+the word, so that it is the same in all shards without a shared dictionary;
+words are told apart by it.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window, functions as F
 
-from hydrospark.llm.words import WHITE, split_words, text_slices
+from hydrospark.llm.words import WHITE, as_long, split_words, text_slices
 from hydrospark.session import materialize, ship_package
 
 #: Text bytes of one shard; a single longer text makes a shard of its own.
@@ -29,54 +29,32 @@ def _one_row(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _local_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per slice of documents, with terms numbered by their place in the slice's own ``words``."""
-    shard = TaskContext.get().partitionId() << 32
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of the matrix table per slice of documents."""
     for batch in text_slices(batches, size=SHARD_BYTES):
         found = split_words(batch.column("text"))
         sizes = np.concatenate([[0], np.cumsum(found.ends - found.starts)]).astype(np.int32)
         letters = found.data[~WHITE[found.data]]
         words = pa.StringArray.from_buffers(len(found.starts), pa.py_buffer(sizes), pa.py_buffer(letters)).dictionary_encode()
-        width = max(1, len(words.dictionary))
-        pairs, counts = np.unique(found.rows() * width + words.indices.to_numpy(), return_counts=True)
+        terms, of_word = np.unique(hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False), return_inverse=True)
+        width = max(1, len(terms))
+        pairs, counts = np.unique(found.rows() * width + of_word[words.indices.to_numpy()], return_counts=True)
         first = np.searchsorted(pairs, np.arange(len(batch) + 1) * width)
         yield pa.RecordBatch.from_arrays([
-            pa.array([shard]), _one_row(batch.column("row")), _one_row(words.dictionary), _one_row(pa.array(first, pa.int32())),
-            _one_row(pa.array(pairs % width, pa.int32())), _one_row(pa.array(counts, pa.int32())),
-        ], ["shard", "rows", "words", "first", "places", "counts"])
-        shard += 1
-
-
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers equal neighbours alike; a partition holds all rows of its words, sorted."""
-    term, last = TaskContext.get().partitionId() << 40, None
-    for batch in batches:
-        words = batch.column("word")
-        if not len(words):
-            continue
-        new = np.concatenate([[words[0].as_py() != last], pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)])
-        terms = term + np.cumsum(new)
-        term, last = int(terms[-1]), words[-1].as_py()
-        yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("place"), pa.array(terms)], ["shard", "place", "term"])
+            _one_row(batch.column("row")), _one_row(pa.array(first, pa.int32())), _one_row(as_long(terms[pairs % width])), _one_row(pa.array(counts, pa.int32())),
+        ], ["rows", "first", "terms", "counts"])
 
 
 def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     """Shards of the document-term matrix: ``rows`` (the other columns of each document), ``first``, ``terms`` and ``counts``.
 
-    A term has the same number in all shards.  Words are maximal runs without
-    ASCII white space and keep their case; a null text has none.  Only the
-    distinct words of each shard are shuffled to be numbered.
+    Words are maximal runs without ASCII white space and keep their case; a
+    null text has none.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text)).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    local = materialize(rows.mapInArrow(
-        _local_shards, f"shard long, rows array<{kind}>, words array<string>, first array<int>, places array<int>, counts array<int>"))
-    words = local.select("shard", F.posexplode("words").alias("place", "word"))
-    terms = (words.repartition("word").sortWithinPartitions("word").mapInArrow(_number_words, "shard long, place int, term long")
-             .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("numbers")))
-    return local.drop("words").join(terms, "shard", "left").select(
-        "rows", "first", F.transform("places", lambda place: F.get("numbers", place)).alias("terms"), "counts")
+    return rows.mapInArrow(_shards, f"rows array<{kind}>, first array<int>, terms array<long>, counts array<int>")
 
 
 def word_counts(matrix: DataFrame) -> DataFrame:

@@ -98,6 +98,14 @@ def test_terms_have_one_number_in_all_shards(spark, monkeypatch):
     assert numbers[frozenset("abc")] == [{a, b, c}]
 
 
+def test_words_are_counted_by_their_term_numbers(spark, monkeypatch):
+    monkeypatch.setattr(filter_audit, "hash_array", lambda words, categorize: np.array([ord(word[0].lower()) for word in words], np.uint64))
+    docs = spark.createDataFrame([(1, "b a B"), (2, None)], "key int, text string").coalesce(1)
+    batches = docs.select(F.struct("key").alias("row"), "text").toArrow().to_batches()
+    (shard,) = filter_audit._shards(iter(batches))
+    assert shard.to_pylist() == [{"rows": [{"key": 1}, {"key": 2}], "first": [0, 2, 2], "terms": [97, 98], "counts": [1, 2]}]
+
+
 def test_components_equal_a_dense_solver():
     draws = np.random.default_rng(3)
     turn = np.linalg.qr(draws.normal(size=(40, 40)))[0]
