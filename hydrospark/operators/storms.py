@@ -200,21 +200,23 @@ def hidden_rain(gauges: DataFrame) -> DataFrame:
     gained beyond the known rain.  Midnight on 1 January ends the old year.
     """
     order = Window.partitionBy("damcode", "stn").orderBy("hidx")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    known = F.col("rain_mm").isNotNull()
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("cum_mm").isNotNull()
+    year = lambda ts: F.year(F.timestamp_add("HOUR", F.lit(-1), F.col(ts)))
+    # All windows share one order, so a gauge's readings are sorted once.
     rows = gauges.where(F.col("kind") == "rain").select(
-        "damcode", "stn", "hidx", "ts", "rain_mm", "cum_mm", F.sum("rain_mm").over(upto).alias("rain"), F.count("rain_mm").over(upto).alias("n"))
-    # Known hours that follow each other make a run; the hours next to it are open.
-    run = Window.partitionBy("damcode", "stn", "_run")
-    rows = (rows.withColumn("_run", F.when(known, F.col("hidx") - F.col("n")))
-            .withColumn("open_before", F.when(known, F.min("hidx").over(run) - 1).otherwise(F.col("hidx")))
-            .withColumn("_end", F.when(known, F.max("hidx").over(run) + 1).otherwise(F.col("hidx"))))
-    follows = F.lead("hidx").over(order) == F.col("hidx") + 1
-    rows = rows.withColumn("open_after", F.when(follows, F.lead("_end").over(order)).otherwise(F.col("hidx") + 1))
-    totals = rows.where(F.col("cum_mm").isNotNull()).withColumn("year", F.year(F.timestamp_add("HOUR", F.lit(-1), F.col("ts"))))
-    before = lambda name: F.lag(name).over(Window.partitionBy("damcode", "stn", "year").orderBy("hidx"))
-    gained = F.col("cum_mm") - before("cum_mm") - (F.coalesce("rain", F.lit(0.0)) - F.coalesce(before("rain"), F.lit(0.0)))
-    hours = F.col("hidx") - before("hidx") - (F.col("n") - before("n"))
-    at = lambda hidx: F.timestamp_add("HOUR", hidx - F.col("hidx"), F.col("ts"))
-    return totals.select("damcode", "stn", at(before("open_after")).alias("from_ts"), at(F.col("open_before")).alias("to_ts"),
-                         hours.alias("hours"), F.round(gained, 3).alias("rain_mm")).where(F.col("hours") > 0)
+        "damcode", "stn", "hidx", "ts", "rain_mm", "cum_mm", F.lag("hidx").over(order).alias("previous"), F.lag(total).over(order).alias("after_total"),
+        F.count("cum_mm").over(earlier).alias("stretch"), F.last("cum_mm", ignorenulls=True).over(earlier).alias("from_mm"),
+        F.last(F.when(total, year("ts")), ignorenulls=True).over(earlier).alias("from_year"))
+    silent, gap = F.col("rain_mm").isNull(), F.col("hidx") - F.col("previous") > 1
+    rows = rows.withColumns({
+        "first_open": F.when(gap, F.col("previous") + 1).when(silent, F.col("hidx")), "last_open": F.when(silent, F.col("hidx")).when(gap, F.col("hidx") - 1),
+        "open": F.coalesce(F.col("hidx") - F.col("previous") - 1, F.lit(0)) + silent.cast("int")})
+    # A stretch holds the readings after one total up to the next; most are a single known hour, which hides nothing.
+    stretches = rows.where(F.col("first_open").isNotNull() | ~total | ~F.col("after_total")).groupBy("damcode", "stn", "stretch").agg(
+        *(F.max(name).alias(name) for name in ("hidx", "ts", "cum_mm", "from_mm", "from_year", "last_open")), F.min("first_open").alias("first_open"),
+        F.sum("open").alias("hours"), F.coalesce(F.sum("rain_mm"), F.lit(0.0)).alias("known"))
+    at = lambda hidx: F.timestamp_add("HOUR", F.col(hidx) - F.col("hidx"), F.col("ts"))
+    return stretches.where((F.col("hours") > 0) & total & (F.col("from_year") == year("ts"))).select(
+        "damcode", "stn", at("first_open").alias("from_ts"), at("last_open").alias("to_ts"), "hours",
+        F.round(F.col("cum_mm") - F.col("from_mm") - F.col("known"), 3).alias("rain_mm"))

@@ -30,6 +30,9 @@ def test_rain_hidden_in_gaps(spark):
     found = {(int((row.from_ts - start).total_seconds() // 3600), int((row.to_ts - start).total_seconds() // 3600)): (row.hours, row.rain_mm)
              for row in storms.hidden_rain(table).collect()}
     assert found == {(2, 3): (2, 3.0), (6, 10): (4, 3.5), (11, last): (last - 10, 10.0), (last + 2, last + 2): (1, -0.2)}
+    # However many readings a task holds, it keeps them in one order only.
+    plan = storms.hidden_rain(table)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window") == 1
 
 
 def grid_of(spark, rows):
