@@ -137,3 +137,10 @@ def test_each_rule_left_out_changes_what_it_should(spark, small_dir, scratch_dir
     assert (rows["none"].sites, rows["none"].events, rows["none"].lag_median) == (fleet.sites, fleet.events, fleet.lag_median)
     assert (rows["nonpositive"].hours, rows["nonpositive"].mae_persist) == (rows["none"].hours, rows["none"].mae_persist)
     assert rows["comma"].hours < rows["none"].hours > rows["hour24"].hours and rows["spikes"].hours >= rows["none"].hours
+
+
+def test_stamps_are_matched_once_per_row(spark):
+    rows = spark.range(3).select(F.concat(F.lit(" 2020-12-3"), F.col("id").cast("string"), F.lit(" 24:00")).alias("obsrdt"))
+    stamped = C.repair_timestamps(rows, "gauge")
+    assert stamped._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert [str(row.ts) for row in stamped.orderBy("ts").collect()] == ["2020-12-31 00:00:00", "2021-01-01 00:00:00"]
