@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from hydrospark.llm.words import WHITE, as_long, split_words, text_slices
 from hydrospark.session import materialize, ship_package
 
-#: Text bytes of one shard; a single longer text makes a shard of its own.
-SHARD_BYTES = 16 << 20
+#: Text bytes of one shard; a single longer text makes a shard of its own.  Counting takes about ten times as much memory.
+SHARD_BYTES = 2 << 20
 FILTERS = "ABCDE"
 
 

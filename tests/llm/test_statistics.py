@@ -4,9 +4,11 @@ All texts, marks and vectors here are made up for the tests.
 """
 
 import random
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -106,6 +108,17 @@ def test_words_are_counted_by_their_term_numbers(spark, monkeypatch):
     assert shard.to_pylist() == [{"rows": [{"key": 1}, {"key": 2}], "first": [0, 2, 2], "terms": [97, 98], "counts": [1, 2]}]
 
 
+def test_memory_of_counting_does_not_grow_with_a_batch():
+    text = " ".join(f"w{i}" for i in range(2000))
+    batch = pa.record_batch({"row": pa.array(range(1600)), "text": pa.array([text] * 1600)})
+    tracemalloc.start()
+    try:
+        assert sum(len(shard["rows"][0]) for shard in filter_audit._shards(iter([batch]))) == 1600
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_components_equal_a_dense_solver():
     draws = np.random.default_rng(3)
     turn = np.linalg.qr(draws.normal(size=(40, 40)))[0]
