@@ -41,28 +41,35 @@ def inputs_at(features: list[str], horizon: int) -> list[str]:
 
 
 def temporal_split(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS, train_until: int = 2022,
-                   validation_year: int = 2023, min_train: int = 5000, min_test: int = 2000) -> DataFrame:
-    """(damcode, ts, horizon, split) for rows with ``s3`` and the target, site-horizons with enough rows."""
-    rows = mart.select("damcode", "ts", F.explode(F.array(*[
-        F.when(F.col("s3").isNotNull() & F.col(f"y{h}").isNotNull(), F.lit(h)) for h in horizons
-    ])).alias("horizon")).where(F.col("horizon").isNotNull())
+                   validation_year: int = 2023, min_train: int = 5000, min_test: int = 2000, keep: bool = False) -> DataFrame:
+    """(damcode, ts, horizon, split) for rows with ``s3`` and the target, site-horizons with enough rows.
+
+    With ``keep``, all columns of ``mart`` come along, which saves joining them
+    again.  ``mart`` is read twice, so it should be a stored table: rows are
+    counted first, and only the counts, one row per site and horizon, are
+    brought to the rows.
+    """
     year = F.year("ts")
-    rows = rows.withColumn("split", F.when(year <= train_until, "train")
-                           .when(year == validation_year, "validation").otherwise("test"))
-    by = Window.partitionBy("damcode", "horizon")
-    rows = (rows.withColumn("_tr", F.count_if(F.col("split") == "train").over(by))
-            .withColumn("_te", F.count_if(F.col("split") == "test").over(by)))
-    return rows.where((F.col("_tr") >= min_train) & (F.col("_te") >= min_test)).select(
-        "damcode", "ts", F.col("horizon").cast("int").alias("horizon"), "split")
+    split = F.when(year <= train_until, "train").when(year == validation_year, "validation").otherwise("test")
+    usable = {h: F.col("s3").isNotNull() & F.col(f"y{h}").isNotNull() for h in horizons}
+    per_site = mart.groupBy("damcode").agg(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.count_if(ok & (split == "train")).alias("train"), F.count_if(ok & (split == "test")).alias("test"))
+        for h, ok in usable.items()]).alias("_n"))
+    enough = per_site.select("damcode", F.transform(F.filter("_n", lambda n: (n.train >= min_train) & (n.test >= min_test)), lambda n: n.horizon).alias("_enough"))
+    rows = mart.join(F.broadcast(enough), "damcode").withColumn("horizon", F.explode(F.array_compact(F.array(*[
+        F.when(ok & F.array_contains("_enough", h), F.lit(h)) for h, ok in usable.items()]))))
+    return rows.select("damcode", "ts", "horizon", split.alias("split"), *[c for c in mart.columns if keep and c not in ("damcode", "ts")])
 
 
 def labelled_rows(mart: DataFrame, split: DataFrame, features: list[str]) -> DataFrame:
     """Split rows with their features, ``s3`` and target ``y`` for the row's horizon."""
-    target = F.element_at(F.create_map(*[x for h in CROSSFIT_HORIZONS for x in (F.lit(h), F.col(f"y{h}"))]),
-                          F.col("horizon"))
-    j = split.join(mart, ["damcode", "ts"])
-    return j.select("damcode", "ts", "horizon", "split", *[c for c in features if c != "s3"], "s3",
-                    target.alias("y"))
+    return with_target(split.join(mart, ["damcode", "ts"]), features)
+
+
+def with_target(rows: DataFrame, features: list[str]) -> DataFrame:
+    """:func:`labelled_rows` of a split that kept the columns of its mart."""
+    target = F.element_at(F.create_map(*[x for h in CROSSFIT_HORIZONS for x in (F.lit(h), F.col(f"y{h}"))]), F.col("horizon"))
+    return rows.select("damcode", "ts", "horizon", "split", *[c for c in features if c != "s3"], "s3", target.alias("y"))
 
 
 def _fit_group(features: list[str], rounds: int, rate: float, tag: str):
@@ -313,10 +320,10 @@ def persistence(rows: DataFrame, horizons: tuple[int, ...] = CROSSFIT_HORIZONS)
     return rows.select("damcode", "ts", "model_fold", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"), F.col("s3").alias("pred"))
 
 
-def ladder_rows(mart: DataFrame, split: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
-    """:func:`labelled_rows` with the inputs of all stages; ``coming_rain`` reaches as far as the row's horizon."""
+def ladder_rows(split: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
+    """:func:`with_target` with the inputs of all stages; ``coming_rain`` reaches as far as the row's horizon."""
     coming = F.element_at(F.create_map(*[x for h in horizons for x in (F.lit(h), F.col(f"coming{h}"))]), F.col("horizon"))
-    rows = labelled_rows(mart, split, LADDER["wetness"] + [f"coming{h}" for h in horizons])
+    rows = with_target(split, LADDER["wetness"] + [f"coming{h}" for h in horizons])
     return rows.withColumn("coming_rain", coming).drop(*(f"coming{h}" for h in horizons))
 
 

@@ -19,17 +19,16 @@ def build_mart(grid: DataFrame, gauges: DataFrame, stations_rain: DataFrame, sta
                upstream: bool = True) -> DataFrame:
     """One row per grid row: base features, upstream features (optional) and targets.
 
-    All three parts are windows over the same (site, time) partitioning of the
-    grid; they are joined on (damcode, ts), which Spark plans as co-partitioned
-    sort-merge joins on that key.
+    All three parts are windows over the same (site, time) order of the grid.
+    Each part is added to the rows of the one before, so the grid is computed
+    and sorted once, and nothing is joined but the gauges.  Rows without a site
+    are left out.
     """
-    base = Fe.hourly_features(grid)
-    targets = Fe.forecast_targets(grid).drop("s3")
-    mart = base.join(targets, ["damcode", "ts"])
+    rows, more = grid.where(F.col("damcode").isNotNull()), ()
     if upstream:
-        up = Fe.upstream_features(grid, gauges, stations_rain, stations_level)
-        mart = mart.join(up, ["damcode", "ts"])
-    return mart
+        rows, more = Fe.upstream_features(rows, gauges, stations_rain, stations_level, ("inflow", "outflow", "storage_pct", "rain_mm")), tuple(Fe.UPSTREAM_FEATURES)
+    rows = Fe.forecast_targets(rows, keep=("outflow", "storage_pct", "rain_mm", *more))
+    return Fe.hourly_features(rows, keep=tuple(f"y{h}" for h in Fe.HORIZONS) + more)
 
 
 def feature_mart_frame(spark: SparkSession, root: str, upstream: bool = True, long: bool = False) -> DataFrame:
@@ -47,18 +46,18 @@ def _mart(spark: SparkSession, root: str, upstream: bool = False) -> DataFrame:
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows labelled train, validation or test per horizon."""
-    return M.temporal_split(feature_mart_frame(spark, root, upstream=False))
+    mart = feature_mart_frame(spark, root, upstream=False)
+    return M.temporal_split(materialize(mart.select("damcode", "ts", "s3", *(f"y{h}" for h in Fe.HORIZONS))))
 
 
 def predictions(spark: SparkSession, root: str):
     """(models, held-out predictions, training targets) of the models with base features."""
-    mart = _mart(spark, root)
-    return _fit_and_score(mart, materialize(M.temporal_split(mart)), Fe.BASE_FEATURES)
+    return _fit_and_score(M.temporal_split(_mart(spark, root), keep=True), Fe.BASE_FEATURES)
 
 
-def _fit_and_score(mart: DataFrame, split: DataFrame, feats: list[str], tag: str = "base"):
-    """(models, held-out predictions, training targets) for one feature set."""
-    rows = M.labelled_rows(mart, split, feats)
+def _fit_and_score(split: DataFrame, feats: list[str], tag: str = "base"):
+    """(models, held-out predictions, training targets) for one feature set of split rows that kept their columns."""
+    rows = M.with_target(split, feats)
     models = materialize(M.fit_models(rows.where(F.col("split") == "train"), feats, tag=tag))
     preds = M.score(rows.where(F.col("split") != "train"), models, feats, ["damcode", "horizon"], M.SCORED)
     train_y = rows.where(F.col("split") == "train").select("damcode", "horizon", "y")
@@ -92,17 +91,16 @@ def skill_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.skill_summary(forecast_skill(spark, root))
 
 
-def _ablation(mart: DataFrame, split: DataFrame) -> DataFrame:
-    _, p_base, ty = _fit_and_score(mart, split, Fe.BASE_FEATURES)
-    _, p_up, _ = _fit_and_score(mart, split, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, tag="upstream")
+def _ablation(split: DataFrame) -> DataFrame:
+    _, p_base, ty = _fit_and_score(split, Fe.BASE_FEATURES)
+    _, p_up, _ = _fit_and_score(split, Fe.BASE_FEATURES + Fe.UPSTREAM_FEATURES, tag="upstream")
     return M.feature_ablation(M.forecast_skill(p_base, ty), M.forecast_skill(p_up, ty))
 
 
 def median_gain(spark: SparkSession, root: str) -> DataFrame:
     """Median gain in 6-hour skill from upstream gauges, over the sites with long records."""
     mart = materialize(feature_mart_frame(spark, root, long=True))
-    split = materialize(M.temporal_split(mart, horizons=(6,)))
-    return M.median_gain(_ablation(mart, split))
+    return M.median_gain(_ablation(M.temporal_split(mart, horizons=(6,), keep=True)))
 
 
 def surge_underforecast(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +116,7 @@ def feature_ablation(spark: SparkSession, root: str, out: str | None = None) ->
     default a fresh folder under the warehouse location) as ``median_gain``.
     """
     mart = _mart(spark, root, upstream=True)
-    ablation = materialize(_ablation(mart, materialize(M.temporal_split(mart))))
+    ablation = materialize(_ablation(M.temporal_split(mart, keep=True)))
     M.median_gain(ablation).write.mode("overwrite").parquet(f"{out or L.run_folder(spark, 'ablation')}/median_gain")
     return ablation
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.operators import features as Fe
 from hydrospark.operators import models as M
+from hydrospark.plans.forecasting import build_mart
 
 
 def planted_mart(spark, years=(2021, 2022, 2023, 2024), hours_per_year=600, shift_test=0.0):
@@ -48,6 +49,30 @@ def test_models_learn_signal_without_leakage(spark):
     assert first == again == moved
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mart_is_built_in_one_pass_over_the_grid(spark):
+    start = dt.datetime(2023, 6, 1)
+    rows = [(site, start + dt.timedelta(hours=i), float(i % 9), 1.0, 50.0, float(i % 4)) for site in ("a", None) for i in range(60)]
+    grid = spark.createDataFrame(rows, "damcode string, ts timestamp_ntz, inflow double, outflow double, storage_pct double, rain_mm double")
+    mart = build_mart(grid, None, None, None, upstream=False)
+    assert "Join" not in plan_of(mart) and plan_of(mart).count("Exchange") == 1
+    parts = Fe.hourly_features(grid).join(Fe.forecast_targets(grid).drop("s3"), ["damcode", "ts"])
+    assert mart.columns == parts.columns and mart.count() == 60
+    assert mart.exceptAll(parts).count() == 0
+
+
+def test_split_rows_keep_their_columns_without_a_shuffle(spark):
+    mart = planted_mart(spark)
+    kept = M.with_target(M.temporal_split(mart, min_train=500, min_test=200, keep=True), Fe.BASE_FEATURES)
+    joined = M.labelled_rows(mart, M.temporal_split(mart, min_train=500, min_test=200), Fe.BASE_FEATURES)
+    assert "SortMergeJoin" not in plan_of(kept) and "Window" not in plan_of(kept)
+    assert kept.count() == joined.count() == 2 * 3 * 2400 and kept.exceptAll(joined).count() == 0
+    assert M.temporal_split(mart, min_train=1201, min_test=200).count() == 0
+
+
 def test_crossfit_uses_the_other_fold(spark):
     mart = planted_mart(spark, years=(2021, 2024), hours_per_year=400)
     models, out = M.crossfit_forecasts(mart, min_rows=300, rounds=20, rate=0.3)
