@@ -272,23 +272,21 @@ def crossfit_forecasts(mart: DataFrame, features: list[str] = BASE_FEATURES,
     inputs = [c for c in dict.fromkeys(c for h in horizons for c in inputs_at(features, h)) if c != "s3"]
     rows = mart.select("damcode", "ts", *inputs, "s3", *[f"y{h}" for h in horizons],
                        fold_of(year).alias("fold"), other_fold(year).alias("model_fold"))
-    # Each model is fitted by a task of its own, which needs its own copy of the training rows.
-    train = rows.where(F.col("fold").isNotNull() & F.col("s3").isNotNull()).select(
-        "*", F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"y{h}").alias("y")) for h in horizons])).alias("_h"))
-    train = train.select("*", "_h.*").where(F.col("y").isNotNull())
-    counts = train.groupBy("damcode", "fold", "horizon").agg(F.count("*").alias("_n"))
-    train = train.join(counts.where(F.col("_n") >= min_rows), ["damcode", "fold", "horizon"], "left_semi")
-    cols = ["damcode", "ts", "horizon", "fold", "s3", "y", *inputs]
+    # The models of a site and fold are fitted together, so its rows are sent to Python once for all horizons.
+    train = rows.where(F.col("fold").isNotNull() & F.col("s3").isNotNull())
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="stable")
-        X = pdf[inputs_at(features, int(pdf["horizon"].iloc[0]))].to_numpy(dtype=float)
-        y = (pdf["y"] - pdf["s3"]).to_numpy(dtype=float)
-        model = boosting.fit(X, y, rounds=rounds, rate=rate, seed=0)
-        return pd.DataFrame({"damcode": [pdf["damcode"].iloc[0]], "horizon": [int(pdf["horizon"].iloc[0])],
-                             "tag": [pdf["fold"].iloc[0]], "n_train": [len(pdf)], "model": [model.to_bytes()]})
-
-    models = train.select(*cols).groupBy("damcode", "horizon", "fold").applyInPandas(fit, MODEL_SCHEMA)
+        # Rows arrive in shuffle order; sorting makes the fit independent of it.
+        pdf, made = pdf.sort_values("ts", kind="stable"), []
+        for h in horizons:
+            known = pdf[pdf[f"y{h}"].notna()]
+            if len(known) and len(known) >= min_rows:
+                model = boosting.fit(known[inputs_at(features, h)].to_numpy(dtype=float), (known[f"y{h}"] - known["s3"]).to_numpy(dtype=float),
+                                     rounds=rounds, rate=rate, seed=0)
+                made.append((known["damcode"].iloc[0], h, known["fold"].iloc[0], len(known), model.to_bytes()))
+        return pd.DataFrame(made, columns=["damcode", "horizon", "tag", "n_train", "model"])
+
+    models = train.drop("model_fold").groupBy("damcode", "fold").applyInPandas(fit, MODEL_SCHEMA)
     models = models.withColumnRenamed("tag", "model_fold")
     return models, score_horizons(rows, models, features, horizons).select("damcode", "ts", "horizon", "model_fold", "pred")
 

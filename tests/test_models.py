@@ -73,6 +73,15 @@ def test_split_rows_keep_their_columns_without_a_shuffle(spark):
     assert M.temporal_split(mart, min_train=1201, min_test=200).count() == 0
 
 
+def test_crossfit_sends_training_rows_once_for_all_horizons(spark):
+    mart = planted_mart(spark, years=(2021, 2024), hours_per_year=400)
+    mart = mart.withColumn("y9", F.when(F.month("ts") == 7, F.col("y9")))  # one horizon without enough targets
+    models = M.crossfit_forecasts(mart, min_rows=300, rounds=2)[0]
+    assert "Generate" not in plan_of(models) and "Join" not in plan_of(models)
+    assert {(r.damcode, r.model_fold, r.horizon, r.n_train) for r in models.collect()} == {
+        (site, fold, h, 400) for site in "ab" for fold in M.FOLDS for h in (3, 6, 12)}
+
+
 def test_crossfit_uses_the_other_fold(spark):
     mart = planted_mart(spark, years=(2021, 2024), hours_per_year=400)
     models, out = M.crossfit_forecasts(mart, min_rows=300, rounds=20, rate=0.3)
