@@ -1,10 +1,12 @@
 """Main text of web pages.
 
 Markup settles most of a page: scripts, menus, footers, adverts and the like
-go, and what an ``article`` or ``main`` element holds is the text.  A page that
-marks no such element is compared with the page of the nearest URL on its host:
-their lines are aligned by longest common subsequence, and shared lines, which
-the site's template wrote, are deleted.
+go, and what an ``article`` or ``main`` element holds is the text.  Every page is
+also compared with the pages next to it by URL on its host: their lines are
+aligned by longest common subsequence, and shared lines, which the site's
+template wrote, are deleted.  Articles quote and copy each other, so within a
+marked article a shared line is the template's only if it stands in a labelled
+box of which all lines are shared, such as a notice that no list of labels knows.
 """
 
 from __future__ import annotations
@@ -48,8 +50,12 @@ CLOSED_BY = {"head": BLOCKS | {"body"}, "p": BLOCKS, "li": {"li"}, "dt": {"dt",
 STRUCTURE = BLOCKS | {"html", "head", "body", "td", "th"}
 
 
+def _labels(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower()
+
+
 def _labelled(attributes: str) -> bool:
-    return not DROPPED_LABELS.isdisjoint(" ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower().split())
+    return not DROPPED_LABELS.isdisjoint(_labels(attributes).split())
 
 
 def page_blocks(html: str) -> tuple[bool, list[str]]:
@@ -59,6 +65,12 @@ def page_blocks(html: str) -> tuple[bool, list[str]]:
     space, and empty blocks are left out.  Elements end where HTML ends them,
     also without an end tag.
     """
+    marked, blocks = boxed_blocks(html)
+    return marked, [text for text, _ in blocks]
+
+
+def boxed_blocks(html: str) -> tuple[bool, list[tuple[str, str]]]:
+    """:func:`page_blocks`, each with the labels of the innermost labelled element around it within the article."""
     marked, blocks = _walk(html, True)
     if not marked and MAIN_TAG.search(html):
         inner = _walk(html, False)  # what looks like a sidebar or a form holds the article itself
@@ -66,12 +78,13 @@ def page_blocks(html: str) -> tuple[bool, list[str]]:
     return marked, blocks
 
 
-def _walk(html: str, drop_outside: bool) -> tuple[bool, list[str]]:
-    """:func:`page_blocks`; elements that are no text are dropped within the article and, if asked for, outside of it."""
-    inner: list[str] = []
-    outer: list[str] = []
+def _walk(html: str, drop_outside: bool) -> tuple[bool, list[tuple[str, str]]]:
+    """:func:`boxed_blocks`; elements that are no text are dropped within the article and, if asked for, outside of it."""
+    inner: list[tuple[str, str]] = []
+    outer: list[tuple[str, str]] = []
     parts: list[str] = []
     open_: list[str] = []
+    boxes: list[str] = []  # for each open element, the labels that hold within it
     main = marked = at = 0
     dropped = None  # how many elements are open around the dropped one
 
@@ -79,7 +92,7 @@ def _walk(html: str, drop_outside: bool) -> tuple[bool, list[str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            (inner if main else outer).append(text)
+            (inner if main else outer).append((text, boxes[-1] if boxes else ""))
 
     def end(size: int) -> None:
         """Ends all but the outermost ``size`` open elements."""
@@ -89,7 +102,7 @@ def _walk(html: str, drop_outside: bool) -> tuple[bool, list[str]]:
         elif size <= dropped:
             main -= sum(name in MAIN for name in open_[size:dropped])
             dropped = None
-        del open_[size:]
+        del open_[size:], boxes[size:]
 
     for found in MARKUP.finditer(html):
         if dropped is None:
@@ -121,7 +134,9 @@ def _walk(html: str, drop_outside: bool) -> tuple[bool, list[str]]:
                 dropped = len(open_)
             elif name in MAIN:
                 main, marked = main + 1, 1
+        own = _labels(found[4]) if main and name in BLOCKS and name not in MAIN and "=" in found[4] else ""
         open_.append(name)
+        boxes.append(own or (boxes[-1] if boxes else ""))
     if dropped is None:
         parts.append(html[at:])
     close()
@@ -163,42 +178,61 @@ def common_places(a: list[int], b: list[int], start: int = 0) -> list[int]:
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """Adds ``before`` and ``after``: the pages next to each in order of host and path.
+    """Adds ``before`` and ``after``: the pages next to each in order of host and path, those that mark an article apart.
 
     Pages are sorted by range, so a host of any size is spread over tasks; only
     the first and last page of each range meet in one task.
     """
-    page = F.struct("host", "path", "lines")
-    ranges = materialize(pages.repartitionByRange("host", "path", "mark").sortWithinPartitions("host", "path", "mark")
+    page = F.struct("host", "marked", "path", "lines")
+    order = ["host", "marked", "path", "mark"]
+    ranges = materialize(pages.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.shiftright("place", 33)))
     order, parts = Window.partitionBy("part").orderBy("place"), Window.orderBy("part")
     edges = (ranges.groupBy("part").agg(F.min_by(page, "place").alias("first"), F.max_by(page, "place").alias("last"))
              .select("part", F.lag("last").over(parts).alias("earlier"), F.lead("first").over(parts).alias("later")))
     return (ranges.withColumn("before", F.lag(page).over(order)).withColumn("after", F.lead(page).over(order))
             .join(edges, "part")
-            .select("mark", "host", "path", "lines", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")))
+            .select("mark", "host", "marked", "path", "lines", "boxes", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")))
+
+
+def template_places(lines: list[int], boxes: list[int | None], others: list[list[int]]) -> list[int]:
+    """Places of the lines in a marked article that the site's template wrote.
+
+    These are the lines of a box that all stand on every neighbour too.  A
+    neighbour that shares half of the article or more is a copy of it and tells
+    nothing about the template.
+    """
+    shared = [set(common_places(lines, other)) for other in others]
+    if any(2 * len(places) >= len(lines) for places in shared):
+        return []
+    own = {box for at, box in enumerate(boxes) if not all(at in places for places in shared)}
+    return [at for at, box in enumerate(boxes) if box is not None and box not in own]
 
 
 def _shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of the lines that each page shares with the nearer of its neighbours."""
+    """The places of the lines that each page has from the template it shares with its neighbours."""
     for batch in batches:
         marks, shared = [], []
         for row in batch.to_pylist():
-            others = [page for page in (row["before"], row["after"]) if page and page["host"] == row["host"]]
+            others = [page for page in (row["before"], row["after"]) if page and (page["host"], page["marked"]) == (row["host"], row["marked"])]
             if others:
-                nearest = max(others, key=lambda page: len(commonprefix([page["path"], row["path"]])))
                 marks.append(row["mark"])
-                shared.append(common_places(row["lines"], nearest["lines"]))
+                if row["marked"]:
+                    shared.append(template_places(row["lines"], row["boxes"], [page["lines"] for page in others]))
+                else:
+                    nearest = max(others, key=lambda page: len(commonprefix([page["path"], row["path"]])))
+                    shared.append(common_places(row["lines"], nearest["lines"]))
         yield pa.RecordBatch.from_arrays([pa.array(marks, pa.int64()), pa.array(shared, pa.list_(pa.int32()))], ["mark", "shared"])
 
 
-def _unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line hashes of the pages that mark no article."""
+def _page_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of every page, the boxes they stand in, and whether the page marks its article."""
     for batch in text_slices(batches, "html"):
-        rows = [(mark, page_blocks(html)) for mark, html in zip(batch.column("mark").to_pylist(), batch.column("html").to_pylist(), strict=True)]
-        rows = [(mark, blocks) for mark, (marked, blocks) in rows if not marked]
-        yield pa.RecordBatch.from_arrays([pa.array([mark for mark, _ in rows], pa.int64()),
-                                          pa.array([blocks for _, blocks in rows], pa.list_(pa.string()))], ["mark", "blocks"])
+        pages = [boxed_blocks(html) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("mark"), batch.column("host"), batch.column("path"), pa.array([marked for marked, _ in pages], pa.bool_()),
+                                          pa.array([[text for text, _ in blocks] for _, blocks in pages], pa.list_(pa.string())),
+                                          pa.array([[box or None for _, box in blocks] for _, blocks in pages], pa.list_(pa.string()))],
+                                         ["mark", "host", "path", "marked", "blocks", "boxes"])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -212,15 +246,17 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     rows = pages.select(F.col(key), F.col(url), F.coalesce(F.col(html), F.lit("")).alias("html"),
                         F.xxhash64(key, url, html).alias("mark"))
     address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    lines = (rows.select("mark", "html").mapInArrow(_unmarked, "mark long, blocks array<string>")
-             .select("mark", F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines")))
-    unmarked = materialize(lines.join(rows.select("mark", F.lower(F.substring_index(address, "/", 1)).alias("host"),
-                                                  F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path")), "mark")
-                           .dropDuplicates(["mark"]).withColumn("copy", F.xxhash64("host", "lines")))
+    lines = (rows.select("mark", F.lower(F.substring_index(address, "/", 1)).alias("host"),
+                         F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), "html")
+             .mapInArrow(_page_lines, "mark long, host string, path string, marked boolean, blocks array<string>, boxes array<string>")
+             .select("mark", "host", "path", "marked", F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines"),
+                     F.transform("boxes", lambda box: F.when(box.isNotNull(), F.xxhash64(box))).alias("boxes")))
+    compared = materialize(lines.dropDuplicates(["mark"]).withColumn("copy", F.xxhash64("host", "marked", "lines", "boxes")))
     # Copies of a page count as one, so that they get the same neighbours and the same text.
-    single = unmarked.groupBy("copy").agg(F.min(F.struct("path", "host", "lines")).alias("page")).select(F.col("copy").alias("mark"), "page.*")
+    single = (compared.groupBy("copy").agg(F.min(F.struct("path", "host", "marked", "lines", "boxes")).alias("page"))
+              .select(F.col("copy").alias("mark"), "page.*"))
     shared = _neighbours(single).mapInArrow(_shared_lines, "mark long, shared array<int>").withColumnRenamed("mark", "copy")
-    shared = materialize(unmarked.select("mark", "copy").join(shared, "copy").select("mark", "shared"))
+    shared = materialize(compared.select("mark", "copy").join(shared.where(F.size("shared") > 0), "copy").select("mark", "shared"))
     kinds = {column: rows.schema[column].dataType.simpleString() for column in (key, url)}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
