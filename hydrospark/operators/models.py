@@ -56,6 +56,7 @@ def temporal_split(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS,
         F.struct(F.lit(h).alias("horizon"), F.count_if(ok & (split == "train")).alias("train"), F.count_if(ok & (split == "test")).alias("test"))
         for h, ok in usable.items()]).alias("_n"))
     enough = per_site.select("damcode", F.transform(F.filter("_n", lambda n: (n.train >= min_train) & (n.test >= min_test)), lambda n: n.horizon).alias("_enough"))
+    enough = enough.where(F.size("_enough") > 0)  # so that the rows of other sites go in the join
     rows = mart.join(F.broadcast(enough), "damcode").withColumn("horizon", F.explode(F.array_compact(F.array(*[
         F.when(ok & F.array_contains("_enough", h), F.lit(h)) for h, ok in usable.items()]))))
     return rows.select("damcode", "ts", "horizon", split.alias("split"), *[c for c in mart.columns if keep and c not in ("damcode", "ts")])

@@ -2,6 +2,7 @@
 
 from hydrospark.operators import clean as C
 from hydrospark.operators import features as Fe
+from hydrospark.operators import models as M
 from hydrospark.operators import storms as S
 from hydrospark.plans import analysis
 from hydrospark.sources import layouts as L
@@ -26,6 +27,17 @@ def test_hourly_grid_exchanges(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_site_rows_are_sorted_once_for_all_windows(spark, small_dir):
+    plan = physical(C.clean_site_hourly(RawTables(spark, small_dir).dam_hourly))
+    assert plan.count("Sort [") == 3  # two for the deduplication, one for the percentile, neighbours and gaps
+
+
+def test_rows_of_sites_without_models_go_before_the_split(spark):
+    mart = spark.range(1).selectExpr("string(id) damcode", "timestamp_ntz'2022-01-01 00:00:00' ts", "1D s3", "1D y3", "1D y6", "1D y12")
+    assert "size(" in physical(M.temporal_split(mart)).split("BroadcastExchange")[1]
+    assert M.temporal_split(mart).count() == 0 and M.temporal_split(mart, min_train=1, min_test=0).count() == 3
+
+
 def test_native_families_run_no_python(spark, small_dir):
     t = RawTables(spark, small_dir)
     grid = C.clean_site_hourly(t.dam_hourly)
