@@ -31,17 +31,20 @@ def build_mart(grid: DataFrame, gauges: DataFrame, stations_rain: DataFrame, sta
     return Fe.hourly_features(rows, keep=tuple(f"y{h}" for h in Fe.HORIZONS) + more)
 
 
-def feature_mart_frame(spark: SparkSession, root: str, upstream: bool = True, long: bool = False) -> DataFrame:
-    """The mart of all sites, or of those with ``long`` records, which cover every year."""
+def feature_mart_frame(spark: SparkSession, root: str, upstream: bool = True, long: bool = False, grid: DataFrame | None = None) -> DataFrame:
+    """The mart of all sites, or of those with ``long`` records, which cover every year.
+
+    A caller that has stored the clean hourly ``grid`` of these sites passes it on, so that it is not made again.
+    """
     t = RawTables(spark, root)
     site, rain, river = (t[f"long_{feed}" if long else feed] for feed in ("dam_hourly", "rain_hourly", "level_hourly"))
-    grid = C.clean_site_hourly(site)
+    grid = C.clean_site_hourly(site) if grid is None else grid
     gauges = C.clean_gauges(rain, river, t.stations_rain, t.stations_level)
     return build_mart(grid, gauges, t.stations_rain, t.stations_level, upstream)
 
 
-def _mart(spark: SparkSession, root: str, upstream: bool = False) -> DataFrame:
-    return materialize(feature_mart_frame(spark, root, upstream))
+def _mart(spark: SparkSession, root: str, upstream: bool = False, grid: DataFrame | None = None) -> DataFrame:
+    return materialize(feature_mart_frame(spark, root, upstream, grid=grid))
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +53,9 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     return M.temporal_split(materialize(mart.select("damcode", "ts", "s3", *(f"y{h}" for h in Fe.HORIZONS))))
 
 
-def predictions(spark: SparkSession, root: str):
+def predictions(spark: SparkSession, root: str, grid: DataFrame | None = None):
     """(models, held-out predictions, training targets) of the models with base features."""
-    return _fit_and_score(M.temporal_split(_mart(spark, root), keep=True), Fe.BASE_FEATURES)
+    return _fit_and_score(M.temporal_split(_mart(spark, root, grid=grid), keep=True), Fe.BASE_FEATURES)
 
 
 def _fit_and_score(split: DataFrame, feats: list[str], tag: str = "base"):

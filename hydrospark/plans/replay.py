@@ -63,7 +63,7 @@ def replay_tables(spark: SparkSession, root: str, long: bool = False) -> Replay:
     """
     r = surge(spark, root, long)
     r.picks = materialize(B.pick_scenarios(spark, r.index))
-    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=long))
+    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=long, grid=r.st.grid))
     models = materialize(M.crossfit_forecasts(mart)[0])
     steps = B.window_steps(r.picks).select("ts", B.fold_for_peak(F.col("peak_ts")).alias("model_fold"))
     wanted = mart.select("damcode", "ts").join(steps, "ts").distinct()
@@ -129,7 +129,7 @@ def storm_alert_backtest(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or L.run_folder(spark, "storm_alerts")
     st = site_tables(spark, root, long=True)
-    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=True))
+    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, long=True, grid=st.grid))
     windows = storm_hours(st, mart)
     models = materialize(M.crossfit_forecasts(mart)[0])
     alerts = play_storms(st, windows, fold_forecasts(mart, models, issue_hours(windows)))
@@ -170,7 +170,7 @@ def alert_lead_by_inputs(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or L.run_folder(spark, "alert_inputs")
     st = site_tables(spark, root, long=True)
-    mart = materialize(M.with_rain_sums(forecasting.feature_mart_frame(spark, root, long=True), M.CROSSFIT_HORIZONS))
+    mart = materialize(M.with_rain_sums(forecasting.feature_mart_frame(spark, root, long=True, grid=st.grid), M.CROSSFIT_HORIZONS))
     windows = storm_hours(st, mart)
     wanted = materialize(issue_hours(windows))
     forecasts = {"persistence": M.persistence(mart.join(wanted, ["damcode", "ts"]))}
@@ -208,7 +208,7 @@ def site_report(spark: SparkSession, root: str) -> DataFrame:
 
     raw = RawTables(spark, root).dam_hourly
     quality = Q.site_quality(grid, repair_timestamps(raw, "site"))
-    _, preds, train_y = forecasting.predictions(spark, root)
+    _, preds, train_y = forecasting.predictions(spark, root, grid)
     skill = M.forecast_skill(preds, train_y)
     anomalies = M.residual_anomalies(M.flag_residuals(preds))
     trace = S.representative_event(lags, summary, grid)

@@ -47,7 +47,7 @@ def result_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """The five result tables as delimited text for a serving database; rows and agreement of each as read back."""
     st = site_tables(spark, root)
     assessed = materialize(R.assess(assessment_state(st), curve_arrays(st)))
-    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False))
+    mart = materialize(forecasting.feature_mart_frame(spark, root, upstream=False, grid=st.grid))
     tables = {
         "forecast": M.crossfit_forecasts(mart)[1],
         "release": assessed.where("valid").select("damcode", "ts", "q", "out", "volume_m3", "enough", "over_capacity", "advice"),

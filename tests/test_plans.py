@@ -4,7 +4,8 @@ from hydrospark.operators import clean as C
 from hydrospark.operators import features as Fe
 from hydrospark.operators import models as M
 from hydrospark.operators import storms as S
-from hydrospark.plans import analysis
+from hydrospark.plans import analysis, forecasting
+from hydrospark.session import materialize
 from hydrospark.sources import layouts as L
 from hydrospark.sources.raw import RawTables
 
@@ -38,6 +39,14 @@ def test_rows_of_sites_without_models_go_before_the_split(spark):
     assert M.temporal_split(mart).count() == 0 and M.temporal_split(mart, min_train=1, min_test=0).count() == 3
 
 
+def test_features_are_built_on_a_stored_grid(spark, small_dir):
+    grid = materialize(C.clean_site_hourly(RawTables(spark, small_dir).dam_hourly))
+    reused = forecasting.feature_mart_frame(spark, small_dir, upstream=False, grid=grid)
+    assert "obsrdt" not in physical(reused)  # the raw readings are not read again
+    anew = forecasting.feature_mart_frame(spark, small_dir, upstream=False)
+    assert reused.exceptAll(anew).count() == 0 and anew.exceptAll(reused).count() == 0
+
+
 def test_native_families_run_no_python(spark, small_dir):
     t = RawTables(spark, small_dir)
     grid = C.clean_site_hourly(t.dam_hourly)
