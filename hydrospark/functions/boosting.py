@@ -57,6 +57,13 @@ class Booster:
         return cls(float(z["base"][0]), z["feat"], z["thr"], z["left"], z["right"], z["value"], int(z["depth"][0]))
 
 
+# From this many rows on, summing two features at a time costs less than all features of each row.
+MANY_ROWS = 3000
+# A round changes a row's error by the value of its leaf, so the sums of all rows follow from the rows in each leaf.
+# Every so many rounds they are taken anew, before rounding errors add up.
+SUMMED_ANEW = 16
+
+
 def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
     v = col[~np.isnan(col)]
     if v.size == 0:
@@ -88,16 +95,23 @@ class Bins:
         self.inner = np.ones(self.total, dtype=bool)
         self.inner[self.first + self.sizes - 1] = False
 
-    def sum_all(self, weights: np.ndarray | None = None) -> np.ndarray:
-        """Sum of ``weights`` (or number of rows) per bin."""
-        tables = [np.bincount(pair.astype(np.intp), weights, shape[0] * shape[1]).reshape(shape) for pair, shape in self.pairs]
+    def sum_all(self, weights: np.ndarray | None = None, rows: np.ndarray | None = None) -> np.ndarray:
+        """Sum of ``weights`` (or number of rows) per bin, over all rows or many."""
+        tables = [np.bincount(pair if rows is None else pair.take(rows), weights, shape[0] * shape[1]).reshape(shape) for pair, shape in self.pairs]
         return np.concatenate([table.sum(axis) for table in tables for axis in (1, 0)])[: self.total]
 
     def sum_rows(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sum of ``weights`` and number of rows per bin, for some rows."""
+        """Sum of ``weights`` and number of rows per bin, for some rows.
+
+        Every feature is summed in the order of the rows, so features that part the rows alike have equal sums.
+        """
         places = self.flat.take(rows, axis=0).ravel().astype(np.intp)
         return np.bincount(places, np.repeat(weights, len(self.edges)), self.total), np.bincount(places, minlength=self.total)
 
+    def count_rows(self, rows: np.ndarray) -> np.ndarray:
+        """Number of rows per bin, for some rows."""
+        return self.sum_all(None, rows) if len(rows) > MANY_ROWS else np.bincount(self.flat.take(rows, axis=0).ravel(), minlength=self.total)
+
     def gains(self, sums: np.ndarray, counts: np.ndarray, total: np.ndarray, n: np.ndarray, min_leaf: int, l2: float) -> np.ndarray:
         """Gain of splitting each node (a row of ``sums`` and ``counts``) after each bin."""
         # Cumulative sums restart at each feature's first bin.
@@ -136,8 +150,9 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
         close = 1e-11 * (g @ g)
         # The larger part of a split node keeps its label, so that only the smaller part's rows are written.
         label = np.zeros(n, dtype=np.uint8 if depth < 8 else np.int64)
-        node_of_label = [0]
-        frontier = [(0, n, bins.sum_all(g), all_counts)] if n >= 2 * min_leaf else []
+        node_of_label, counts_of_label = [0], [all_counts]
+        all_sums = bins.sum_all(g) if t % SUMMED_ANEW == 0 else all_sums + change
+        frontier = [(0, n, all_sums, all_counts)] if n >= 2 * min_leaf else []
         for level in range(depth):
             if not frontier:
                 break
@@ -173,9 +188,16 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
                 label[few] = new
                 node_of_label.append(next_id if few_left else next_id + 1)
                 node_of_label[mark] = next_id + 1 if few_left else next_id
-                if level + 1 < depth:
+                if level + 1 == depth:
+                    few_counts = bins.count_rows(few)
+                elif len(few) > MANY_ROWS:
+                    few_sums, few_counts = bins.sum_all(g.take(few), few), bins.count_rows(few)
+                else:
                     few_sums, few_counts = bins.sum_rows(few, g.take(few))
-                    rest = counts - few_counts
+                rest = counts - few_counts
+                counts_of_label[mark] = rest
+                counts_of_label.append(few_counts)
+                if level + 1 < depth:
                     parts = [(new, len(few), few_sums, few_counts), (mark, size - len(few), np.where(rest > 0, node_sums - few_sums, 0.0), rest)]
                     following += [part for part in (parts if few_left else parts[::-1]) if part[1] >= 2 * min_leaf]
             frontier = following
@@ -184,4 +206,5 @@ def fit(X: np.ndarray, y: np.ndarray, rounds: int = 300, rate: float = 0.05, dep
         leaf = -rate * sums / (counts + l2)
         value[t, node_of_label] = leaf
         pred += leaf.take(label)
+        change = leaf @ np.array(counts_of_label, dtype=float)
     return Booster(base, feat, thr, left, right, value, depth)

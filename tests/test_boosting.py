@@ -38,3 +38,19 @@ def test_every_node_takes_its_best_split_and_reads_few_rows(monkeypatch):
             if model.feat[t, node] < 0:
                 pred[rows] -= 0.5 * g[rows].sum() / (rows.sum() + 1)
     assert np.allclose(model.predict(X), pred)
+
+
+def test_few_rounds_sum_all_rows_and_models_stay_the_same(monkeypatch):
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(9000, 4)).round(1)
+    X[:, 3] = X[:, 0]  # equal columns tie at every split
+    y = X[:, 0] * 3 + (X[:, 1] > 1) * 5 + rng.normal(size=9000)
+    monkeypatch.setattr(boosting, "SUMMED_ANEW", 1)
+    every = boosting.fit(X, y, rounds=48)
+    monkeypatch.undo()
+    summed = []
+    own = boosting.Bins.sum_all
+    monkeypatch.setattr(boosting.Bins, "sum_all", lambda self, weights=None, rows=None: summed.append(rows is None and weights is not None) or own(self, weights, rows))
+    model = boosting.fit(X, y, rounds=48)
+    assert sum(summed) == 3
+    assert model.to_bytes() == every.to_bytes()
