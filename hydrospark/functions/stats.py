@@ -1,14 +1,15 @@
-"""Small numeric helpers for rank statistics, used inside grouped pandas tasks.
+"""Small numeric helpers for rank statistics and moving sums, used inside grouped tasks.
 
 Each group handed to these functions is one annual series (one value per
-year), so its size is bounded by the calendar, not by the data volume.  Spark
-has no such distributions, hence these helpers.
+year) or one site's hours, so its size is bounded by the calendar, not by the
+data volume.  Spark has no such distributions, hence these helpers.
 
 * Kendall tau-b with a two-sided p: the exact null distribution of the number
   of discordant pairs when neither side has ties and n <= 33, otherwise the
   normal approximation with the tie-corrected variance (no continuity
   correction).
 * Student's t distribution for whole degrees of freedom, for Spearman's p.
+* Sums over long frames, which a window adds up again for every row.
 """
 
 from __future__ import annotations
@@ -122,3 +123,18 @@ def spearman_p(rho: float, n: int) -> float | None:
     df = n - 2
     t = rho * math.sqrt(df / (1 - rho * rho))
     return student_t_two_sided(t, df)
+
+
+def moving_sum(values: np.ndarray, known: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the known values from ``first`` to ``last`` places after each one, and where there is none.
+
+    Values are added from the first place to the last, as a window over rows does, so the sums are the same to the last digit.
+    """
+    n = len(values)
+    values = np.where(known, values, 0.0)
+    sums = np.zeros(n)
+    for step in range(max(first, 1 - n), min(last, n - 1) + 1):
+        sums[max(0, -step) : n - max(0, step)] += values[max(0, step) : n + min(0, step)]
+    before = np.concatenate([[0], np.cumsum(known)])
+    places = np.arange(n)
+    return sums, before[np.clip(places + last + 1, 0, n)] == before[np.clip(places + first, 0, n)]

@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hydrospark.functions import boosting
-from hydrospark.operators.features import BASE_FEATURES, UPSTREAM_FEATURES, site_window, trailing
+from hydrospark.functions.stats import moving_sum
+from hydrospark.operators.features import BASE_FEATURES, UPSTREAM_FEATURES
 from hydrospark.session import ship_package
 
 SPLIT_HORIZONS = (3, 6, 12)
@@ -309,9 +312,25 @@ def surge_underforecast(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def with_rain_sums(mart: DataFrame, horizons: tuple[int, ...] = SPLIT_HORIZONS) -> DataFrame:
-    """Adds the site's rain of the last days and weeks, and of the ``h`` hours to come as ``coming{h}``."""
-    coming = {f"coming{h}": F.sum("rain_mm").over(site_window().rowsBetween(1, h)) for h in horizons}
-    return mart.withColumns({f"rain_sum{n}": trailing("rain_mm", n) for n in WET_HOURS} | coming)
+    """Adds the site's rain of the last days and weeks, and of the ``h`` hours to come as ``coming{h}``.
+
+    A window would add up all hours of its frame again for every row, 720 at
+    most; here each site's series is added to itself once per hour of the frame.
+    """
+    ship_package(mart.sparkSession)
+    frames = {f"rain_sum{n}": (1 - n, 0) for n in WET_HOURS} | {f"coming{h}": (1, h) for h in horizons}
+
+    def add_sums(site: pa.Table) -> pa.Table:
+        site = site.sort_by("ts")
+        rain = site["rain_mm"].to_numpy()
+        known = site["rain_mm"].is_valid().to_numpy()
+        for name, (first, last) in frames.items():
+            sums, missing = moving_sum(rain, known, first, last)
+            site = site.append_column(name, pa.array(sums, pa.float64(), mask=missing))
+        return site
+
+    schema = T.StructType([*mart.schema.fields, *(T.StructField(name, T.DoubleType()) for name in frames)])
+    return mart.groupBy("damcode").applyInArrow(add_sums, schema)
 
 
 def persistence(rows: DataFrame, horizons: tuple[int, ...] = CROSSFIT_HORIZONS) -> DataFrame:

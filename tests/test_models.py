@@ -101,3 +101,16 @@ def test_episodes_are_runs_of_flagged_rows(spark):
                                "damcode string, ts timestamp_ntz, flagged boolean, residual double, threshold double")
     ep = sorted(M.anomaly_episodes(df).collect(), key=lambda r: r["start_ts"])
     assert [(r["hours"], r["worst"]) for r in ep] == [(2, -7.0), (1, 3.0), (2, 2.0)]
+
+
+def test_rain_of_a_month_is_added_without_a_window_and_equals_one(spark):
+    start = dt.datetime(2022, 1, 1)
+    hours = [(site, start + dt.timedelta(hours=i), None if site == "b" or i % 7 == 0 or 100 <= i < 400 else (i * 37 % 101) / 10)
+             for site, n in (("a", 1500), ("b", 5), ("c", 1), (None, 3)) for i in range(n)]
+    mart = spark.createDataFrame(hours, "damcode string, ts timestamp_ntz, rain_mm double").repartition(3)
+    frames = {"rain_sum72": (-71, 0), "rain_sum168": (-167, 0), "rain_sum720": (-719, 0), "coming3": (1, 3), "coming12": (1, 12)}
+    expected = mart.withColumns({name: F.sum("rain_mm").over(Fe.site_window().rowsBetween(*frame)) for name, frame in frames.items()})
+    found = M.with_rain_sums(mart, (3, 12))
+    assert found.columns == expected.columns
+    assert "Window" not in plan_of(found)
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)  # to the last digit
